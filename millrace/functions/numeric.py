@@ -22,6 +22,25 @@ def round_half_away(col: Column, places: int) -> Column:
     return F.round(col * F.lit(scale), 0) / F.lit(scale)
 
 
+# Money is summed in integer micro-units: exact and independent of the order in which
+# partitions are combined, for amounts with up to six decimals.
+MONEY_SCALE = 1_000_000
+
+
+def to_micros(col: Column) -> Column:
+    return F.round(col * F.lit(float(MONEY_SCALE)), 0).cast("bigint")
+
+
+def money_sum(col: Column) -> Column:
+    """Exact sum of a money column (NULL terms skipped, NULL when all are NULL)."""
+    return F.sum(to_micros(col)) / F.lit(float(MONEY_SCALE))
+
+
+def money_avg(col: Column) -> Column:
+    """Mean of a money column, from the exact sum."""
+    return F.try_divide(money_sum(col), F.count(col))
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)

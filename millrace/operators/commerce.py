@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import customer_segment, load_time, parse_iso_date, round_half_away, safe_ratio
+from millrace.functions import customer_segment, load_time, money_sum, parse_iso_date, round_half_away, safe_ratio
 
 # Order statuses the staging model accepts, compared exactly (case and blanks matter).
 ACCEPTED_STATUSES = ("completed", "pending", "cancelled")
@@ -75,7 +75,7 @@ def orders_summary(stg_orders: DataFrame, now=None) -> DataFrame:
         F.count_if(status_is("completed")).alias("completed_orders"),
         F.count_if(status_is("pending")).alias("pending_orders"),
         F.count_if(status_is("cancelled")).alias("cancelled_orders"),
-        F.sum(F.when(status_is("completed"), F.col("line_total")).otherwise(F.lit(0.0))).alias("total_revenue"),
+        money_sum(F.when(status_is("completed"), F.col("line_total")).otherwise(F.lit(0.0))).alias("total_revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         load_time(now).alias("updated_at"),
@@ -114,8 +114,8 @@ def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
                     .groupBy("customer_id").agg(
                         F.count(F.lit(1)).alias("order_lines"),
                         F.count_distinct("order_id").alias("orders"),
-                        F.coalesce(F.sum(F.when(status_is("completed"),
-                                                F.col("quantity") * F.col("unit_price"))),
+                        F.coalesce(money_sum(F.when(status_is("completed"),
+                                                    F.col("quantity") * F.col("unit_price"))),
                                    F.lit(0.0)).alias("completed_revenue")))
     known = raw_customers.select("customer_id").where(F.col("customer_id").isNotNull())
     return per_customer.join(known, "customer_id", "left_anti").select(

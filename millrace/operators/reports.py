@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import month_start, round_half_away, safe_ratio
+from millrace.functions import money_avg, money_sum, month_start, round_half_away, safe_ratio, to_micros
 from millrace.operators.commerce import status_is
 from millrace.operators.ranking import global_rank, top_k
 
@@ -17,8 +17,9 @@ MART_OUTPUT = ("customer_id", "customer_name", "email", "city", "country", "cust
                "total_orders", "completed_orders", "pending_orders", "cancelled_orders",
                "total_revenue", "first_order_date", "last_order_date", "customer_segment")
 
-# Tie-breakers after revenue: the row key, then the name.
-REVENUE_ORDER = (F.desc("total_revenue"), F.asc("customer_id"), F.asc("customer_name"))
+def revenue_order():
+    """Revenue descending; ties by the row key, then the name."""
+    return (F.desc("total_revenue"), F.asc("customer_id"), F.asc("customer_name"))
 
 
 def _zero(col, kind="bigint"):
@@ -39,7 +40,7 @@ def overview_kpis(co: DataFrame) -> DataFrame:
     return co.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(F.col("total_orders") > 0).alias("active_customers"),
-        _zero(F.sum("total_revenue"), "double").alias("total_revenue"),
+        _zero(money_sum(F.col("total_revenue")), "double").alias("total_revenue"),
         _zero(F.sum("total_orders")).alias("total_orders"),
     )
 
@@ -52,11 +53,11 @@ def segment_counts(co: DataFrame) -> DataFrame:
 def sales_kpis(co: DataFrame) -> DataFrame:
     totals = co.agg(
         _zero(F.sum("total_orders")).alias("total_orders"),
-        _zero(F.sum("total_revenue"), "double").alias("total_revenue"),
+        _zero(money_sum(F.col("total_revenue")), "double").alias("total_revenue"),
         _zero(F.sum("completed_orders")).alias("completed"),
         _zero(F.sum("pending_orders")).alias("pending"),
         _zero(F.sum("cancelled_orders")).alias("cancelled"),
-        _zero(F.avg("total_revenue"), "double").alias("avg_customer_value"),
+        _zero(money_avg(F.col("total_revenue")), "double").alias("avg_customer_value"),
     )
     rate = F.when(F.col("total_orders") == 0, F.lit(0.0)).otherwise(
         round_half_away(F.col("completed") / F.col("total_orders") * 100.0, 0))
@@ -89,7 +90,7 @@ def status_breakdown(kpis: DataFrame) -> DataFrame:
 def segment_stats(co: DataFrame) -> DataFrame:
     return (co.groupBy("customer_segment").agg(
                 F.count(F.lit(1)).alias("customer_count"),
-                F.sum("total_revenue").alias("segment_revenue"),
+                money_sum(F.col("total_revenue")).alias("segment_revenue"),
                 F.avg("total_orders").alias("avg_orders"))
             .orderBy(F.desc("segment_revenue"), F.asc("customer_segment")))
 
@@ -97,7 +98,7 @@ def segment_stats(co: DataFrame) -> DataFrame:
 def geo_distribution(co: DataFrame) -> DataFrame:
     return (co.groupBy("city", "country").agg(
                 F.count(F.lit(1)).alias("customers"),
-                F.sum("total_revenue").alias("revenue"))
+                money_sum(F.col("total_revenue")).alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc_nulls_last("city"), F.asc_nulls_last("country")))
 
 
@@ -105,7 +106,7 @@ def segment_kpis(co: DataFrame, segment: str = "All") -> DataFrame:
     kept = co if segment == "All" else co.where(F.col("customer_segment") == F.lit(segment))
     agg = kept.agg(
         F.count(F.lit(1)).alias("customers"),
-        _zero(F.sum("total_revenue"), "double").alias("revenue"),
+        _zero(money_sum(F.col("total_revenue")), "double").alias("revenue"),
         _zero(F.sum("total_orders")).alias("_orders"))
     per_customer = F.when(F.col("customers") == 0, F.lit(0.0)).otherwise(
         round_half_away(F.col("_orders") / F.col("customers"), 1))
@@ -124,7 +125,7 @@ def distinct_segments(co: DataFrame) -> DataFrame:
 def revenue_contribution(co: DataFrame) -> DataFrame:
     """Each paying row's share of the paying total, in percent to 1 place."""
     paying = paying_customers(co)
-    total = paying.agg(F.sum("total_revenue").alias("_total"))  # one row
+    total = paying.agg(money_sum(F.col("total_revenue")).alias("_total"))  # one row
     return (paying.crossJoin(F.broadcast(total))
             .select("customer_id", "customer_name", "total_revenue",
                     round_half_away(F.col("total_revenue") / F.col("_total") * 100.0, 1)
@@ -132,13 +133,13 @@ def revenue_contribution(co: DataFrame) -> DataFrame:
 
 
 def avg_order_value(co: DataFrame) -> DataFrame:
-    agg = co.agg(_zero(F.sum("total_revenue"), "double").alias("revenue"),
+    agg = co.agg(_zero(money_sum(F.col("total_revenue")), "double").alias("revenue"),
                  _zero(F.sum("completed_orders")).alias("completed_orders"))
     return agg.withColumn("avg_order_value", safe_ratio(F.col("revenue"), F.col("completed_orders")))
 
 
 def top_customers(co: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(paying_customers(co), REVENUE_ORDER, k).select(
+    return top_k(paying_customers(co), revenue_order(), k).select(
         "rank", "customer_id", "customer_name", "total_revenue")
 
 
@@ -146,7 +147,7 @@ def revenue_ranking(co: DataFrame, labelled_top: int = 5) -> DataFrame:
     ranked = global_rank(
         paying_customers(co).select("customer_id", "customer_name", "total_revenue",
                                     "total_orders", "customer_segment"),
-        REVENUE_ORDER)
+        revenue_order())
     return ranked.select("rank", "customer_id", "customer_name", "total_revenue", "total_orders",
                          "customer_segment", (F.col("rank") <= labelled_top).alias("labelled"))
 
@@ -162,10 +163,11 @@ def orders_ranking(co: DataFrame) -> DataFrame:
 
 def customer_details(co: DataFrame, segment: str = "All") -> DataFrame:
     kept = co if segment == "All" else co.where(F.col("customer_segment") == F.lit(segment))
+    # Repeated customer ids tie on every contracted key; e-mail and city make the order total.
     ranked = global_rank(
         kept.select("customer_id", "customer_name", "email", "city", "customer_segment",
                     "total_orders", "total_revenue", "completed_orders", "pending_orders"),
-        REVENUE_ORDER)
+        (*revenue_order(), F.asc_nulls_last("email"), F.asc_nulls_last("city")))
     return ranked.select("rank", "customer_id", "customer_name", "email", "city", "customer_segment",
                          "total_orders", "total_revenue", "completed_orders", "pending_orders")
 
@@ -176,7 +178,7 @@ def customer_value(co: DataFrame) -> DataFrame:
 
 
 def customers_by_revenue(co: DataFrame) -> DataFrame:
-    order = (*REVENUE_ORDER, F.asc_nulls_last("email"))
+    order = (*revenue_order(), F.asc_nulls_last("email"))
     ranked = global_rank(co.select(*MART_OUTPUT), order)
     return ranked.select("rank", *MART_OUTPUT)
 
@@ -193,7 +195,7 @@ def revenue_over_time(stg_orders: DataFrame, start=None, end=None) -> DataFrame:
                 F.count(F.lit(1)).alias("order_lines"),
                 F.count_distinct("order_id").alias("orders"),
                 F.count_distinct(F.when(completed, F.col("order_id"))).alias("completed_orders"),
-                _zero(F.sum(F.when(completed, F.col("line_total"))), "double").alias("revenue"),
+                _zero(money_sum(F.when(completed, F.col("line_total"))), "double").alias("revenue"),
                 F.count_distinct("customer_id").alias("customers"))
             .orderBy("month"))
 
@@ -216,7 +218,7 @@ def product_performance(stg_orders: DataFrame, stg_products: DataFrame) -> DataF
     """
     sales = (stg_orders.where(status_is("completed")).groupBy("product_name").agg(
         F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
+        money_sum(F.col("line_total")).alias("revenue"),
         F.count(F.lit(1)).alias("order_lines")))
     catalogue = (stg_products.groupBy("product_name").agg(
         F.min(F.struct("product_id", "category", "margin_pct")).alias("_p"))
@@ -238,7 +240,10 @@ def lifetime_value_trend(stg_orders: DataFrame) -> DataFrame:
     monthly = (stg_orders.where(status_is("completed") & F.col("customer_id").isNotNull()
                                 & F.col("order_date").isNotNull())
                .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
-               .agg(_zero(F.sum("line_total"), "double").alias("month_revenue")))
+               .agg(_zero(F.sum(to_micros(F.col("line_total"))), "bigint").alias("_micros")))
     w = (Window.partitionBy("customer_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return monthly.withColumn("cumulative_revenue", F.sum("month_revenue").over(w))
+    return monthly.select(
+        "customer_id", "month",
+        (F.col("_micros") / 1e6).alias("month_revenue"),
+        (F.sum("_micros").over(w) / 1e6).alias("cumulative_revenue"))

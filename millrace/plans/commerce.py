@@ -165,3 +165,206 @@ def product_performance(spark, root):
 
 def lifetime_value_trend(spark, root):
     return reports.lifetime_value_trend(staged_orders(spark, root))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent statements of what the jobs return, over the raw tables registered as
+# views under their own names. The tests run them and compare with the jobs.
+
+# Exact money sum in integer micro-units, as the jobs compute it.
+MONEY_SUM_SQL = "(sum(round({x} * 1000000)::BIGINT)::DOUBLE / 1000000)"
+
+ISO_DATE_SQL = ("CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                "THEN try_strptime({col}, '%Y-%m-%d')::DATE END")
+
+STAGED_ORDERS_CTE = f"""
+stg_orders AS (
+    SELECT order_id, customer_id, {ISO_DATE_SQL.format(col='order_date')} AS order_date,
+           product_name, quantity, unit_price, quantity * unit_price AS line_total, status
+    FROM raw_orders)"""
+
+CUSTOMER_MART_CTES = STAGED_ORDERS_CTE + f""",
+orders_summary AS (
+    SELECT customer_id,
+           count(DISTINCT order_id) AS total_orders,
+           count(*) FILTER (WHERE status = 'completed') AS completed_orders,
+           count(*) FILTER (WHERE status = 'pending') AS pending_orders,
+           count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders,
+           {MONEY_SUM_SQL.format(x="CASE WHEN status = 'completed' THEN line_total ELSE 0 END")} AS total_revenue,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date
+    FROM stg_orders GROUP BY customer_id),
+stg_customers AS (
+    SELECT customer_id, customer_name, lower(email) AS email, city, country,
+           {ISO_DATE_SQL.format(col='created_at')} AS created_at
+    FROM raw_customers),
+customer_orders AS (
+    SELECT c.customer_id, c.customer_name, c.email, c.city, c.country, c.created_at AS customer_since,
+           coalesce(s.total_orders, 0) AS total_orders, coalesce(s.completed_orders, 0) AS completed_orders,
+           coalesce(s.pending_orders, 0) AS pending_orders, coalesce(s.cancelled_orders, 0) AS cancelled_orders,
+           coalesce(s.total_revenue, 0.0) AS total_revenue, s.first_order_date, s.last_order_date,
+           CASE WHEN s.total_orders IS NULL THEN 'No Orders' WHEN s.total_orders = 1 THEN 'New'
+                WHEN s.total_orders BETWEEN 2 AND 5 THEN 'Regular' ELSE 'VIP' END AS customer_segment
+    FROM stg_customers c LEFT JOIN orders_summary s ON c.customer_id = s.customer_id)"""
+
+MART_COLUMNS_SQL = ("customer_id, customer_name, email, city, country, customer_since, total_orders, "
+                    "completed_orders, pending_orders, cancelled_orders, total_revenue, first_order_date, "
+                    "last_order_date, customer_segment")
+
+ORPHAN_ORDERS_SQL = f"""
+SELECT customer_id, count(*) AS order_lines, count(DISTINCT order_id) AS orders,
+       coalesce({MONEY_SUM_SQL.format(x="CASE WHEN status = 'completed' THEN quantity * unit_price END")}, 0.0) AS completed_revenue
+FROM raw_orders
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id"""
+
+QUARANTINE_INVALID_ORDERS_SQL = f"""
+SELECT * FROM (
+    SELECT order_id, customer_id, order_date, product_name, quantity, unit_price, status,
+           CASE WHEN order_id IS NULL THEN 'order_id_null'
+                WHEN customer_id IS NULL THEN 'customer_id_null'
+                WHEN {ISO_DATE_SQL.format(col='order_date')} IS NULL THEN 'order_date_invalid'
+                WHEN status IS NOT NULL AND status NOT IN ('completed', 'pending', 'cancelled')
+                    THEN 'status_not_accepted' END AS reason
+    FROM raw_orders) WHERE reason IS NOT NULL"""
+
+OVERVIEW_KPIS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT count(*) AS total_customers, count(*) FILTER (WHERE total_orders > 0) AS active_customers,
+       coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS total_revenue,
+       coalesce(sum(total_orders), 0)::BIGINT AS total_orders
+FROM customer_orders"""
+
+SEGMENT_COUNTS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT customer_segment, count(*) AS count FROM customer_orders
+GROUP BY customer_segment ORDER BY count DESC, customer_segment"""
+
+SALES_KPIS_SQL = f"""WITH {CUSTOMER_MART_CTES}, t AS (
+    SELECT coalesce(sum(total_orders), 0)::BIGINT AS total_orders,
+           coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS total_revenue,
+           coalesce(sum(completed_orders), 0)::BIGINT AS completed,
+           coalesce(sum(pending_orders), 0)::BIGINT AS pending,
+           coalesce(sum(cancelled_orders), 0)::BIGINT AS cancelled,
+           coalesce({MONEY_SUM_SQL.format(x='total_revenue')} / count(total_revenue), 0.0) AS avg_customer_value
+    FROM customer_orders)
+SELECT *, CASE WHEN total_orders = 0 THEN 0.0
+               ELSE round(completed::DOUBLE / total_orders * 100) END AS completion_rate FROM t"""
+
+STATUS_BREAKDOWN_SQL = f"""WITH {CUSTOMER_MART_CTES}, t AS (
+    SELECT coalesce(sum(completed_orders), 0)::BIGINT AS c, coalesce(sum(pending_orders), 0)::BIGINT AS p,
+           coalesce(sum(cancelled_orders), 0)::BIGINT AS x FROM customer_orders),
+s AS (
+    SELECT 1 AS o, 'Completed' AS status, c AS count FROM t UNION ALL
+    SELECT 2, 'Pending', p FROM t UNION ALL
+    SELECT 3, 'Cancelled', x FROM t),
+k AS (SELECT * FROM s WHERE count > 0)
+SELECT status, count, row_number() OVER (ORDER BY o) AS position,
+       (coalesce(sum(count) OVER (ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT
+           AS stack_start,
+       (sum(count) OVER (ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS stack_end
+FROM k ORDER BY o"""
+
+SEGMENT_STATS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT customer_segment, count(*) AS customer_count, {MONEY_SUM_SQL.format(x='total_revenue')} AS segment_revenue,
+       avg(total_orders) AS avg_orders
+FROM customer_orders GROUP BY customer_segment ORDER BY segment_revenue DESC, customer_segment"""
+
+GEO_DISTRIBUTION_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT city, country, count(*) AS customers, {MONEY_SUM_SQL.format(x='total_revenue')} AS revenue
+FROM customer_orders GROUP BY city, country ORDER BY revenue DESC"""
+
+SEGMENT_KPIS_SQL = f"""WITH {CUSTOMER_MART_CTES}, t AS (
+    SELECT count(*) AS customers, coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS revenue,
+           coalesce(sum(total_orders), 0) AS orders FROM customer_orders)
+SELECT 'All' AS segment, customers, revenue,
+       CASE WHEN customers = 0 THEN 0.0 ELSE round(orders::DOUBLE / customers * 10) / 10 END
+           AS orders_per_customer
+FROM t"""
+
+DISTINCT_SEGMENTS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT customer_segment, row_number() OVER (ORDER BY max(total_revenue) DESC, customer_segment) AS rank
+FROM customer_orders GROUP BY customer_segment"""
+
+REVENUE_CONTRIBUTION_SQL = f"""WITH {CUSTOMER_MART_CTES}, p AS (SELECT * FROM customer_orders WHERE total_revenue > 0)
+SELECT customer_id, customer_name, total_revenue,
+       round(total_revenue / (SELECT {MONEY_SUM_SQL.format(x='total_revenue')} FROM p) * 100 * 10) / 10 AS revenue_pct
+FROM p"""
+
+AVG_ORDER_VALUE_SQL = f"""WITH {CUSTOMER_MART_CTES}, t AS (
+    SELECT coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS revenue,
+           coalesce(sum(completed_orders), 0)::BIGINT AS completed_orders
+    FROM customer_orders)
+SELECT revenue, completed_orders, CASE WHEN completed_orders = 0 THEN NULL ELSE revenue / completed_orders END
+    AS avg_order_value FROM t"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name) AS rank,
+       customer_id, customer_name, total_revenue
+FROM customer_orders WHERE total_revenue > 0
+ORDER BY rank LIMIT 10"""
+
+REVENUE_RANKING_SQL = f"""WITH {CUSTOMER_MART_CTES}, r AS (
+    SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name) AS rank,
+           customer_id, customer_name, total_revenue, total_orders, customer_segment
+    FROM customer_orders WHERE total_revenue > 0)
+SELECT *, rank <= 5 AS labelled FROM r ORDER BY rank"""
+
+ORDERS_RANKING_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT row_number() OVER (ORDER BY total_orders DESC, total_revenue DESC, customer_id, customer_name) AS rank,
+       customer_id, customer_name, total_orders, total_revenue, customer_segment
+FROM customer_orders WHERE total_revenue > 0 ORDER BY rank"""
+
+CUSTOMER_DETAILS_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST,
+                          city NULLS LAST) AS rank,
+       customer_id, customer_name, email, city, customer_segment, total_orders, total_revenue,
+       completed_orders, pending_orders
+FROM customer_orders ORDER BY rank"""
+
+CUSTOMER_VALUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT customer_id, total_orders, total_revenue, customer_segment FROM customer_orders WHERE total_orders > 0"""
+
+FILTER_SEGMENT_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT {MART_COLUMNS_SQL} FROM customer_orders WHERE customer_segment = 'Regular'"""
+
+CUSTOMERS_BY_REVENUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
+SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST) AS rank,
+       {MART_COLUMNS_SQL}
+FROM customer_orders ORDER BY rank"""
+
+REVENUE_OVER_TIME_SQL = f"""WITH {STAGED_ORDERS_CTE}
+SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS order_lines,
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'completed') AS completed_orders,
+       coalesce({MONEY_SUM_SQL.format(x="CASE WHEN status = 'completed' THEN line_total END")}, 0.0) AS revenue,
+       count(DISTINCT customer_id) AS customers
+FROM stg_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+PRODUCT_PERFORMANCE_SQL = f"""WITH {STAGED_ORDERS_CTE},
+sales AS (
+    SELECT product_name, sum(quantity)::BIGINT AS units, {MONEY_SUM_SQL.format(x='line_total')} AS revenue,
+           count(*) AS order_lines
+    FROM stg_orders WHERE status = 'completed' GROUP BY product_name),
+products AS (
+    SELECT product_id, product_name, category,
+           round((unit_price - cost_price) / NULLIF(unit_price, 0) * 100 * 100) / 100 AS margin_pct
+    FROM raw_products),
+catalogue AS (
+    SELECT product_name, category, margin_pct FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY product_id) AS rn FROM products)
+    WHERE rn = 1)
+SELECT s.product_name, s.units, s.revenue, s.order_lines,
+       s.product_name IN (SELECT product_name FROM raw_products) AS in_catalogue,
+       c.category, c.margin_pct,
+       row_number() OVER (ORDER BY s.revenue DESC NULLS LAST, s.product_name) AS revenue_rank
+FROM sales s LEFT JOIN catalogue c ON s.product_name = c.product_name"""
+
+LIFETIME_VALUE_TREND_SQL = f"""WITH {STAGED_ORDERS_CTE}, m AS (
+    SELECT customer_id, date_trunc('month', order_date)::DATE AS month,
+           coalesce(sum(round(line_total * 1000000)::BIGINT), 0) AS micros
+    FROM stg_orders
+    WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY 1, 2)
+SELECT customer_id, month, micros::DOUBLE / 1000000 AS month_revenue,
+       (sum(micros) OVER (PARTITION BY customer_id ORDER BY month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE / 1000000 AS cumulative_revenue
+FROM m"""
