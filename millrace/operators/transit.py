@@ -50,24 +50,35 @@ def stage_transit_lines(envelopes: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_r.last_seen") == F.col("_latest"), F.lit(False)).alias("in_latest")))
 
 
+# Departure fields used downstream: output name, path inside a departure element.
+DEPARTURE_FIELDS = (
+    ("journey_id", "journey.id"),
+    ("stop_point_id", "stop_point.id"),
+    ("stop_name", "stop_point.name"),
+    ("line_id", "line.id"),
+    ("line_designation", "line.designation"),
+    ("transport_mode", "line.transport_mode"),
+    ("destination", "destination"),
+    ("direction_code", "direction_code"),
+    ("state", "state"),
+    ("scheduled", "scheduled"),
+    ("expected", "expected"),
+)
+
+
 def stage_transit_departures(envelopes: DataFrame) -> DataFrame:
-    """One row per departure element of every envelope, with its delay in minutes."""
-    d = F.col("d")
-    return (envelopes.select("extracted_at", F.explode("data.departures").alias("d"))
-            .select(
-                "extracted_at",
-                d["journey"]["id"].alias("journey_id"),
-                d["stop_point"]["id"].alias("stop_point_id"),
-                d["stop_point"]["name"].alias("stop_name"),
-                d["line"]["id"].alias("line_id"),
-                d["line"]["designation"].alias("line_designation"),
-                d["line"]["transport_mode"].alias("transport_mode"),
-                d["destination"].alias("destination"),
-                d["direction_code"].alias("direction_code"),
-                d["state"].alias("state"),
-                d["scheduled"].alias("scheduled"),
-                d["expected"].alias("expected"),
-                minutes_between(d["scheduled"], d["expected"]).alias("delay_minutes")))
+    """One row per departure element of every envelope, with its delay in minutes.
+
+    Each used field is taken from the departures array as its own parallel array and
+    the arrays are zipped back into rows, so Parquet reads only those nested fields.
+    """
+    arrays = envelopes.select(
+        "extracted_at", *[F.col(f"data.departures.{path}").alias(name) for name, path in DEPARTURE_FIELDS])
+    rows = arrays.select("extracted_at",
+                         F.inline(F.arrays_zip(*[F.col(name) for name, _ in DEPARTURE_FIELDS])))
+    return rows.select(
+        "extracted_at", *[name for name, _ in DEPARTURE_FIELDS],
+        minutes_between(F.col("scheduled"), F.col("expected")).alias("delay_minutes"))
 
 
 OBSERVATION_COLUMNS = ("stop_name", "line_id", "line_designation", "transport_mode", "destination",

@@ -51,26 +51,33 @@ HOURLY_SERIES = (
 )
 
 
-def flatten_series(parent: str, series) -> Column:
-    """Zip parallel arrays of ``parent`` by position; a NULL array counts as empty.
+def series_columns(parent: str, series) -> list[Column]:
+    """The arrays of ``parent`` as top-level columns; a NULL array becomes empty.
 
-    The result has max(length) elements; shorter arrays give NULL at missing positions.
+    Selecting the nested arrays first (before any generator) lets Parquet read only
+    these fields of the envelope.
     """
-    arrays = [F.coalesce(F.col(f"{parent}.{field}"), F.array().cast(f"array<{kind}>")).alias(name)
-              for name, field, kind in series]
-    return F.arrays_zip(*arrays)
+    return [F.coalesce(F.col(f"{parent}.{field}"), F.array().cast(f"array<{kind}>")).alias(name)
+            for name, field, kind in series]
+
+
+def zip_series(series) -> Column:
+    """Zip the series columns by position: max(length) elements, shorter arrays padded with NULL."""
+    return F.arrays_zip(*[F.col(name) for name, _, _ in series])
 
 
 def stage_weather_forecast(envelopes: DataFrame, now=None) -> DataFrame:
     """One row per envelope and daily position, with average temperature and bands."""
-    flat = envelopes.select(
+    arrays = envelopes.select(
         F.col("data.latitude").alias("latitude"),
         F.col("data.longitude").alias("longitude"),
         F.col("data.timezone").alias("timezone"),
         F.col("data.elevation").alias("elevation_m"),
         "extracted_at",
-        F.inline(flatten_series("data.daily", DAILY_SERIES)),
+        *series_columns("data.daily", DAILY_SERIES),
     )
+    flat = arrays.select("latitude", "longitude", "timezone", "elevation_m", "extracted_at",
+                         F.inline(zip_series(DAILY_SERIES)))
     tmax, tmin = F.col("temperature_max_c"), F.col("temperature_min_c")
     return flat.select(
         parse_iso_date(F.col("_time")).alias("forecast_date"),
@@ -117,13 +124,15 @@ def weather_daily(stg: DataFrame, now=None) -> DataFrame:
 
 def stage_weather_hourly(envelopes: DataFrame) -> DataFrame:
     """One row per envelope and hourly position; times are local wall-clock (NTZ)."""
-    flat = envelopes.select(
+    arrays = envelopes.select(
         F.col("data.latitude").alias("latitude"),
         F.col("data.longitude").alias("longitude"),
         F.col("data.timezone").alias("timezone"),
         "extracted_at",
-        F.inline(flatten_series("data.hourly", HOURLY_SERIES)),
+        *series_columns("data.hourly", HOURLY_SERIES),
     )
+    flat = arrays.select("latitude", "longitude", "timezone", "extracted_at",
+                         F.inline(zip_series(HOURLY_SERIES)))
     return flat.select(
         "latitude", "longitude", "timezone",
         F.col("_time").try_cast("timestamp_ntz").alias("forecast_time"),
