@@ -178,7 +178,9 @@ def customer_value(co: DataFrame) -> DataFrame:
 
 
 def customers_by_revenue(co: DataFrame) -> DataFrame:
-    order = (*revenue_order(), F.asc_nulls_last("email"))
+    # After the contracted keys, city, country and signup date make the order total.
+    order = (*revenue_order(), F.asc_nulls_last("email"), F.asc_nulls_last("city"),
+             F.asc_nulls_last("country"), F.asc_nulls_last("customer_since"))
     ranked = global_rank(co.select(*MART_OUTPUT), order)
     return ranked.select("rank", *MART_OUTPUT)
 

@@ -327,7 +327,8 @@ FILTER_SEGMENT_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT {MART_COLUMNS_SQL} FROM customer_orders WHERE customer_segment = 'Regular'"""
 
 CUSTOMERS_BY_REVENUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
-SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST) AS rank,
+SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST,
+                          city NULLS LAST, country NULLS LAST, customer_since NULLS LAST) AS rank,
        {MART_COLUMNS_SQL}
 FROM customer_orders ORDER BY rank"""
 
