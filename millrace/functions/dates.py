@@ -12,10 +12,11 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 def parse_iso_date(text: Column) -> Column:
     """Text ``yyyy-MM-dd`` as a DATE; NULL when NULL, empty, malformed or not a real day.
 
-    The shape is checked first so that a timestamp or trailing text is not accepted,
-    and ``try_to_date`` rejects impossible days such as 2024-02-30.
+    The shape is checked first so that a timestamp or trailing text is not accepted;
+    the cast then rejects impossible days such as 2024-02-30. (A cast is several times
+    cheaper than a pattern-based parse, and equivalent once the shape is fixed.)
     """
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def day_of_week(date: Column) -> Column:

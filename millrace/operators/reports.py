@@ -202,7 +202,7 @@ def revenue_over_time(stg_orders: DataFrame, start=None, end=None) -> DataFrame:
             .orderBy("month"))
 
 
-def approx_monthly_customers(stg_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_customers(stg_orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month, with exact line counts."""
     return (stg_orders.where(F.col("order_date").isNotNull())
             .groupBy(month_start(F.col("order_date")).alias("month")).agg(
