@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import storage
-from millrace.plans.commerce import customer_mart, staged_orders
+from millrace.operators import commerce, storage
+from millrace.plans.commerce import staged_customers, staged_orders
 from millrace.plans.weather import daily_mart
-from millrace.operators import commerce
 from millrace.session import table_path
-from millrace.sources.sinks import export_datasets
+from millrace.sources.sinks import EXPORT_SCHEMA, export_dataset
 from millrace.sources.tables import read_raw
 
 
@@ -51,13 +50,18 @@ def classify_listed_files(spark, root):
 
 
 def export_marts(spark, root, target: str | None = None):
-    """Write the three marts as Parquet datasets for the dashboard; report rows and columns."""
-    marts = {
-        "orders_summary": commerce.orders_summary(staged_orders(spark, root)),
-        "customer_orders": customer_mart(spark, root),
-        "weather_daily": daily_mart(spark, root),
-    }
-    return export_datasets(spark, marts, target or table_path(spark, "dashboard_export"))
+    """Write the three marts as Parquet datasets for the dashboard; report rows and columns.
+
+    The customer mart is built from the order summary just exported, so order lines
+    are aggregated once.
+    """
+    target = target or table_path(spark, "dashboard_export")
+    rows = [export_dataset(commerce.orders_summary(staged_orders(spark, root)), target, "orders_summary")]
+    summary = spark.read.parquet(f"{target}/orders_summary")
+    rows.append(export_dataset(commerce.customer_orders(staged_customers(spark, root), summary),
+                               target, "customer_orders"))
+    rows.append(export_dataset(daily_mart(spark, root), target, "weather_daily"))
+    return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -25,17 +25,23 @@ def write_envelopes(latest: DataFrame, root: str) -> None:
      .partitionBy("source", "endpoint").text(root))
 
 
-def export_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Write each DataFrame as a Parquet dataset ``root/<name>``, replacing the old export.
+def export_dataset(df: DataFrame, root: str, name: str) -> tuple[str, int, int]:
+    """Write ``df`` as the Parquet dataset ``root/<name>``, replacing the old export.
 
-    Returns (mart, rows_written, columns); rows are counted while writing.
+    Returns (name, rows written, columns); rows are counted while writing.
     """
-    rows = []
-    for name, df in datasets.items():
-        obs = Observation(f"export_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
-        rows.append((name, int(obs.get["rows"]), len(df.columns)))
-    return spark.createDataFrame(rows, "mart string, rows_written bigint, columns bigint")
+    obs = Observation(f"export_{name}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
+    return name, int(obs.get["rows"]), len(df.columns)
+
+
+EXPORT_SCHEMA = "mart string, rows_written bigint, columns bigint"
+
+
+def export_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Export each DataFrame; one (mart, rows_written, columns) row per dataset."""
+    rows = [export_dataset(df, root, name) for name, df in datasets.items()]
+    return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
 def publish_datasets(spark: SparkSession, names: Sequence[str], src_root: str, dst_root: str,

@@ -146,15 +146,19 @@ DELTA_COLUMNS = ("window_us", "transport_mode", "sign", "delayed", "delay_us", "
 
 def _hourly_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per (journey, stop): retract the counted observation and count a newer one."""
-    best = None
+    best_rank, best = None, None
     for pdf in pdfs:
-        i = pdf["rank_key"].values.argmax()
-        if best is None or pdf["rank_key"].iat[i] > best["rank_key"]:
-            best = pdf.iloc[i].to_dict()
+        ranks = pdf["rank_key"].values
+        i = ranks.argmax()
+        if best_rank is None or ranks[i] > best_rank:
+            best_rank, best = ranks[i], pdf.iloc[i]
     old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] >= best["rank_key"]):
+    if best is None or (old is not None and old[0] >= best_rank):
         return
-    new = tuple(None if pd.isna(best[c]) else best[c] for c in STATE_COLUMNS)
+    window = best["window_us"]
+    has_delay = bool(best["with_delay"])
+    new = (best_rank, None if pd.isna(window) else int(window), best["transport_mode"], int(best["delayed"]),
+           int(best["delay_us"]) if has_delay else None, int(has_delay))
     rows = []
     if old is not None and old[1] is not None:
         rows.append((old[1], old[2], -1, -old[3], None if old[4] is None else -old[4], -old[5]))
@@ -181,7 +185,15 @@ def hourly_delta_stream(obs: DataFrame, delayed_after_minutes: float = DELAYED_A
 
 
 def write_deltas(batch: DataFrame, batch_id: int, table_root: str) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    """Write this batch's net change per (window, mode) as change set ``batch_id``.
+
+    Overwriting only that partition makes a replayed batch idempotent; the table holds
+    one row per window and mode updated in a batch, not one per departure.
+    """
+    net = batch.groupBy("window_us", "transport_mode").agg(
+        F.sum("sign").alias("sign"), F.sum("delayed").alias("delayed"),
+        F.sum("delay_us").alias("delay_us"), F.sum("with_delay").alias("with_delay"))
+    (net.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{table_root}/deltas"))
 
