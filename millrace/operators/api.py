@@ -50,6 +50,14 @@ def wrap_envelopes(responses: DataFrame) -> DataFrame:
         F.col("body").alias("data"))
 
 
+def envelopes_from_fetch(fetched: DataFrame) -> DataFrame:
+    """Extraction envelopes of the successful rows of a live fetch
+    (``millrace.sources.http.fetch_endpoints``): metadata, record count, body as data."""
+    return fetched.where(F.col("ok")).select(
+        F.col("fetched_at").alias("extracted_at"), "source", "endpoint", "url",
+        record_count(F.col("body")).alias("record_count"), F.col("body").alias("data"))
+
+
 def latest_envelopes(responses: DataFrame) -> DataFrame:
     """Per (source, endpoint), the newest successful response (ties: larger response_id).
 

@@ -185,9 +185,15 @@ def customers_by_revenue(co: DataFrame) -> DataFrame:
     return ranked.select("rank", *MART_OUTPUT)
 
 
-def revenue_over_time(stg_orders: DataFrame, start=None, end=None) -> DataFrame:
-    """Monthly lines, orders, completed orders, completed revenue and customers."""
+def revenue_over_time(stg_orders: DataFrame, start=None, end=None, products=None) -> DataFrame:
+    """Monthly lines, orders, completed orders, completed revenue and customers.
+
+    ``start``/``end`` bound the order date (inclusive); ``products`` keeps only the named
+    products.
+    """
     rows = stg_orders.where(F.col("order_date").isNotNull())
+    if products is not None:
+        rows = rows.where(F.col("product_name").isin(*products))
     if start is not None:
         rows = rows.where(F.col("order_date") >= F.lit(start).cast("date"))
     if end is not None:

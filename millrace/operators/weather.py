@@ -212,6 +212,11 @@ def forecast_table(latest: DataFrame) -> DataFrame:
     )
 
 
+def forecast_series(latest: DataFrame) -> DataFrame:
+    """All forecast days of every location in date order, for the page's series charts."""
+    return latest.orderBy("forecast_date", "latitude", "longitude")
+
+
 def forecast_outlook(latest: DataFrame, days: int = 7) -> DataFrame:
     """Per location, its earliest ``days`` forecast days."""
     ranked = top_k_per_group(latest, LOCATION, [F.asc("forecast_date")], days, "day_rank")

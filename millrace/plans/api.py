@@ -42,15 +42,14 @@ def wrap_api_envelopes(spark, root):
 
 
 def write_latest_envelopes(spark, root, target: str | None = None):
-    """Write the newest good envelope of each endpoint, one JSON output per endpoint."""
+    """Write the newest good envelope of each endpoint, one JSON output per endpoint.
+
+    The picked envelopes are persisted once: the write and the returned summary read
+    the same rows.
+    """
     latest = api.latest_envelopes(responses(spark, root)).persist()
-    try:
-        write_envelopes(latest, target or table_path(spark, "api_envelopes"))
-        return spark.createDataFrame(
-            latest.select("source", "endpoint", "response_id", "extracted_at", "record_count").collect(),
-            "source string, endpoint string, response_id bigint, extracted_at timestamp, record_count bigint")
-    finally:
-        latest.unpersist()
+    write_envelopes(latest, target or table_path(spark, "api_envelopes"))
+    return latest.select("source", "endpoint", "response_id", "extracted_at", "record_count")
 
 
 def api_extraction_summary(spark, root):

@@ -22,3 +22,19 @@ def table_file(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_file(root, name))
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A raw table, staging view or mart registered in the session catalog."""
+    return spark.table(name)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+    """Staging models become views (recomputed on read); marts become tables, rebuilt in full."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        from millrace.session import write_table
+        return write_table(df, name)
+    raise ValueError(f"unknown materialization {kind!r}")

@@ -166,3 +166,22 @@ def test_sliding_window_limiter_never_exceeds_the_rate():
     for i, t in enumerate(calls):
         assert sum(1 for u in calls if t - 60.0 < u <= t) <= 3, i
     assert calls == [0.0, 0.0, 0.0, 60.0, 60.0, 60.0, 120.0]
+
+
+def test_single_file_ingest_and_manifest(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "seed.csv"), "w") as f:
+        f.write("id,name\n1,a\n")
+    open(os.path.join(raw, "empty.json"), "w").close()
+    ok = files.ingest_file(spark, os.path.join(raw, "seed.csv"))
+    assert ok == ("seed.csv", "raw_seed", 1, True, None)
+    missing = files.ingest_file(spark, os.path.join(raw, "nope.csv"))
+    assert missing[3] is False and "not found" in missing[4]
+    assert files.ingest_file(spark, os.path.join(raw, "notes.txt"))[3] is False
+    manifest = {r.name: r.size_bytes for r in files.file_manifest(spark, scratch, ["raw", "absent"]).collect()}
+    assert manifest == {"seed.csv": len("id,name\n1,a\n"), "empty.json": 0}
+    seed = files.load_seed(spark, os.path.join(raw, "seed.csv"), "id bigint, name string", "seed_table")
+    assert [tuple(r) for r in seed.collect()] == [(1, "a")]
+    assert files.storage_uri("/data", "raw", "x.csv") == "/data/raw/x.csv"
+    assert files.storage_uri("/data", "raw", "x.csv", "acct") == "abfss://raw@acct.dfs.core.windows.net/x.csv"
