@@ -239,6 +239,25 @@ def product_performance(stg_orders: DataFrame, stg_products: DataFrame) -> DataF
                          "category", "margin_pct", "revenue_rank")
 
 
+def revenue_by_product_month(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Completed sales per calendar month and product name, with the catalogue category.
+
+    Lines are reduced per (month, product) before meeting the catalogue, which is reduced
+    to one row per name (the smallest product_id).
+    """
+    sales = (stg_orders.where(status_is("completed") & F.col("order_date").isNotNull())
+             .groupBy(month_start(F.col("order_date")).alias("month"), "product_name").agg(
+                 F.count(F.lit(1)).alias("order_lines"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.sum("quantity").alias("units"),
+                 _zero(money_sum(F.col("line_total")), "double").alias("revenue")))
+    catalogue = (stg_products.groupBy("product_name")
+                 .agg(F.min(F.struct("product_id", "category")).alias("_p"))
+                 .select("product_name", F.col("_p.category").alias("category")))
+    return (sales.join(catalogue, "product_name", "left")
+            .select("month", "product_name", "category", "order_lines", "orders", "units", "revenue"))
+
+
 def lifetime_value_trend(stg_orders: DataFrame) -> DataFrame:
     """Running completed revenue per customer, month by month.
 

@@ -135,6 +135,18 @@ def delay_by_line(mart: DataFrame) -> DataFrame:
             .drop("_delayed"))
 
 
+def delay_by_stop(mart: DataFrame) -> DataFrame:
+    """Punctuality per stop: departures, estimates, delayed and cancelled counts, mean delay."""
+    return (mart.groupBy("stop_point_id").agg(
+                F.max("stop_name").alias("stop_name"),
+                F.count(F.lit(1)).alias("departures"),
+                F.count("delay_minutes").alias("with_estimate"),
+                F.count_if(F.col("is_delayed")).alias("delayed"),
+                F.count_if(F.col("state") == "CANCELLED").alias("cancelled"),
+                F.avg("delay_minutes").alias("avg_delay_minutes"))
+            .withColumn("share_delayed", safe_ratio(F.col("delayed"), F.col("departures"))))
+
+
 def line_frequency(mart: DataFrame) -> DataFrame:
     """Departures per line, stop and service day, with the mean scheduled headway."""
     rows = mart.where(F.col("line_id").isNotNull() & F.col("stop_point_id").isNotNull()

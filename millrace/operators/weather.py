@@ -141,6 +141,26 @@ def stage_weather_hourly(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def hourly_weather_rollup(hourly: DataFrame) -> DataFrame:
+    """Per location and local day, from the hourly series: hours covered, temperature
+    range, precipitation total, strongest wind and mean humidity.
+
+    Each hour is taken from its most recent extraction (ties: the greatest values,
+    NULL lowest), with a combining ``max(struct)``, before the day is aggregated.
+    """
+    latest = (hourly.where(F.col("forecast_time").isNotNull())
+              .groupBy(*LOCATION, "forecast_time").agg(F.max(F.struct(
+                  "extracted_at", "temperature_c", "precipitation_mm", "wind_speed_kmh",
+                  "relative_humidity_pct")).alias("_r")))
+    return (latest.groupBy(*LOCATION, F.to_date("forecast_time").alias("forecast_date")).agg(
+                F.count(F.lit(1)).alias("hours"),
+                F.min("_r.temperature_c").alias("temperature_min_c"),
+                F.max("_r.temperature_c").alias("temperature_max_c"),
+                F.sum("_r.precipitation_mm").alias("precipitation_mm"),
+                F.max("_r.wind_speed_kmh").alias("wind_speed_max_kmh"),
+                F.avg("_r.relative_humidity_pct").alias("relative_humidity_avg_pct")))
+
+
 LATEST_COLUMNS = ("timezone", "temperature_max_c", "temperature_min_c", "temperature_avg_c",
                   "precipitation_mm", "wind_speed_max_kmh", "temperature_category",
                   "precipitation_category", "wind_category", "day_of_week", "is_weekend",

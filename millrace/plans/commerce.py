@@ -167,6 +167,10 @@ def lifetime_value_trend(spark, root):
     return reports.lifetime_value_trend(staged_orders(spark, root))
 
 
+def revenue_by_product_month(spark, root):
+    return reports.revenue_by_product_month(staged_orders(spark, root), staged_products(spark, root))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 # Independent statements of what the jobs return, over the raw tables registered as
 # views under their own names. The tests run them and compare with the jobs.
@@ -359,6 +363,19 @@ SELECT s.product_name, s.units, s.revenue, s.order_lines,
        row_number() OVER (ORDER BY s.revenue DESC NULLS LAST, s.product_name) AS revenue_rank
 FROM sales s LEFT JOIN catalogue c ON s.product_name = c.product_name"""
 
+REVENUE_BY_PRODUCT_MONTH_SQL = f"""WITH {STAGED_ORDERS_CTE},
+sales AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, product_name, count(*) AS order_lines,
+           count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units,
+           coalesce({MONEY_SUM_SQL.format(x='line_total')}, 0.0) AS revenue
+    FROM stg_orders WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY 1, 2),
+catalogue AS (
+    SELECT product_name, category FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY product_id) AS rn FROM raw_products)
+    WHERE rn = 1)
+SELECT s.month, s.product_name, c.category, s.order_lines, s.orders, s.units, s.revenue
+FROM sales s LEFT JOIN catalogue c ON s.product_name = c.product_name"""
+
 LIFETIME_VALUE_TREND_SQL = f"""WITH {STAGED_ORDERS_CTE}, m AS (
     SELECT customer_id, date_trunc('month', order_date)::DATE AS month,
            coalesce(sum(round(line_total * 1000000)::BIGINT), 0) AS micros

@@ -39,6 +39,10 @@ def delay_by_line(spark, root):
     return transit.delay_by_line(departures_mart(spark, root))
 
 
+def delay_by_stop(spark, root):
+    return transit.delay_by_stop(departures_mart(spark, root))
+
+
 def line_frequency(spark, root):
     return transit.line_frequency(departures_mart(spark, root))
 
@@ -120,6 +124,13 @@ SELECT line_id, max(line_designation) AS line_designation, count(*) AS departure
        (count(*) FILTER (WHERE is_delayed))::DOUBLE / count(*) AS share_delayed
 FROM mart GROUP BY line_id"""
 
+DELAY_BY_STOP_SQL = f"""WITH {DEPARTURES_MART_CTES}
+SELECT stop_point_id, max(stop_name) AS stop_name, count(*) AS departures, count(delay_minutes) AS with_estimate,
+       count(*) FILTER (WHERE is_delayed) AS delayed, count(*) FILTER (WHERE state = 'CANCELLED') AS cancelled,
+       avg(delay_minutes) AS avg_delay_minutes,
+       (count(*) FILTER (WHERE is_delayed))::DOUBLE / count(*) AS share_delayed
+FROM mart GROUP BY stop_point_id"""
+
 LINE_FREQUENCY_SQL = f"""WITH {DEPARTURES_MART_CTES}
 SELECT line_id, stop_point_id, scheduled::DATE AS service_date, count(*) AS departures,
        min(scheduled) AS first_departure, max(scheduled) AS last_departure,

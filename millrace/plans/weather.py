@@ -35,6 +35,10 @@ def stage_weather_hourly(spark, root):
     return weather.stage_weather_hourly(read_raw(spark, root, "raw_weather_forecast"))
 
 
+def hourly_weather_rollup(spark, root):
+    return weather.hourly_weather_rollup(stage_weather_hourly(spark, root))
+
+
 def latest_forecast_daily(spark, root):
     return latest_daily(spark, root)
 
@@ -139,6 +143,21 @@ FROM (SELECT data.latitude AS latitude, data.longitude AS longitude, data.timezo
              unnest(data.hourly.relative_humidity_2m) AS relative_humidity_pct
       FROM raw_weather_forecast)"""
 
+HOURLY_WEATHER_ROLLUP_SQL = f"""WITH hourly AS ({STAGE_WEATHER_HOURLY_SQL}),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY latitude, longitude, forecast_time
+            ORDER BY extracted_at DESC, temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+                     wind_speed_kmh DESC NULLS LAST, relative_humidity_pct DESC NULLS LAST) AS rn
+        FROM hourly WHERE forecast_time IS NOT NULL)
+    WHERE rn = 1)
+SELECT latitude, longitude, forecast_time::DATE AS forecast_date, count(*) AS hours,
+       min(temperature_c) AS temperature_min_c, max(temperature_c) AS temperature_max_c,
+       sum(precipitation_mm) AS precipitation_mm, max(wind_speed_kmh) AS wind_speed_max_kmh,
+       avg(relative_humidity_pct) AS relative_humidity_avg_pct
+FROM latest GROUP BY 1, 2, 3"""
+
 LATEST_FORECAST_DAILY_SQL = f"WITH {LATEST_DAILY_CTES}\nSELECT * FROM latest"
 
 FORECAST_REVISIONS_SQL = f"""WITH {WEATHER_DAILY_CTES},

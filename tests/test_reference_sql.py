@@ -40,6 +40,9 @@ CASES = {
     "revenue_over_time": (commerce.revenue_over_time, commerce.REVENUE_OVER_TIME_SQL),
     "product_performance": (commerce.product_performance, commerce.PRODUCT_PERFORMANCE_SQL),
     "lifetime_value_trend": (commerce.lifetime_value_trend, commerce.LIFETIME_VALUE_TREND_SQL),
+    "revenue_by_product_month": (commerce.revenue_by_product_month, commerce.REVENUE_BY_PRODUCT_MONTH_SQL),
+    "delay_by_stop": (transit.delay_by_stop, transit.DELAY_BY_STOP_SQL),
+    "hourly_weather_rollup": (weather.hourly_weather_rollup, weather.HOURLY_WEATHER_ROLLUP_SQL),
     "filter_segment": (commerce.filter_segment, commerce.FILTER_SEGMENT_SQL),
     "customers_by_revenue": (commerce.customers_by_revenue, commerce.CUSTOMERS_BY_REVENUE_SQL),
     "file_inventory": (storage.file_inventory, storage.FILE_INVENTORY_SQL),
