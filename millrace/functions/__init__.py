@@ -13,12 +13,20 @@ from millrace.functions.bands import (
 from millrace.functions.dates import day_of_week, is_weekend, month_start, parse_iso_date, utc_date
 from millrace.functions.jsontext import is_json, record_count
 from millrace.functions.names import content_type, file_extension, file_stem, raw_table_name, reader_for
-from millrace.functions.numeric import load_time, money_avg, money_sum, round_half_away, safe_ratio, to_micros
+from millrace.functions.numeric import (
+    load_time,
+    money_avg,
+    money_sum,
+    money_total,
+    round_half_away,
+    safe_ratio,
+    to_micros,
+)
 
 __all__ = [
     "comfort_zone", "content_type", "customer_segment", "day_of_week", "delay_category",
     "file_extension", "file_stem", "is_json", "is_weekend", "load_time", "money_avg", "money_sum",
-    "month_start", "parse_iso_date", "precipitation_category", "rain_band", "raw_table_name",
+    "money_total", "month_start", "parse_iso_date", "precipitation_category", "rain_band", "raw_table_name",
     "reader_for", "record_count", "round_half_away", "safe_ratio", "temperature_category",
     "time_of_day", "to_micros", "utc_date", "wind_category",
 ]

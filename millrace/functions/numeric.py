@@ -32,13 +32,22 @@ def to_micros(col: Column) -> Column:
 
 
 def money_sum(col: Column) -> Column:
-    """Exact sum of a money column (NULL terms skipped, NULL when all are NULL)."""
+    """Exact sum of a money column (NULL terms skipped, NULL when all are NULL).
+
+    Accumulates 64-bit micro-units: enough for any one group's revenue (up to about
+    9.2e12 currency units); use ``money_total`` for totals across a whole mart.
+    """
     return F.sum(to_micros(col)) / F.lit(float(MONEY_SCALE))
 
 
+def money_total(col: Column) -> Column:
+    """Exact grand total of a money column, accumulated as a 38-digit decimal."""
+    return (F.sum(to_micros(col).cast("decimal(38,0)")) / F.lit(MONEY_SCALE)).cast("double")
+
+
 def money_avg(col: Column) -> Column:
     """Mean of a money column, from the exact sum."""
-    return F.try_divide(money_sum(col), F.count(col))
+    return F.try_divide(money_total(col), F.count(col))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import money_avg, money_sum, month_start, round_half_away, safe_ratio, to_micros
+from millrace.functions import (
+    money_avg,
+    money_sum,
+    money_total,
+    month_start,
+    round_half_away,
+    safe_ratio,
+    to_micros,
+)
 from millrace.operators.commerce import status_is
 from millrace.operators.ranking import global_rank, top_k
 
@@ -40,7 +48,7 @@ def overview_kpis(co: DataFrame) -> DataFrame:
     return co.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(F.col("total_orders") > 0).alias("active_customers"),
-        _zero(money_sum(F.col("total_revenue")), "double").alias("total_revenue"),
+        _zero(money_total(F.col("total_revenue")), "double").alias("total_revenue"),
         _zero(F.sum("total_orders")).alias("total_orders"),
     )
 
@@ -53,7 +61,7 @@ def segment_counts(co: DataFrame) -> DataFrame:
 def sales_kpis(co: DataFrame) -> DataFrame:
     totals = co.agg(
         _zero(F.sum("total_orders")).alias("total_orders"),
-        _zero(money_sum(F.col("total_revenue")), "double").alias("total_revenue"),
+        _zero(money_total(F.col("total_revenue")), "double").alias("total_revenue"),
         _zero(F.sum("completed_orders")).alias("completed"),
         _zero(F.sum("pending_orders")).alias("pending"),
         _zero(F.sum("cancelled_orders")).alias("cancelled"),
@@ -90,7 +98,7 @@ def status_breakdown(kpis: DataFrame) -> DataFrame:
 def segment_stats(co: DataFrame) -> DataFrame:
     return (co.groupBy("customer_segment").agg(
                 F.count(F.lit(1)).alias("customer_count"),
-                money_sum(F.col("total_revenue")).alias("segment_revenue"),
+                money_total(F.col("total_revenue")).alias("segment_revenue"),
                 F.avg("total_orders").alias("avg_orders"))
             .orderBy(F.desc("segment_revenue"), F.asc("customer_segment")))
 
@@ -98,7 +106,7 @@ def segment_stats(co: DataFrame) -> DataFrame:
 def geo_distribution(co: DataFrame) -> DataFrame:
     return (co.groupBy("city", "country").agg(
                 F.count(F.lit(1)).alias("customers"),
-                money_sum(F.col("total_revenue")).alias("revenue"))
+                money_total(F.col("total_revenue")).alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc_nulls_last("city"), F.asc_nulls_last("country")))
 
 
@@ -106,7 +114,7 @@ def segment_kpis(co: DataFrame, segment: str = "All") -> DataFrame:
     kept = co if segment == "All" else co.where(F.col("customer_segment") == F.lit(segment))
     agg = kept.agg(
         F.count(F.lit(1)).alias("customers"),
-        _zero(money_sum(F.col("total_revenue")), "double").alias("revenue"),
+        _zero(money_total(F.col("total_revenue")), "double").alias("revenue"),
         _zero(F.sum("total_orders")).alias("_orders"))
     per_customer = F.when(F.col("customers") == 0, F.lit(0.0)).otherwise(
         round_half_away(F.col("_orders") / F.col("customers"), 1))
@@ -125,7 +133,7 @@ def distinct_segments(co: DataFrame) -> DataFrame:
 def revenue_contribution(co: DataFrame) -> DataFrame:
     """Each paying row's share of the paying total, in percent to 1 place."""
     paying = paying_customers(co)
-    total = paying.agg(money_sum(F.col("total_revenue")).alias("_total"))  # one row
+    total = paying.agg(money_total(F.col("total_revenue")).alias("_total"))  # one row
     return (paying.crossJoin(F.broadcast(total))
             .select("customer_id", "customer_name", "total_revenue",
                     round_half_away(F.col("total_revenue") / F.col("_total") * 100.0, 1)
@@ -133,7 +141,7 @@ def revenue_contribution(co: DataFrame) -> DataFrame:
 
 
 def avg_order_value(co: DataFrame) -> DataFrame:
-    agg = co.agg(_zero(money_sum(F.col("total_revenue")), "double").alias("revenue"),
+    agg = co.agg(_zero(money_total(F.col("total_revenue")), "double").alias("revenue"),
                  _zero(F.sum("completed_orders")).alias("completed_orders"))
     return agg.withColumn("avg_order_value", safe_ratio(F.col("revenue"), F.col("completed_orders")))
 

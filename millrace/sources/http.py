@@ -137,8 +137,9 @@ def fetch_endpoints(requests: DataFrame, transport: Transport = urllib_transport
     """Call each request row once; one response row per request.
 
     ``requests`` carries source, endpoint, method, url, auth_type, auth_env_var and
-    params. Requests are hash-partitioned by source, so with ``rate_per_minute`` every
-    source is throttled by exactly one task's limiter and never exceeds its budget.
+    params. With ``rate_per_minute`` requests are hash-partitioned by source, so every
+    source is throttled by exactly one task's limiter and never exceeds its budget;
+    without it they are spread round-robin over all tasks.
     The result should be persisted before reuse: a second action would call again.
     """
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -146,7 +147,8 @@ def fetch_endpoints(requests: DataFrame, transport: Transport = urllib_transport
                            F.col("auth_env_var") if "auth_env_var" in requests.columns
                            else F.lit(None).cast("string").alias("auth_env_var"),
                            "params")
-    return cols.repartition(n, "source").mapInPandas(
+    spread = cols.repartition(n, "source") if rate_per_minute else cols.repartition(n)
+    return spread.mapInPandas(
         _fetch_batches(transport, timeout_s, rate_per_minute), RESPONSE_SCHEMA)
 
 
