@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import commerce, reports
+from millrace.plans.marts import shared_mart
 from millrace.session import write_table
 from millrace.sources.tables import read_raw
 
@@ -27,9 +28,11 @@ def staged_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The customer mart as a lazy plan (for reports that read it)."""
-    summary = commerce.orders_summary(staged_orders(spark, root))
-    return commerce.customer_orders(staged_customers(spark, root), summary)
+    """The customer mart the reports read: built once per version of the raw tables."""
+    def build():
+        summary = commerce.orders_summary(staged_orders(spark, root))
+        return commerce.customer_orders(staged_customers(spark, root), summary)
+    return shared_mart(spark, root, "customer_orders", ("raw_orders", "raw_customers"), build)
 
 
 # -- staging -----------------------------------------------------------------

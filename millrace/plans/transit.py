@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import transit, weather
+from millrace.plans.marts import shared_mart
 from millrace.plans.weather import LATEST_DAILY_CTES, latest_daily
 from millrace.session import write_table
 from millrace.sources.tables import read_raw
@@ -15,8 +16,9 @@ def staged_departures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def departures_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The departures mart as a lazy plan."""
-    return transit.transit_departures(staged_departures(spark, root))
+    """The departures mart the reports read: built once per version of the board polls."""
+    return shared_mart(spark, root, "transit_departures", ("raw_transit_departures",),
+                       lambda: transit.transit_departures(staged_departures(spark, root)))
 
 
 def stage_transit_lines(spark, root):

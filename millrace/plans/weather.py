@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import weather
+from millrace.plans.marts import shared_mart
 from millrace.plans.commerce import ISO_DATE_SQL, MONEY_SUM_SQL, STAGED_ORDERS_CTE, staged_orders
 from millrace.session import write_table
 from millrace.sources.tables import read_raw
@@ -15,12 +16,15 @@ def staged_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The daily weather mart as a lazy plan."""
-    return weather.weather_daily(staged_forecast(spark, root))
+    """The daily weather mart the reports read: built once per version of the envelopes."""
+    return shared_mart(spark, root, "weather_daily", ("raw_weather_forecast",),
+                       lambda: weather.weather_daily(staged_forecast(spark, root)))
 
 
 def latest_daily(spark: SparkSession, root: str) -> DataFrame:
-    return weather.latest_forecast_daily(daily_mart(spark, root))
+    """Latest extraction per location and day, shared like the mart it comes from."""
+    return shared_mart(spark, root, "latest_forecast_daily", ("raw_weather_forecast",),
+                       lambda: weather.latest_forecast_daily(daily_mart(spark, root)))
 
 
 def stage_weather_forecast(spark, root):

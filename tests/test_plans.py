@@ -14,6 +14,10 @@ import re
 
 import pytest
 
+from millrace.operators import commerce as commerce_ops
+from millrace.operators import reports
+from millrace.operators import transit as transit_ops
+from millrace.operators import weather as weather_ops
 from millrace.plans import api, commerce, quality, storage, transit, weather
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -70,15 +74,29 @@ def scan_schema(plan: str, table: str) -> str:
 
 
 def test_customer_reports_read_only_needed_order_columns(spark, root):
-    schema = scan_schema(plan_text(commerce.overview_kpis(spark, root)), "raw_orders")
+    raw_orders = spark.read.parquet(f"{root}/raw_orders.parquet")
+    raw_customers = spark.read.parquet(f"{root}/raw_customers.parquet")
+    # A pinned load time keeps this plan apart from the session's shared (cached) mart.
+    now = "2024-01-01 00:00:00"
+    summary = commerce_ops.orders_summary(commerce_ops.stage_orders(raw_orders, now), now)
+    mart = commerce_ops.customer_orders(commerce_ops.stage_customers(raw_customers, now), summary, now)
+    schema = scan_schema(plan_text(reports.overview_kpis(mart)), "raw_orders")
     assert "product_name" not in schema and "order_date" not in schema
     assert "status" in schema and "unit_price" in schema
 
 
+def test_shared_customer_mart_reads_only_mart_columns(spark, root):
+    schema = scan_schema(plan_text(commerce.customer_mart(spark, root)), "raw_orders")
+    assert "product_name" not in schema and "order_date" in schema
+
+
 def test_daily_weather_reads_no_hourly_arrays(spark, root):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        schema = scan_schema(plan_text(weather.latest_forecast_daily(spark, root)), "raw_weather_forecast")
+        raw = spark.read.parquet(f"{root}/raw_weather_forecast.parquet")
+        now = "2024-01-01 00:00:00"  # keeps the plan apart from the session's shared mart
+        daily = weather_ops.weather_daily(weather_ops.stage_weather_forecast(raw, now), now)
+        schema = scan_schema(plan_text(weather_ops.latest_forecast_daily(daily)), "raw_weather_forecast")
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "daily" in schema and "hourly" not in schema and "daily_units" not in schema
@@ -102,7 +120,10 @@ def test_distinct_order_count_spreads_hot_customers(spark, root):
 def test_departures_read_only_used_fields(spark, root):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        schema = scan_schema(plan_text(transit.departures_by_mode(spark, root)), "raw_transit_departures")
+        raw = spark.read.parquet(f"{root}/raw_transit_departures.parquet")
+        # A non-default threshold keeps this plan apart from the session's shared (cached) mart.
+        mart = transit_ops.transit_departures(transit_ops.stage_transit_departures(raw), delayed_after=2.5)
+        schema = scan_schema(plan_text(transit_ops.departures_by_mode(mart)), "raw_transit_departures")
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "journey:struct<id:bigint>" in schema
