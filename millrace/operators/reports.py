@@ -171,7 +171,7 @@ def orders_ranking(co: DataFrame) -> DataFrame:
 
 def customer_details(co: DataFrame, segment: str = "All") -> DataFrame:
     kept = co if segment == "All" else co.where(F.col("customer_segment") == F.lit(segment))
-    # Repeated customer ids tie on every contracted key; e-mail and city make the order total.
+    # Repeated customer ids tie on revenue, id and name; e-mail and city make the order total.
     ranked = global_rank(
         kept.select("customer_id", "customer_name", "email", "city", "customer_segment",
                     "total_orders", "total_revenue", "completed_orders", "pending_orders"),
@@ -186,7 +186,7 @@ def customer_value(co: DataFrame) -> DataFrame:
 
 
 def customers_by_revenue(co: DataFrame) -> DataFrame:
-    # After the contracted keys, city, country and signup date make the order total.
+    # After revenue, id, name and e-mail, city, country and signup date make the order total.
     order = (*revenue_order(), F.asc_nulls_last("email"), F.asc_nulls_last("city"),
              F.asc_nulls_last("country"), F.asc_nulls_last("customer_since"))
     ranked = global_rank(co.select(*MART_OUTPUT), order)

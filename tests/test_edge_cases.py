@@ -112,6 +112,7 @@ def test_orders_summary_counts_ids_and_lines(spark):
 
 
 def test_customer_mart_joins_and_segments(spark):
+    # Customers, e-mails and orders below are made up for the test.
     raw_orders = spark.createDataFrame([
         (1, 10, "2024-01-01", "A", 1, 5.0, "completed"),
         (2, 99, "2024-01-01", "A", 1, 5.0, "completed"),      # customer not in the export
