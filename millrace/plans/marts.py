@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sources.tables import table_file
 
 _lock = threading.RLock()  # re-entrant: one mart may be built from another
-_marts: dict[tuple, DataFrame] = {}
+_marts: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -43,20 +43,26 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def shared_mart(spark: SparkSession, root: str, name: str, tables: Sequence[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The mart ``name`` over raw ``tables`` under ``root``, built once per input version."""
+    """The mart ``name`` over raw ``tables`` under ``root``, built once per input version.
+
+    When the inputs change, the previous version is unpersisted and a new one is built.
+    """
     version = input_fingerprint(spark, [table_file(root, t) for t in tables])
-    key = (spark._jsparkSession.sessionUUID(), name, version)
+    key = (spark._jsparkSession.sessionUUID(), name, root)
     with _lock:
-        df = _marts.get(key)
-        if df is None:
-            df = build().persist(StorageLevel.MEMORY_AND_DISK)
-            _marts[key] = df
-    return df
+        held = _marts.get(key)
+        if held is not None and held[0] == version:
+            return held[1]
+        if held is not None:
+            held[1].unpersist()
+        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _marts[key] = (version, df)
+        return df
 
 
 def release_marts() -> None:
     """Unpersist every shared mart (for long-lived sessions whose inputs move on)."""
     with _lock:
-        for df in _marts.values():
+        for _, df in _marts.values():
             df.unpersist()
         _marts.clear()

@@ -128,3 +128,13 @@ def test_departures_read_only_used_fields(spark, root):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "journey:struct<id:bigint>" in schema
     assert "display" not in schema and "via" not in schema and "group_of_lines" not in schema
+
+
+def test_shared_mart_is_rebuilt_when_inputs_change(spark, scratch):
+    from millrace.plans.marts import shared_mart
+    spark.range(3).write.parquet(f"{scratch}/t.parquet")
+    first = shared_mart(spark, scratch, "m", ("t",), lambda: spark.read.parquet(f"{scratch}/t.parquet"))
+    assert shared_mart(spark, scratch, "m", ("t",), lambda: None) is first
+    spark.range(5).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
+    second = shared_mart(spark, scratch, "m", ("t",), lambda: spark.read.parquet(f"{scratch}/t.parquet"))
+    assert second is not first and second.count() == 5
