@@ -151,14 +151,15 @@ def _hourly_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         ranks = pdf["rank_key"].values
         i = ranks.argmax()
         if best_rank is None or ranks[i] > best_rank:
-            best_rank, best = ranks[i], pdf.iloc[i]
+            best_rank = ranks[i]
+            best = [pdf[c].values[i] for c in STATE_COLUMNS[1:]]
     old = state.get if state.exists else None
     if best is None or (old is not None and old[0] >= best_rank):
         return
-    window = best["window_us"]
-    has_delay = bool(best["with_delay"])
-    new = (best_rank, None if pd.isna(window) else int(window), best["transport_mode"], int(best["delayed"]),
-           int(best["delay_us"]) if has_delay else None, int(has_delay))
+    window, mode, delayed, delay_us, with_delay = best
+    has_delay = bool(with_delay)
+    new = (best_rank, None if pd.isna(window) else int(window), mode, int(delayed),
+           int(delay_us) if has_delay else None, int(has_delay))
     rows = []
     if old is not None and old[1] is not None:
         rows.append((old[1], old[2], -1, -old[3], None if old[4] is None else -old[4], -old[5]))
