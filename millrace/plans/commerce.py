@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import commerce, reports
 from millrace.plans.marts import shared_mart
 from millrace.session import write_table
-from millrace.sources.tables import read_raw
+from millrace.sources.tables import materialize, read_raw
 
 
 def staged_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -70,10 +70,11 @@ def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Write rule-breaking order lines to the quarantine table; the rest go on to staging.
 
-    The returned table is the quarantine; ``staged_valid_orders`` gives the staged
-    remainder as a lazy plan.
+    The remaining lines are staged and registered as the ``stg_orders`` view (staging
+    models are views, computed when read); the returned table is the quarantine.
     """
-    bad, _ = commerce.split_invalid_orders(read_raw(spark, root, "raw_orders"))
+    bad, good = commerce.split_invalid_orders(read_raw(spark, root, "raw_orders"))
+    materialize(commerce.stage_orders(good), "stg_orders", kind="view")
     return write_table(bad, "quarantine_orders")
 
 

@@ -230,3 +230,13 @@ def test_filter_segment(spark, segment, expected):
     out = reports.filter_segment(co, segment)
     assert out.count() == expected
     assert out.columns == list(reports.MART_OUTPUT)
+
+
+def test_quarantine_passes_valid_lines_to_staging(spark, data_dir):
+    from millrace.plans import commerce as commerce_jobs
+    root = f"{data_dir}/sf0.001"
+    bad = commerce_jobs.quarantine_invalid_orders(spark, root)
+    staged = spark.table("stg_orders")
+    total = spark.read.parquet(f"{root}/raw_orders.parquet").count()
+    assert bad.count() + staged.count() == total
+    assert staged.where("order_id IS NULL OR customer_id IS NULL OR order_date IS NULL").count() == 0
