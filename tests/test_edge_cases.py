@@ -240,3 +240,11 @@ def test_quarantine_passes_valid_lines_to_staging(spark, data_dir):
     total = spark.read.parquet(f"{root}/raw_orders.parquet").count()
     assert bad.count() + staged.count() == total
     assert staged.where("order_id IS NULL OR customer_id IS NULL OR order_date IS NULL").count() == 0
+
+
+def test_daily_build_reports_within_its_budget(spark, data_dir):
+    from millrace.plans.daily import run_daily_build
+    report = run_daily_build(spark, f"{data_dir}/sf0.001", budget_minutes=10)
+    rows = report.collect()
+    assert len(rows) == 25
+    assert {r.status for r in rows if r.model == "weather_daily"} <= {"pass", "fail", "skipped"}
