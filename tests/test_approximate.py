@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from millrace.plans import commerce, transit
 
 
-def test_monthly_customer_estimates_are_within_five_percent(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_monthly_customer_estimates_are_within_five_percent(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
     approx = {r.month: r for r in commerce.approx_monthly_customers(spark, root).collect()}
     stg = commerce.staged_orders(spark, root).where(F.col("order_date").isNotNull())
     exact = {r.month: r for r in stg.groupBy(F.trunc("order_date", "month").alias("month")).agg(
@@ -21,8 +24,9 @@ def test_monthly_customer_estimates_are_within_five_percent(spark, data_dir):
     assert all(approx[m].order_lines == exact[m].lines for m in exact)
 
 
-def test_delay_percentiles_are_within_one_percent_of_rank(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_delay_percentiles_are_within_one_percent_of_rank(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
     out = {r.transport_mode: r for r in transit.approx_delay_percentiles(spark, root).collect()}
     mart = transit.departures_mart(spark, root).where(F.col("delay_minutes").isNotNull())
     by_mode = {}
