@@ -248,3 +248,20 @@ def test_daily_build_reports_within_its_budget(spark, data_dir):
     rows = report.collect()
     assert len(rows) == 25
     assert {r.status for r in rows if r.model == "weather_daily"} <= {"pass", "fail", "skipped"}
+
+
+def test_select_requests_parameters(spark):
+    from millrace.operators import api
+    registry = spark.createDataFrame([
+        ("a", True, "https://a", "none", None, "posts", "/p", "GET", {}),
+        ("a", True, "https://a", "none", None, "users", "/u", "GET", {}),
+        ("b", False, "https://b", "bearer", "B_TOKEN", "posts", "/v1/p", "POST", {"x": "1"}),
+    ], "source string, enabled boolean, base_url string, auth_type string, auth_env_var string, "
+       "endpoint string, path string, method string, params map<string,string>")
+    def keys(df):
+        return sorted((r.source, r.endpoint) for r in df.collect())
+    assert keys(api.select_requests(registry)) == [("a", "posts"), ("a", "users")]
+    assert keys(api.select_requests(registry, api="b")) == [("b", "posts")]          # disabled, but named
+    assert keys(api.select_requests(registry, endpoint="posts")) == [("a", "posts")]
+    row = api.select_requests(registry, api="b").first()
+    assert (row.url, row.params) == ("https://b/v1/p", {"x": "1"})
