@@ -161,6 +161,27 @@ def hourly_weather_rollup(hourly: DataFrame) -> DataFrame:
                 F.avg("_r.relative_humidity_pct").alias("relative_humidity_avg_pct")))
 
 
+def hourly_daily_consistency(stg_daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Daily extremes of each envelope against the extremes of its own hourly series.
+
+    Per (location, extraction, day) present in both series: the daily maximum and
+    minimum, the hourly maximum and minimum of that local day, the hours covered, and
+    the gaps daily - hourly. Both sides are reduced per key before the join, so a
+    repeated envelope does not multiply rows.
+    """
+    key = (*LOCATION, "extracted_at", "forecast_date")
+    daily = (stg_daily.where(F.col("forecast_date").isNotNull()).groupBy(*key).agg(
+        F.max("temperature_max_c").alias("daily_max_c"), F.min("temperature_min_c").alias("daily_min_c")))
+    hours = (hourly.where(F.col("forecast_time").isNotNull())
+             .groupBy(*LOCATION, "extracted_at", F.to_date("forecast_time").alias("forecast_date")).agg(
+                 F.max("temperature_c").alias("hourly_max_c"), F.min("temperature_c").alias("hourly_min_c"),
+                 F.count_distinct("forecast_time").alias("hours")))
+    return (daily.join(hours, list(key))
+            .select(*key, "daily_max_c", "hourly_max_c", "daily_min_c", "hourly_min_c", "hours",
+                    (F.col("daily_max_c") - F.col("hourly_max_c")).alias("max_gap_c"),
+                    (F.col("daily_min_c") - F.col("hourly_min_c")).alias("min_gap_c")))
+
+
 LATEST_COLUMNS = ("timezone", "temperature_max_c", "temperature_min_c", "temperature_avg_c",
                   "precipitation_mm", "wind_speed_max_kmh", "temperature_category",
                   "precipitation_category", "wind_category", "day_of_week", "is_weekend",

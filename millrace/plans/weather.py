@@ -43,6 +43,10 @@ def hourly_weather_rollup(spark, root):
     return weather.hourly_weather_rollup(stage_weather_hourly(spark, root))
 
 
+def hourly_weather_daily_check(spark, root):
+    return weather.hourly_daily_consistency(staged_forecast(spark, root), stage_weather_hourly(spark, root))
+
+
 def latest_forecast_daily(spark, root):
     return latest_daily(spark, root)
 
@@ -162,6 +166,21 @@ SELECT latitude, longitude, forecast_time::DATE AS forecast_date, count(*) AS ho
        avg(relative_humidity_pct) AS relative_humidity_avg_pct
 FROM latest GROUP BY 1, 2, 3"""
 
+HOURLY_WEATHER_DAILY_CHECK_SQL = f"""WITH {WEATHER_DAILY_CTES}, hourly AS ({STAGE_WEATHER_HOURLY_SQL}),
+d AS (
+    SELECT latitude, longitude, extracted_at, forecast_date, max(temperature_max_c) AS daily_max_c,
+           min(temperature_min_c) AS daily_min_c
+    FROM stg_weather WHERE forecast_date IS NOT NULL GROUP BY ALL),
+h AS (
+    SELECT latitude, longitude, extracted_at, forecast_time::DATE AS forecast_date,
+           max(temperature_c) AS hourly_max_c, min(temperature_c) AS hourly_min_c,
+           count(DISTINCT forecast_time) AS hours
+    FROM hourly WHERE forecast_time IS NOT NULL GROUP BY ALL)
+SELECT d.latitude, d.longitude, d.extracted_at, d.forecast_date, daily_max_c, hourly_max_c, daily_min_c,
+       hourly_min_c, hours, daily_max_c - hourly_max_c AS max_gap_c, daily_min_c - hourly_min_c AS min_gap_c
+FROM d JOIN h ON d.latitude = h.latitude AND d.longitude = h.longitude AND d.extracted_at = h.extracted_at
+             AND d.forecast_date = h.forecast_date"""
+
 LATEST_FORECAST_DAILY_SQL = f"WITH {LATEST_DAILY_CTES}\nSELECT * FROM latest"
 
 FORECAST_REVISIONS_SQL = f"""WITH {WEATHER_DAILY_CTES},

@@ -43,6 +43,7 @@ CASES = {
     "revenue_by_product_month": (commerce.revenue_by_product_month, commerce.REVENUE_BY_PRODUCT_MONTH_SQL),
     "delay_by_stop": (transit.delay_by_stop, transit.DELAY_BY_STOP_SQL),
     "hourly_weather_rollup": (weather.hourly_weather_rollup, weather.HOURLY_WEATHER_ROLLUP_SQL),
+    "hourly_weather_daily_check": (weather.hourly_weather_daily_check, weather.HOURLY_WEATHER_DAILY_CHECK_SQL),
     "filter_segment": (commerce.filter_segment, commerce.FILTER_SEGMENT_SQL),
     "customers_by_revenue": (commerce.customers_by_revenue, commerce.CUSTOMERS_BY_REVENUE_SQL),
     "file_inventory": (storage.file_inventory, storage.FILE_INVENTORY_SQL),
