@@ -146,6 +146,10 @@ def customer_value(spark, root):
 
 
 def filter_segment(spark, root, segment: str = "Regular"):
+    """Customer mart rows of one segment (the operator's 'All' keeps every row).
+
+    As a standalone job it lists the Regular customers unless told otherwise.
+    """
     return reports.filter_segment(customer_mart(spark, root), segment)
 
 
