@@ -107,8 +107,9 @@ def test_filters_reach_the_scan(spark, root):
     assert re.search(r"PushedFilters: \[IsNotNull\(customer_id\)", plan)
 
 
-def test_top_k_per_group_limits_before_the_shuffle(spark, root):
-    plan = plan_text(weather.forecast_outlook(spark, root))
+@pytest.mark.parametrize("job", [weather.forecast_outlook, transit.next_departures])
+def test_top_k_per_group_limits_before_the_shuffle(spark, root, job):
+    plan = plan_text(job(spark, root))
     assert "WindowGroupLimit" in plan
 
 
