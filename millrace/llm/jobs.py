@@ -9,11 +9,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.llm.context_mixing import score_texts
+from millrace.llm.decontamination import find_leaks
 from millrace.llm.fingerprints import fingerprints
 from millrace.llm.license_scan import scan_licenses
+from millrace.llm.near_duplicates import near_duplicates
+from millrace.llm.quality_model import quality, train
 from millrace.llm.sentencepiece_codec import decode, encode
 from millrace.llm.sharding import assign_shards, layout
+from millrace.llm.tables import held_out
 from millrace.llm.token_counts import token_counts
 from millrace.llm.token_files import token_files
 from millrace.sources.tables import read_raw
@@ -54,3 +60,27 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Spread the documents over 16 shards, showing which would move to a 17th."""
     return assign_shards(read_raw(spark, root, "documents"), layout(SHARDS), layout(SHARDS + 1))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of the other documents predicts each; unlikely texts are often junk."""
+    return score_texts(read_raw(spark, root, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark questions and would spoil an evaluation."""
+    return find_leaks(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of each document."""
+    return near_duplicates(read_raw(spark, root, "documents"))
+
+
+def rate_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out to check it."""
+    docs, labels = read_raw(spark, root, "documents"), read_raw(spark, root, "labels")
+    tested = held_out(F.col("doc_id"), 5, 0)
+    model = train(docs, labels.where(~tested))
+    return (docs.select("doc_id", tested.alias("held_out"), quality(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

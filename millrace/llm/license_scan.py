@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import stored, texts
+from millrace.llm.tables import stored, texts, words
 
 
 class Template(NamedTuple):
@@ -42,9 +42,6 @@ TEMPLATES = (
     Template("mit", "permission _ hereby granted free _ charge _ any person obtaining _ copy", key=7),
     Template("bsd", "redistribution _ use _ source _ binary forms _ _ without modification", key=8),
 )
-# A-Z are word characters here: words are lower-cased once they are found.
-SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def _words(template: Template) -> list[tuple[int, str]]:
@@ -54,21 +51,19 @@ def _words(template: Template) -> list[tuple[int, str]]:
 def template_words(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """``doc_id``, ``n_words`` and ``hits``: the places of all words that a template has."""
     vocabulary = sorted({w for t in templates for _, w in _words(t)})
-    text = F.btrim("text", F.lit(SEPARATORS))
-    rows = texts(docs).select("doc_id", F.split(text, SEPARATOR).alias("words"))
+    rows = texts(docs).select("doc_id", words(F.col("text")).alias("words"))
     hit = F.transform("words", lambda word, place: F.when(
         F.lower(word).isin(vocabulary),
         F.struct(F.translate(word, string.ascii_uppercase, string.ascii_lowercase).alias("word"),
                  place.alias("place"))))
     return rows.select(
-        "doc_id", F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
-        F.array_compact(hit).alias("hits"))
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.array_compact(hit).alias("hits"))
 
 
 def _places(template: Template, documents_with: dict[str, int]) -> Column:
     """Where the template's key words stand, with the share of all its words that do."""
-    words = _words(template)
-    key = [(n, w) for n, w in words if not template.key or n < template.key]
+    phrase = _words(template)
+    key = [(n, w) for n, w in phrase if not template.key or n < template.key]
     anchors = sorted(key, key=lambda x: (documents_with.get(x[1], 0), x))[:2]
 
     def beginnings(place: int, word: str) -> Column:
@@ -83,7 +78,7 @@ def _places(template: Template, documents_with: dict[str, int]) -> Column:
     return F.transform(
         F.filter(candidates, lambda b: present(b, key) == len(key)),
         lambda b: F.struct(F.lit(template.label).alias("label"), F.lit(template.base).alias("base"),
-                           b.alias("begin"), (present(b, words) / len(words)).alias("share")))
+                           b.alias("begin"), (present(b, phrase) / len(phrase)).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:

@@ -19,6 +19,17 @@ def texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+# A-Z are word characters here, so words keep their case.
+_SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+
+
+def words(text: Column) -> Column:
+    """The runs of ASCII letters, digits and all non-ASCII characters; none for an empty text."""
+    found = F.split(F.btrim(text, F.lit(_SEPARATORS)), _SEPARATOR)
+    return F.filter(found, lambda w: w != "")
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's decimal text leaves the remainder ``fold``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
