@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.tables import WordMemo, slices, stored, sums, texts
+from millrace.llm.tables import WordMemo, flat, slices, stored, sums, texts
 
 RUN = 5
 BANDS, ROWS = 32, 6  # misses one in 10,000 pairs at a similarity of 0.8
@@ -41,7 +41,7 @@ def uniform(values: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(maxsize=1)
 def _memo() -> WordMemo:
-    return WordMemo(lambda words: [[xxhash.xxh64_intdigest(w) >> 1] for w in words])
+    return WordMemo(lambda words: flat([[xxhash.xxh64_intdigest(w) >> 1] for w in words]))
 
 
 def weighted_runs(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:

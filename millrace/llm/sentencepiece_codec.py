@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.lexicon import BLANK, NONE, Lexicon, load
-from millrace.llm.tables import WordMemo, gather, slices, stored, sums, texts
+from millrace.llm.tables import WordMemo, flat, gather, slices, stored, sums, texts
 
 ENCODED = "doc_id long, n_tokens long, ids array<int>"
 
@@ -44,7 +44,7 @@ def encode(docs: DataFrame, model: str, chunk: int = 1 << 16) -> DataFrame:
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = load(shared.value)
-        memo = WordMemo(lambda words: [lexicon.encode(w) for w in words])
+        memo = WordMemo(lambda words: flat([lexicon.encode(w) for w in words]))
         for batch in slices(batches):
             rows = [lexicon.words(lexicon.written(t)) for t in batch.column("text").to_pylist()]
             ids, per_word = memo([w for row in rows for w in row])
@@ -157,13 +157,13 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
         surface = load(shared.value).surface
         lengths = np.fromiter(map(len, surface), np.int64, len(surface))
         starts = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(surface), np.uint8)
+        joined = np.frombuffer(b"".join(surface), np.uint8)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 ids = batch.column("ids").flatten().to_numpy()
                 counts = np.diff(batch.column("ids").offsets.to_numpy())
-                spelt = gather(flat, starts[ids], lengths[ids]).tobytes()
+                spelt = gather(joined, starts[ids], lengths[ids]).tobytes()
                 ends = np.cumsum(sums(lengths[ids], counts)).tolist()
                 # The first blank is the one that encoding puts in front.
                 decoded = [spelt[a:b].decode("utf-8", "replace")[1:] for a, b in zip([0, *ends], ends, strict=False)]

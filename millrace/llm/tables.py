@@ -67,19 +67,20 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class WordMemo:
     """Remembers what a slow function gives for each word, as runs in one flat array.
 
+    ``encode`` takes words and returns all their values in order, and how many each has.
     Words repeat so often that a task calls ``encode`` for few of them. The memo starts
     anew when it holds ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
         self.index: dict[str, int] = {}
         self.flat = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All words' values in order, and how many each word has."""
@@ -88,18 +89,23 @@ class WordMemo:
             self._clear()
             new = list(set(words))
         if new:
-            runs = self.encode(new)
-            lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-            values = np.fromiter((v for run in runs for v in run), np.int64, int(lengths.sum()))
+            values, lengths = self.encode(new)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            starts = len(self.flat) + np.cumsum(lengths) - lengths
+            self.starts = np.concatenate([self.starts, starts.astype(np.int32)])
+            self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
             self.flat = np.concatenate([self.flat, values])
-        codes = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[codes]
+        codes = np.fromiter(map(self.index.__getitem__, words), np.int32, len(words))
+        lengths = self.lengths[codes].astype(np.int64)
         return gather(self.flat, self.starts[codes], lengths), lengths
 
 
+def flat(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All values in order, and how many each run has."""
+    lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+    return np.fromiter((v for run in runs for v in run), np.int64, int(lengths.sum())), lengths
+
+
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``values``, of the given lengths, zero for an empty run."""
     total = np.concatenate([[0], np.cumsum(values)])

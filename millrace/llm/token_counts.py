@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.lexicon import NONE, Lexicon, load
 from millrace.llm.sentencepiece_codec import shared_model
-from millrace.llm.tables import WordMemo, slices, sums, texts
+from millrace.llm.tables import WordMemo, flat, slices, sums, texts
 
 
 class Counter:
@@ -55,7 +55,7 @@ def token_counts(docs: DataFrame, model: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = load(shared.value)
         counter = Counter(lexicon)
-        memo = WordMemo(lambda words: [[counter.count(w)] for w in words])
+        memo = WordMemo(lambda words: flat([[counter.count(w)] for w in words]))
         for batch in slices(batches):
             rows = [lexicon.words(lexicon.written(t)) for t in batch.column("text").to_pylist()]
             per_word, _ = memo([w for row in rows for w in row])

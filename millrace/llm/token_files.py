@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,11 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import WordMemo, slices, stored, sums, texts
+from millrace.llm.tables import WordMemo, flat, slices, stored, sums, texts
 from millrace.session import scratch_path
 
 ROWS_PER_BATCH = 256
 FILES = "part int, file string, n_documents long, n_ids long"
+# A full stop or comma after a word is a token of its own, so the word is the same without it.
+ENDS = re.compile(r"[.,](?<=[^\W_].)(?=[ \n]|\Z)")
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -40,8 +43,23 @@ def _encoder(definition: str) -> tuple[WordMemo, int]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return (WordMemo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]),
-            tokenizer.get_vocab_size())
+    # A special token stands apart from its neighbours, so words joined by one are encoded as if alone.
+    mark_id, mark = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), (-1, None))
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if mark is None or any(mark in w for w in words):
+            return flat([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        texts = [mark.join([*words[n:n + 64], ""]) for n in range(0, len(words), 64)]
+        ids = np.concatenate([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        marks = np.flatnonzero(ids == mark_id)
+        return ids[ids != mark_id], np.diff(marks, prepend=-1) - 1
+
+    return WordMemo(encode, limit=900_000), tokenizer.get_vocab_size()
+
+
+def _words(text: str) -> list[str]:
+    """Parts that are encoded alike alone and in the text; an empty one has no ids."""
+    return ENDS.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -106,8 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
                 writer = _Writer(path, length, np.dtype(np.uint16 if vocabulary <= 1 << 16 else np.uint32))
                 index_sink = fs.open_output_stream(_open(f"{path}.index")[1])
                 index = pa.ipc.new_file(index_sink, INDEX)
-            # A line break always ends a word, as a blank does; an empty word has no ids.
-            rows = [t.replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
+            rows = [_words(t) for t in batch.column("text").to_pylist()]
             ids, per_word = memo([w for row in rows for w in row])
             n_ids = sums(per_word, np.fromiter(map(len, rows), np.int64, len(rows)))
             writer.append(np.insert(ids, np.cumsum(n_ids), end_id))
