@@ -107,7 +107,12 @@ def bands(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 21):
-            signed = signatures(*weighted_runs(batch.column("text").to_pylist())).reshape(-1, BANDS, ROWS)
+            elements, counts = weighted_runs(batch.column("text").to_pylist())
+            ends = np.cumsum(counts)
+            # Each text gets a good thousand darts, however short it is, so their number is bounded too.
+            parts = [slice(n, n + 256) for n in range(0, len(counts), 256)]
+            signed = np.concatenate([signatures(elements[ends[p][0] - counts[p][0]:ends[p][-1]], counts[p]) for p in parts])
+            signed = signed.reshape(-1, BANDS, ROWS)
             hashed = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signed.shape[:2])
             for n in range(ROWS):
                 hashed = mix(hashed + signed[:, :, n])
