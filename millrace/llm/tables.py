@@ -100,6 +100,18 @@ class WordMemo:
         return gather(self.flat, self.starts[codes], lengths), lengths
 
 
+def coded(split: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The words of texts by their places in a list of distinct words; that list; each text's number of words.
+
+    Empty words are left out of the texts.
+    """
+    lengths = np.diff(split.offsets.to_numpy())
+    encoded = split.flatten().dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    kept = codes != encoded.dictionary.index("").as_py()
+    return codes[kept], encoded.dictionary, sums(kept, lengths)
+
+
 def flat(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All values in order, and how many each run has."""
     lengths = np.fromiter(map(len, runs), np.int64, len(runs))
