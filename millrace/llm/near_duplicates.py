@@ -9,17 +9,17 @@ that share a band of coordinates are compared exactly, and those linked form a g
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.tables import WordMemo, flat, slices, stored, sums, texts
+from millrace.llm.tables import coded, slices, stored, texts
 
 RUN = 5
 BANDS, ROWS = 32, 6  # misses one in 10,000 pairs at a similarity of 0.8
@@ -39,20 +39,14 @@ def uniform(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(11)) / float(1 << 53)
 
 
-@functools.lru_cache(maxsize=1)
-def _memo() -> WordMemo:
-    return WordMemo(lambda words: flat([[xxhash.xxh64_intdigest(w) >> 1] for w in words]))
-
-
-def weighted_runs(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def weighted_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For all texts: each run of five words once for every time it occurs, numbered; and their counts.
 
     Case and white space don't count. A text of fewer words is a single run.
     """
-    split = [t.lower().split() for t in rows]
-    hashes, _ = _memo()([w for words in split for w in words])
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = np.concatenate([hashes.astype(np.uint64), np.zeros(RUN, np.uint64)])
+    codes, words, lengths = coded(pc.utf8_split_whitespace(pc.utf8_lower(column)))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))[codes]
+    hashes = np.concatenate([hashes, np.zeros(RUN, np.uint64)])
     counts = np.maximum(lengths - RUN + 1, 1)
     ends = np.cumsum(lengths)
     place = np.repeat(ends - lengths - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -62,7 +56,7 @@ def weighted_runs(rows: list[str]) -> tuple[np.ndarray, np.ndarray]:
         word = np.where(place + n < end, hashes[np.minimum(place + n, len(hashes) - 1)], np.uint64(0))
         runs = mix(runs + word + np.uint64(n + 1))
     # The nth occurrence of a run in a text is an element of its own.
-    owner = np.repeat(np.arange(len(rows)), counts)
+    owner = np.repeat(np.arange(len(counts)), counts)
     order = np.lexsort((runs, owner))
     runs = runs[order]
     new = np.concatenate([[True], (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])])[:len(runs)]
@@ -107,10 +101,10 @@ def bands(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 21):
-            elements, counts = weighted_runs(batch.column("text").to_pylist())
+            elements, counts = weighted_runs(batch.column("text"))
             ends = np.cumsum(counts)
             # Each text gets a good thousand darts, however short it is, so their number is bounded too.
-            parts = [slice(n, n + 256) for n in range(0, len(counts), 256)]
+            parts = [slice(n, n + 100) for n in range(0, len(counts), 100)]
             signed = np.concatenate([signatures(elements[ends[p][0] - counts[p][0]:ends[p][-1]], counts[p]) for p in parts])
             signed = signed.reshape(-1, BANDS, ROWS)
             hashed = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signed.shape[:2])
@@ -138,8 +132,8 @@ def compare(docs: DataFrame, pairs: DataFrame, at_most: int = 1_000_000) -> Data
                                              names=["a", "b", "similarity"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            elements, counts = weighted_runs(batch.column("text").to_pylist())
+        for batch in slices(batches, 1 << 21):
+            elements, counts = weighted_runs(batch.column("text"))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.ListArray.from_arrays(offsets, pa.array(elements.view(np.int64)))],

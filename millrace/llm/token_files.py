@@ -54,7 +54,7 @@ def _encoder(definition: str) -> tuple[WordMemo, int]:
         marks = np.flatnonzero(ids == mark_id)
         return ids[ids != mark_id], np.diff(marks, prepend=-1) - 1
 
-    return WordMemo(encode, limit=900_000), tokenizer.get_vocab_size()
+    return WordMemo(encode, limit=700_000), tokenizer.get_vocab_size()
 
 
 def _words(text: str) -> list[str]:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def test_signatures_agree_as_often_as_texts_are_similar():
     words = prose(rng, 400)
     texts = [" ".join(w) for w in (words, words[:350] + prose(rng, 50), words[:200] + prose(rng, 200), words[:3], [])]
     texts.append(texts[0] + " " + texts[0])
-    signed = signatures(*weighted_runs(texts))
+    signed = signatures(*weighted_runs(pa.array(texts)))
     assert (signed != 0).all()
     for n, text in enumerate(texts):
         assert abs((signed[0] == signed[n]).mean() - similarity(texts[0], text)) < 4 * 0.5 / math.sqrt(SIZE)
