@@ -34,15 +34,12 @@ def to_micros(col: Column) -> Column:
 def money_sum(col: Column) -> Column:
     """Exact sum of a money column (NULL terms skipped, NULL when all are NULL).
 
-    Accumulates 64-bit micro-units: enough for any one group's revenue (up to about
-    9.2e12 currency units); use ``money_total`` for totals across a whole mart.
+    Accumulates micro-units as a 38-digit decimal, so no group's total is too large.
     """
-    return F.sum(to_micros(col)) / F.lit(float(MONEY_SCALE))
+    return F.sum(to_micros(col).cast("decimal(28,0)")).cast("double") / F.lit(float(MONEY_SCALE))
 
 
-def money_total(col: Column) -> Column:
-    """Exact grand total of a money column, accumulated as a 38-digit decimal."""
-    return (F.sum(to_micros(col).cast("decimal(38,0)")) / F.lit(MONEY_SCALE)).cast("double")
+money_total = money_sum
 
 
 def money_avg(col: Column) -> Column:

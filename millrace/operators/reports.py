@@ -275,10 +275,10 @@ def lifetime_value_trend(stg_orders: DataFrame) -> DataFrame:
     monthly = (stg_orders.where(status_is("completed") & F.col("customer_id").isNotNull()
                                 & F.col("order_date").isNotNull())
                .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
-               .agg(_zero(F.sum(to_micros(F.col("line_total"))), "bigint").alias("_micros")))
+               .agg(_zero(F.sum(to_micros(F.col("line_total")).cast("decimal(28,0)")), "decimal(38,0)").alias("_micros")))
     w = (Window.partitionBy("customer_id").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.select(
         "customer_id", "month",
-        (F.col("_micros") / 1e6).alias("month_revenue"),
-        (F.sum("_micros").over(w) / 1e6).alias("cumulative_revenue"))
+        (F.col("_micros").cast("double") / 1e6).alias("month_revenue"),
+        (F.sum("_micros").over(w).cast("double") / 1e6).alias("cumulative_revenue"))

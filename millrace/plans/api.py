@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import api
-from millrace.session import table_path
+from millrace.session import stored, table_path
 from millrace.sources import http
 from millrace.sources.sinks import write_envelopes
 from millrace.sources.tables import read_raw
@@ -25,12 +25,12 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_api_endpoints(spark, root):
     """Call every selected endpoint once; one response row per request, failures included."""
-    return http.fetch_endpoints(_requests(spark, root)).persist()
+    return stored(http.fetch_endpoints(_requests(spark, root)), "responses")
 
 
 def rate_limited_fetch(spark, root, rate_per_minute: int = DEFAULT_RATE_PER_MINUTE):
     """As ``fetch_api_endpoints``, keeping each source within ``rate_per_minute`` calls."""
-    return http.fetch_endpoints(_requests(spark, root), rate_per_minute=rate_per_minute).persist()
+    return stored(http.fetch_endpoints(_requests(spark, root), rate_per_minute=rate_per_minute), "responses")
 
 
 def responses(spark, root):
@@ -44,10 +44,10 @@ def wrap_api_envelopes(spark, root):
 def write_latest_envelopes(spark, root, target: str | None = None):
     """Write the newest good envelope of each endpoint, one JSON output per endpoint.
 
-    The picked envelopes are persisted once: the write and the returned summary read
-    the same rows.
+    The picked envelopes are stored once: the output and the returned summary hold the
+    same rows.
     """
-    latest = api.latest_envelopes(responses(spark, root)).persist()
+    latest = stored(api.latest_envelopes(responses(spark, root)), "envelopes")
     write_envelopes(latest, target or table_path(spark, "api_envelopes"))
     return latest.select("source", "endpoint", "response_id", "extracted_at", "record_count")
 

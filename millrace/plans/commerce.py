@@ -145,11 +145,8 @@ def customer_value(spark, root):
     return reports.customer_value(customer_mart(spark, root))
 
 
-def filter_segment(spark, root, segment: str = "Regular"):
-    """Customer mart rows of one segment (the operator's 'All' keeps every row).
-
-    As a standalone job it lists the Regular customers unless told otherwise.
-    """
+def filter_segment(spark, root, segment: str = "All"):
+    """Customer mart rows of one segment; 'All' keeps every row."""
     return reports.filter_segment(customer_mart(spark, root), segment)
 
 
@@ -336,7 +333,7 @@ CUSTOMER_VALUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT customer_id, total_orders, total_revenue, customer_segment FROM customer_orders WHERE total_orders > 0"""
 
 FILTER_SEGMENT_SQL = f"""WITH {CUSTOMER_MART_CTES}
-SELECT {MART_COLUMNS_SQL} FROM customer_orders WHERE customer_segment = 'Regular'"""
+SELECT {MART_COLUMNS_SQL} FROM customer_orders"""
 
 CUSTOMERS_BY_REVENUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST,

@@ -1,7 +1,7 @@
 """The daily build as a runnable job with a time budget.
 
 Schedule it once a day at 06:00 UTC with the cluster's scheduler, for example
-``0 6 * * *`` in a UTC crontab running ``spark-submit -m millrace.plans.daily <root>``.
+``0 6 * * *`` in a UTC crontab running ``python -m millrace.plans.daily <root>``.
 Every Spark job of the build runs in one job group; when the budget (60 minutes by
 default) runs out the group is cancelled, so an overrunning build stops instead of
 colliding with the next day's run.
@@ -35,7 +35,7 @@ def run_daily_build(spark: SparkSession, root: str, budget_minutes: float = BUDG
 
     def cancel():
         expired.set()
-        sc.cancelJobGroup(group)
+        sc._jsc.sc().cancelJobGroupAndFutureJobs(group)
 
     timer = threading.Timer(budget_minutes * 60.0, cancel)
     sc.setJobGroup(group, f"daily build of {root}", interruptOnCancel=True)

@@ -1,68 +1,55 @@
 """Marts shared by the reports of one session.
 
-Dashboards read marts; they do not rebuild them per chart. A shared mart is built once
-per version of its input files and persisted (memory, spilling to disk), and every
-report of the session that needs it reads the persisted rows. The version is a
-fingerprint of the input files' paths, sizes and modification times, so replaced
-inputs produce a new mart. A lost executor's cached blocks are recomputed from the
-mart's lineage, which is deterministic.
+Dashboards read marts; they do not rebuild them per chart. A shared mart is written once
+per version of its input tables to the shared scratch space, and every report of the
+session that needs it reads those files. A replaced input has another modification time
+and so leads to a new mart.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import stored
 from millrace.sources.tables import table_file
 
 _lock = threading.RLock()  # re-entrant: one mart may be built from another
 _marts: dict[tuple, tuple[str, DataFrame]] = {}
 
 
-def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Digest of (path, size, modification time) of every file under ``paths``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            parts.append(f"{path}:missing")
-            continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
+def input_version(spark: SparkSession, path: str) -> str:
+    """Length and time of a table's commit marker, or of its file or folder where it has none."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = fs_path(path, "_SUCCESS")
+    target = marker if fs.exists(marker) else fs_path(path)
+    if not fs.exists(target):
+        return "missing"
+    status = fs.getFileStatus(target)
+    return f"{status.getLen()}:{status.getModificationTime()}"
 
 
 def shared_mart(spark: SparkSession, root: str, name: str, tables: Sequence[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """The mart ``name`` over raw ``tables`` under ``root``, built once per input version.
 
-    When the inputs change, the previous version is unpersisted and a new one is built.
+    When an input is replaced, the next report builds a new version.
     """
-    version = input_fingerprint(spark, [table_file(root, t) for t in tables])
+    version = ",".join(input_version(spark, table_file(root, t)) for t in tables)
     key = (spark._jsparkSession.sessionUUID(), name, root)
     with _lock:
         held = _marts.get(key)
         if held is not None and held[0] == version:
             return held[1]
-        if held is not None:
-            held[1].unpersist()
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        df = stored(build(), name)
         _marts[key] = (version, df)
         return df
 
 
 def release_marts() -> None:
-    """Unpersist every shared mart (for long-lived sessions whose inputs move on)."""
+    """Forget every shared mart, so that the next reports build them anew."""
     with _lock:
-        for _, df in _marts.values():
-            df.unpersist()
         _marts.clear()

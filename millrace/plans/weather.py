@@ -32,7 +32,7 @@ def stage_weather_forecast(spark, root):
 
 
 def build_weather_daily(spark, root):
-    return write_table(daily_mart(spark, root), "weather_daily")
+    return write_table(weather.weather_daily(staged_forecast(spark, root)), "weather_daily")
 
 
 def stage_weather_hourly(spark, root):

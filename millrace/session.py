@@ -58,6 +58,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared scratch space and read back.
+
+    It is computed once, and later changes of its inputs don't reach it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 

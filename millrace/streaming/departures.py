@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from millrace.operators import transit
 from millrace.operators.transit import DELAYED_AFTER_MINUTES, normalise_mode
+from millrace.streaming.files import MAX_FILE_AGE
 
 # The stateful function runs on executors; ship this module's code by value so executors
 # need not have the package installed.
@@ -95,7 +96,7 @@ def compact_state(spark: SparkSession, table_root: str) -> int:
 def run_departures_state(spark: SparkSession, source: str, envelope_schema, table_root: str,
                          checkpoint: str, once: bool = True, poll_seconds: int = 60) -> StreamingQuery:
     """Stream envelope files from ``source`` into the departures state table."""
-    stream = observations(spark.readStream.schema(envelope_schema).parquet(source))
+    stream = observations(spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE).parquet(source))
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: upsert_batch(df, bid, table_root))
               .option("checkpointLocation", checkpoint))
@@ -221,7 +222,7 @@ def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
 def run_hourly_delays(spark: SparkSession, source: str, envelope_schema, table_root: str,
                       checkpoint: str, once: bool = True, poll_seconds: int = 60) -> StreamingQuery:
     """Stream envelope files from ``source`` into the hourly delay deltas table."""
-    deltas = hourly_delta_stream(observations(spark.readStream.schema(envelope_schema).parquet(source)))
+    deltas = hourly_delta_stream(observations(spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE).parquet(source)))
     writer = (deltas.writeStream.outputMode("append")
               .foreachBatch(lambda df, bid: write_deltas(df, bid, table_root))
               .option("checkpointLocation", checkpoint))

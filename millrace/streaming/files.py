@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 # How often a continuously running ingest looks for new files.
 POLL_SECONDS = 60
+# Spark otherwise skips files a week older than the newest one: late deliveries count here.
+MAX_FILE_AGE = "36500d"
 
 
 def ingest_new_files(spark: SparkSession, landing: str, schema: T.StructType | str, target: str,
@@ -25,7 +27,7 @@ def ingest_new_files(spark: SparkSession, landing: str, schema: T.StructType | s
     ``once`` processes what has arrived and stops (an ``availableNow`` trigger, for a
     scheduled run); otherwise the query keeps polling every ``poll_seconds``.
     """
-    reader = spark.readStream.schema(schema).format(fmt).options(**reader_options)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE).options(**reader_options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.load(landing).writeStream.format("parquet").outputMode("append")

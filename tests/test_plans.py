@@ -85,8 +85,10 @@ def test_customer_reports_read_only_needed_order_columns(spark, root):
     assert "status" in schema and "unit_price" in schema
 
 
-def test_shared_customer_mart_reads_only_mart_columns(spark, root):
-    schema = scan_schema(plan_text(commerce.customer_mart(spark, root)), "raw_orders")
+def test_customer_mart_reads_only_mart_columns(spark, root):
+    summary = commerce_ops.orders_summary(commerce.staged_orders(spark, root))
+    mart = commerce_ops.customer_orders(commerce.staged_customers(spark, root), summary)
+    schema = scan_schema(plan_text(mart), "raw_orders")
     assert "product_name" not in schema and "order_date" in schema
 
 
@@ -114,7 +116,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, root, job):
 
 
 def test_distinct_order_count_spreads_hot_customers(spark, root):
-    plan = plan_text(commerce.overview_kpis(spark, root))
+    plan = plan_text(commerce_ops.orders_summary(commerce.staged_orders(spark, root)))
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, order_id#\d+L?", plan)
 
 
