@@ -123,14 +123,6 @@ def bands(docs: DataFrame) -> DataFrame:
 def compare(docs: DataFrame, pairs: DataFrame, at_most: int = 1_000_000) -> DataFrame:
     """Adds ``similarity``, the exact weighted Jaccard similarity, to pairs of nodes ``a`` and ``b``."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = ([r.values.to_numpy() for r in c] for c in batch.select(["runs_a", "runs_b"]).columns)
-            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)]
-            similar = [c / (len(x) + len(y) - c) for c, x, y in zip(common, a, b, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.float64())],
-                                             names=["a", "b", "similarity"])
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 21):
             elements, counts = weighted_runs(batch.column("text"))
@@ -146,7 +138,8 @@ def compare(docs: DataFrame, pairs: DataFrame, at_most: int = 1_000_000) -> Data
             .mapInArrow(gather, "node long, runs array<long>")
             .groupBy("node").agg(F.first("runs").alias("runs")))
     return (pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-            .select("a", "b", "runs_a", "runs_b").mapInArrow(measure, "a long, b long, similarity double"))
+            .withColumn("common", F.size(F.array_intersect("runs_a", "runs_b")))
+            .select("a", "b", (F.col("common") / (F.size("runs_a") + F.size("runs_b") - F.col("common"))).alias("similarity")))
 
 
 def links(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame | None:
