@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.quality_model import quality, train
-from millrace.llm.sentencepiece_codec import decode, encode
+from millrace.llm.sentencepiece_codec import encode
 from millrace.llm.tables import stored
 from millrace.sources.tables import read_raw
 
@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode(encode(docs, model), model)
+    return encode(docs, model, decoded=True)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from millrace.llm.fingerprints import fingerprints
 from millrace.llm.license_scan import scan_licenses
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.quality_model import quality, train
-from millrace.llm.sentencepiece_codec import decode, encode
+from millrace.llm.sentencepiece_codec import encode
 from millrace.llm.sharding import assign_shards, layout
 from millrace.llm.tables import held_out
 from millrace.llm.token_counts import token_counts
@@ -33,8 +33,7 @@ def _vocabulary(name: str) -> str:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of each document, and the text decoded from them."""
-    model = _vocabulary("piece_bpe_32k.model")
-    return decode(encode(read_raw(spark, root, "documents"), model), model)
+    return encode(read_raw(spark, root, "documents"), _vocabulary("piece_bpe_32k.model"), decoded=True)
 
 
 def write_document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from millrace.llm.lexicon import BLANK, NONE, Lexicon, load
 from millrace.llm.tables import WordMemo, flat, gather, slices, stored, sums, texts
 
 ENCODED = "doc_id long, n_tokens long, ids array<int>"
+DECODED = f"{ENCODED}, text string"
 
 
 def shared_model(docs: DataFrame, path: str) -> Broadcast[bytes]:
@@ -33,10 +34,11 @@ def shared_model(docs: DataFrame, path: str) -> Broadcast[bytes]:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, model: str, chunk: int = 1 << 16) -> DataFrame:
+def encode(docs: DataFrame, model: str, chunk: int = 1 << 16, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text; an empty text has none.
 
-    Texts of more than ``chunk`` characters are encoded in chunks of that size.
+    Texts of more than ``chunk`` characters are encoded in chunks of that size. ``decoded``
+    adds what ``decode`` would, in the same pass and so without further workers.
     """
     shared = shared_model(docs, model)
     docs = texts(docs)
@@ -45,17 +47,19 @@ def encode(docs: DataFrame, model: str, chunk: int = 1 << 16) -> DataFrame:
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = load(shared.value)
         memo = WordMemo(lambda words: flat([lexicon.encode(w) for w in words]))
-        for batch in slices(batches):
+        for batch in slices(batches, 1 << 21):
             rows = [lexicon.words(lexicon.written(t)) for t in batch.column("text").to_pylist()]
             ids, per_word = memo([w for row in rows for w in row])
             counts = sums(per_word, np.fromiter(map(len, rows), np.int64, len(rows)))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
+            encoded = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))],
                 names=["doc_id", "n_tokens", "ids"])
+            yield from _spell(lexicon, encoded) if decoded else [encoded]
 
-    return (docs.where(~giant).mapInArrow(short, ENCODED)
-            .unionByName(_encode_giants(docs.where(giant), shared, chunk)))
+    giants = _encode_giants(docs.where(giant), shared, chunk)
+    return (docs.where(~giant).mapInArrow(short, DECODED if decoded else ENCODED)
+            .unionByName(decode(giants, model) if decoded else giants))
 
 
 def transfer(lexicon: Lexicon, text: str, size: int) -> np.ndarray:
@@ -145,6 +149,23 @@ def _encode_giants(docs: DataFrame, shared: Broadcast[bytes], chunk: int) -> Dat
             .groupBy("row").applyInPandas(join, ENCODED))
 
 
+def _spell(lexicon: Lexicon, whole: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Adds the texts of encoded rows, a few hundred rows at a time."""
+    lengths = np.fromiter(map(len, lexicon.surface), np.int64, len(lexicon.surface))
+    starts = np.cumsum(lengths) - lengths
+    joined = np.frombuffer(b"".join(lexicon.surface), np.uint8)
+    for at in range(0, whole.num_rows, 256):
+        batch = whole.slice(at, 256)
+        ids = batch.column("ids").flatten().to_numpy()
+        counts = np.diff(batch.column("ids").offsets.to_numpy())
+        spelt = gather(joined, starts[ids], lengths[ids]).tobytes()
+        ends = np.cumsum(sums(lengths[ids], counts)).tolist()
+        # The first blank is the one that encoding puts in front.
+        decoded = [spelt[a:b].decode("utf-8", "replace")[1:] for a, b in zip([0, *ends], ends, strict=False)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())],
+                                         names=[*batch.schema.names, "text"])
+
+
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Adds ``text``, the text that the ids spell.
 
@@ -154,20 +175,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     shared = shared_model(encoded, model)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surface = load(shared.value).surface
-        lengths = np.fromiter(map(len, surface), np.int64, len(surface))
-        starts = np.cumsum(lengths) - lengths
-        joined = np.frombuffer(b"".join(surface), np.uint8)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                ids = batch.column("ids").flatten().to_numpy()
-                counts = np.diff(batch.column("ids").offsets.to_numpy())
-                spelt = gather(joined, starts[ids], lengths[ids]).tobytes()
-                ends = np.cumsum(sums(lengths[ids], counts)).tolist()
-                # The first blank is the one that encoding puts in front.
-                decoded = [spelt[a:b].decode("utf-8", "replace")[1:] for a, b in zip([0, *ends], ends, strict=False)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())],
-                                                 names=[*batch.schema.names, "text"])
-
-    return encoded.mapInArrow(spell, f"{ENCODED}, text string")
+        for batch in batches:
+            yield from _spell(load(shared.value), batch)
+
+    return encoded.mapInArrow(spell, DECODED)

@@ -80,6 +80,8 @@ def test_matrix_products_are_associative():
 def test_decoding_returns_the_text(odd, model):
     encoded = codec.encode(odd, model, chunk=2000)
     rows = codec.decode(encoded, model).collect()
+    one_pass = codec.encode(odd, model, chunk=2000, decoded=True).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, one_pass))
     texts = sorted((r.doc_id or -1, r.text) for r in rows)
     assert texts == sorted((i or -1, (t or "").replace("▁", " ")) for i, t in ODD)
     assert all(r.n_tokens == len(r.ids) for r in rows)
