@@ -159,17 +159,20 @@ def links(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame |
             ranked = members.withColumn("n", F.row_number().over(order))
             led = (ranked.alias("m").join(ranked.where(F.col("n") <= leaders).alias("l"), "band").where("l.n < m.n")
                    .select("band", "m.node", F.col("l.node").alias("leader")))
-        led = stored(led, "led")
+        led = stored(led, "led")  # read several times below
         pairs = led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
         if led.isEmpty():
             return found
         compared = stored(compare(docs, pairs), "compared")
         linked = compared.where(F.col("similarity") >= similarity).select("a", "b")
         found = linked if found is None else found.union(linked)
-        # Left over: nodes that are like none of their leaders and are no leaders themselves.
-        like = led.join(linked.withColumn("like", F.lit(1)), (F.col("leader") == F.col("a")) & (F.col("node") == F.col("b")), "left")
-        members = (like.groupBy("band", "node").agg(F.max("like").alias("like"), F.count(F.lit(1)).alias("met"))
-                   .where(F.col("like").isNull() & (F.col("met") >= leaders)).select("band", "node"))
+        # Left over: nodes that no link, here or by way of others, ties to a leader, and are no leaders themselves.
+        groups = components(found)
+        tied = F.coalesce(F.col("node_group") == F.col("leader_group"), F.lit(False))
+        members = (led.join(groups.toDF("node", "node_group"), "node", "left")
+                   .join(groups.toDF("leader", "leader_group"), "leader", "left")
+                   .groupBy("band", "node").agg(F.max(tied).alias("tied"), F.count(F.lit(1)).alias("met"))
+                   .where(~F.col("tied") & (F.col("met") >= leaders)).select("band", "node"))
         leaders *= 8
 
 
