@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from millrace.session import scratch_path
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, a null text being an empty one."""
+    # Python workers on this machine find the package where this process has found it.
+    docs.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
