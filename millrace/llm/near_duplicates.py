@@ -3,8 +3,9 @@
 A document is a weighted set of runs of five words, a run's weight being the number of
 times it occurs. Darts are thrown at each unit of weight, at places and times that depend
 on the run alone. A signature keeps the earliest dart at each of its coordinates; two
-documents share it with the probability of their weighted Jaccard similarity. Documents
-that share a band of coordinates are compared exactly, and those linked form a group.
+documents share it with the probability of their weighted Jaccard similarity. Of the
+documents that share a band of coordinates, sketches tell which pairs hold them together;
+these pairs are compared exactly, and documents linked by them form a group.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
@@ -24,6 +25,9 @@ from millrace.llm.tables import coded, slices, stored, texts
 RUN = 5
 BANDS, ROWS = 32, 6  # misses one in 10,000 pairs at a similarity of 0.8
 SIZE = BANDS * ROWS
+BITS = 1024  # of a sketch
+MARGIN = 0.05  # several times the error of a similarity estimated from sketches
+BLOCK = 1000  # members of a band that are compared with as many others at a time
 # Darts that hit one unit of weight in one unit of time are Poisson distributed with mean 1.
 POISSON = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 
@@ -97,7 +101,7 @@ def signatures(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def bands(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (the XXH64 of the text) and the hashes of the signature's bands."""
+    """``doc_id``, ``node`` (the XXH64 of the text) and the hashes of the signature's bands and its sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 21):
@@ -105,19 +109,21 @@ def bands(docs: DataFrame) -> DataFrame:
             ends = np.cumsum(counts)
             # Each text gets a good thousand darts, however short it is, so their number is bounded too.
             parts = [slice(n, n + 100) for n in range(0, len(counts), 100)]
-            signed = np.concatenate([signatures(elements[ends[p][0] - counts[p][0]:ends[p][-1]], counts[p]) for p in parts])
-            signed = signed.reshape(-1, BANDS, ROWS)
+            parts = [(elements[ends[p][0] - counts[p][0]:ends[p][-1]], counts[p]) for p in parts]
+            signed = np.concatenate([signatures(*part) for part in parts]).reshape(-1, BANDS, ROWS)
+            sketched = np.concatenate([sketches(*part) for part in parts])
             hashed = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signed.shape[:2])
             for n in range(ROWS):
                 hashed = mix(hashed + signed[:, :, n])
             offsets = np.arange(len(signed) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("node"),
-                 pa.ListArray.from_arrays(offsets, pa.array(hashed.ravel().view(np.int64)))],
-                names=["doc_id", "node", "bands"])
+                 pa.ListArray.from_arrays(offsets, pa.array(hashed.ravel().view(np.int64))),
+                 pa.array([row.tobytes() for row in sketched], pa.binary())],
+                names=["doc_id", "node", "bands", "sketch"])
 
     return (texts(docs).withColumn("node", F.xxhash64("text"))
-            .mapInArrow(sign, "doc_id long, node long, bands array<long>"))
+            .mapInArrow(sign, "doc_id long, node long, bands array<long>, sketch binary"))
 
 
 def compare(docs: DataFrame, pairs: DataFrame, at_most: int = 1_000_000) -> DataFrame:
@@ -142,55 +148,103 @@ def compare(docs: DataFrame, pairs: DataFrame, at_most: int = 1_000_000) -> Data
             .select("a", "b", (F.col("common") / (F.size("runs_a") + F.size("runs_b") - F.col("common"))).alias("similarity")))
 
 
-def links(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame | None:
-    """Pairs of nodes that share a band and are as similar as asked.
+def sketches(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words for each text, from which ``likeness`` tells how similar two texts are.
 
-    In each band, all nodes are compared with the least one, its leader. Those unlike it are
-    compared with the next 8 leaders among themselves, then 64 and so on, until each is linked
-    or has met all that remain. So a large group of copies costs one comparison a member.
+    Each element flips one of 1024 bits, so the bits in which two texts differ count the elements
+    that only one of them has. Of a long text only every 2nd, 4th ... element is taken, by its
+    hash. A second set of bits takes half as many, for texts a little longer. A row holds the
+    level of thinning, the number of elements in either set, and the two sets.
     """
-    found, leaders = None, 1
-    while True:
-        if leaders == 1:
-            least = members.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
-            led = members.join(least.where("n > 1"), "band").where("node != leader").select("band", "node", "leader")
-        else:
-            order = Window.partitionBy("band").orderBy("node")
-            ranked = members.withColumn("n", F.row_number().over(order))
-            led = (ranked.alias("m").join(ranked.where(F.col("n") <= leaders).alias("l"), "band").where("l.n < m.n")
-                   .select("band", "m.node", F.col("l.node").alias("leader")))
-        led = stored(led, "led")  # read several times below
-        pairs = led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-        if led.isEmpty():
-            return found
-        compared = stored(compare(docs, pairs), "compared")
-        linked = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        found = linked if found is None else found.union(linked)
-        # Left over: nodes that no link, here or by way of others, ties to a leader, and are no leaders themselves.
-        groups = components(found)
-        tied = F.coalesce(F.col("node_group") == F.col("leader_group"), F.lit(False))
-        members = (led.join(groups.toDF("node", "node_group"), "node", "left")
-                   .join(groups.toDF("leader", "leader_group"), "leader", "left")
-                   .groupBy("band", "node").agg(F.max(tied).alias("tied"), F.count(F.lit(1)).alias("met"))
-                   .where(~F.col("tied") & (F.col("met") >= leaders)).select("band", "node"))
-        leaders *= 8
+    level = np.log2(np.maximum(counts / 800, 1)).astype(np.uint64)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    sizes, sets = [], []
+    for deeper in range(2):
+        # The lowest ten bits choose the place, the highest whether the element is taken.
+        taken = elements <= (np.uint64(2**64 - 1) >> (level + np.uint64(deeper)))[owner]
+        place = owner[taken] * BITS + (elements[taken] % np.uint64(BITS)).astype(np.int64)
+        odd = (np.bincount(place, minlength=len(counts) * BITS) % 2).astype(np.uint8)
+        sizes.append(np.bincount(owner[taken], minlength=len(counts)).astype(np.uint64))
+        sets.append(np.packbits(odd.reshape(-1, BITS), axis=1).view(np.uint64))
+    return np.column_stack([level, *sizes, *sets])
+
+
+def likeness(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimated similarity of a text to others, from their sketches; 0 where one is twice as long or more."""
+    half = 3 + BITS // 64
+    level, levels = int(one[0]), others[:, 0].astype(np.int64)
+    out = np.zeros(len(others))
+    for mine, theirs in ((0, 0), (1, 0), (0, 1)):
+        same = levels + theirs == level + mine
+        if same.any():
+            rows = others[same]
+            bits = one[half:] if mine else one[3:half]
+            differ = np.bitwise_count((rows[:, half:] if theirs else rows[:, 3:half]) ^ bits).sum(axis=1)
+            # Two elements that flip the same bit hide each other.
+            only = -BITS / 2 * np.log(np.maximum(1 - 2 * differ / BITS, 1e-3))
+            total = rows[:, 1 + theirs].astype(float) + float(one[1 + mine])
+            out[same] = (total - only) / np.maximum(total + only, 1)
+    return out
+
+
+def strongest(sketched: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links of a maximum spanning forest: fewer than texts, yet they connect all that any links of ``least`` connect."""
+    best, by = np.full(len(sketched), -1.0), np.zeros(len(sketched), np.int64)
+    outside = np.ones(len(sketched), bool)
+    found, new = [], 0
+    for _ in range(len(sketched) - 1):
+        outside[new] = False
+        like = likeness(sketched[new], sketched)
+        closer = outside & (like > best)
+        best[closer], by[closer] = like[closer], new
+        new = int(np.argmax(np.where(outside, best, -2.0)))
+        if best[new] >= least:
+            found.append((int(by[new]), new))
+    return found
+
+
+def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes ``a`` and ``b`` that share a band and look as similar as asked, as many as connect their groups.
+
+    The members of a band are looked at in blocks, each with each, so no task holds a large
+    group whole, and each block gives fewer pairs than it has members.
+    """
+
+    def pick(group: pa.Table) -> pa.Table:
+        ids = group.column("node").to_numpy()
+        sketched = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        found = np.array(strongest(sketched, similarity - MARGIN), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    shared = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("a"), F.max("node").alias("b"),
+                                          F.bit_xor(F.xxhash64("node")).alias("nodes"))
+              .where("n > 1").groupBy("n", "a", "b", "nodes").agg(F.min("band").alias("band")))  # many bands have the same members
+    shared = stored(shared, "bands")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = (members.join(shared.where("n > 2").select("band", blocks.alias("blocks")), "band")
+             .join(nodes.select("node", "sketch"), "node")
+             .withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    picked = (dealt.groupBy("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+              .applyInArrow(pick, "a long, b long"))
+    return (picked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .union(shared.where("n = 2").select("a", "b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every row's ``doc_id`` and ``class_id``, the least id of its group; its ``node`` and ``group``.
 
-    The last two tell texts and groups apart where ids are null or repeated. Equal texts are always in one group, empty and null ones too. A text like no other is a
-    group of its own. Where all ids of a group are null, so is ``class_id``.
+    The last two tell texts and groups apart where ids are null or repeated. Equal texts are
+    always in one group, empty and null ones too. A text like no other is a group of its own. Where all ids of a group are null, so is ``class_id``.
     """
     signed = stored(bands(docs), "signatures")
-    nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    linked = links(docs, nodes.select("node", F.explode("bands").alias("band")), similarity)
-    least = nodes.select("node", "doc_id")
-    if linked is not None:
-        least = least.join(components(linked), "node", "left")
-    else:
-        least = least.withColumn("component", F.lit(None).cast("long"))
-    least = least.withColumn("component", F.coalesce("component", "node"))
+    nodes = stored(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+                                              F.first("sketch").alias("sketch")), "nodes")
+    pairs = stored(candidates(nodes, similarity), "pairs")
+    linked = stored(compare(docs, pairs).where(F.col("similarity") >= similarity).select("a", "b"), "links")
+    least = (nodes.select("node", "doc_id").join(components(linked), "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
     classes = least.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     named = least.join(classes, "component").select("node", "class_id", F.col("component").alias("group"))
     return signed.select("doc_id", "node").join(named, "node").select("doc_id", "class_id", "node", "group")

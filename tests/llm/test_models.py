@@ -14,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+import millrace.llm.near_duplicates as near
 from millrace.llm.components import components
 from millrace.llm.context_mixing import ORDERS, SLOTS, learn, score_texts
 from millrace.llm.decontamination import find_leaks
-from millrace.llm.near_duplicates import SIZE, near_duplicates, signatures, weighted_runs
+from millrace.llm.near_duplicates import SIZE, likeness, near_duplicates, signatures, sketches, weighted_runs
 from millrace.llm.quality_model import quality, train
 from tests.llm.conftest import ODD
 
@@ -45,16 +46,8 @@ def test_signatures_agree_as_often_as_texts_are_similar():
         assert abs((signed[0] == signed[n]).mean() - similarity(texts[0], text)) < 4 * 0.5 / math.sqrt(SIZE)
 
 
-def test_near_duplicates_match_all_pairs(spark, odd):
-    rng, rows = random.Random(2), []
-    for group in range(12):
-        words = prose(rng, rng.choice([30, 120, 400]))
-        for copy in range(rng.randint(1, 9)):
-            changed = list(words)
-            for _ in range(copy % 3 * len(words) // 150):
-                changed[rng.randrange(len(words))] = "changed"
-            rows.append((group * 100 + copy, " ".join(changed)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+def least_linked(rows: list[tuple[int, str]]) -> dict[int, int]:
+    """The least id that each text is linked with, by comparing all with all."""
     parent = {i: i for i, _ in rows}
 
     def root(i):
@@ -65,13 +58,51 @@ def test_near_duplicates_match_all_pairs(spark, odd):
             if i < j and similarity(a, b) >= 0.8:
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
-    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
-    assert found == {i: root(i) for i, _ in rows}
+    return {i: root(i) for i, _ in rows}
+
+
+def test_near_duplicates_match_all_pairs(spark, odd):
+    rng, rows = random.Random(2), []
+    for group in range(12):
+        words = prose(rng, rng.choice([30, 120, 400]))
+        for copy in range(rng.randint(1, 9)):
+            changed = list(words)
+            for _ in range(copy % 3 * len(words) // 150):
+                changed[rng.randrange(len(words))] = "changed"
+            rows.append((group * 100 + copy, " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == least_linked(rows)
     classes = near_duplicates(odd).collect()
     assert len(classes) == len(ODD)
     assert {r.doc_id: r.class_id for r in classes if r.doc_id in (1, 2, 5, 6, 8)} == {1: 1, 2: 1, 5: 5, 6: 5, 8: 8}
 
 
+def test_large_group_of_scattered_copies(spark, monkeypatch):
+    """Copies of one text, many of them not similar enough to most others, met in blocks of 40."""
+    monkeypatch.setattr(near, "BLOCK", 40)
+    rng, rows = random.Random(3), []
+    words = prose(rng, 150)
+    for copy in range(160):
+        changed = list(words)
+        for _ in range(rng.randint(0, 4)):
+            changed[rng.randrange(len(words))] = f"changed{copy}"
+        rows.append((copy, " ".join(changed)))
+    expected = least_linked(rows)
+    assert len(set(expected.values())) > 5
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == expected
+
+
+def test_sketches_tell_how_similar_texts_are():
+    rng = random.Random(4)
+    for size in (3, 170, 1700, 20_000):
+        words = prose(rng, size)
+        texts = [" ".join(words + prose(rng, size * n // 40)) for n in range(12)]
+        sketched = sketches(*weighted_runs(pa.array(texts)))
+        for text, like in zip(texts, likeness(sketched[0], sketched), strict=True):
+            assert abs(like - similarity(texts[0], text)) < near.MARGIN
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 160)] + [(7, 7), (300, 299)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
