@@ -265,3 +265,18 @@ def test_select_requests_parameters(spark):
     assert keys(api.select_requests(registry, endpoint="posts")) == [("a", "posts")]
     row = api.select_requests(registry, api="b").first()
     assert (row.url, row.params) == ("https://b/v1/p", {"x": "1"})
+
+
+def test_schema_drift_names_each_kind_of_change(spark):
+    schema = "table_name string, column_name string, data_type string"
+    declared = spark.createDataFrame(
+        [("orders", "id", "bigint"), ("orders", "day", "date"), ("orders", "note", "string"), ("stock", "id", "bigint")], schema)
+    actual = spark.createDataFrame(
+        [("orders", "id", "bigint"), ("orders", "day", "string"), ("orders", "city", "string"), ("stock", "id", "bigint"),
+         ("stock", "note", "string")], schema)
+    assert sorted(map(tuple, quality.schema_drift(declared, actual).collect())) == [
+        ("orders", "city", "added", None, "string"),
+        ("orders", "day", "retyped", "date", "string"),
+        ("orders", "note", "removed", "string", None),
+        ("stock", "note", "added", None, "string"),
+    ]
