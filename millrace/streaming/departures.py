@@ -5,36 +5,30 @@ each stop. It is a merge-on-read table: every micro-batch writes its own latest
 per key into ``changes/batch_id=<id>`` (overwriting only that partition, so a replayed
 batch rewrites the same rows), and readers take the newest row per key over the
 compacted base and the later changes. Because "newest" is a maximum, arrival order
-and replays cannot make an older observation win.
-
-``hourly delays``: a stateful operator keeps, per (journey, stop), the observation
-currently counted. When a newer one arrives it emits a retraction of the old
-contribution and the new one; windows are sums of these signed deltas, so late or
-out-of-order polls move a departure between windows without any being dropped.
+and replays cannot make an older observation win. The stream folds the changes into a
+new base every ``COMPACT_EVERY`` batches.
+
+``hourly delays``: keeps the same kind of table of the observations it has counted. Each
+batch's newest rows are compared with those of earlier batches: where they win, the old
+contribution is taken back and the new one counted. Windows are sums of these signed
+deltas, so late or out-of-order polls move a departure between windows without any
+being dropped.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from millrace.operators import transit
 from millrace.operators.transit import DELAYED_AFTER_MINUTES, normalise_mode
 from millrace.streaming.files import MAX_FILE_AGE
 
-# The stateful function runs on executors; ship this module's code by value so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEY = ("journey_id", "stop_point_id")
 STATE_FIELDS = ("observed_at", "state", "scheduled", "expected", "delay_minutes")
+STATE_ORDER = ("observed_at", "expected", "state", "scheduled", "delay_minutes")
+COMPACT_EVERY = 50  # batches
 
 
 def observations(envelopes: DataFrame) -> DataFrame:
@@ -43,17 +37,23 @@ def observations(envelopes: DataFrame) -> DataFrame:
     return stg.where(F.col("journey_id").isNotNull() & F.col("stop_point_id").isNotNull())
 
 
-def _newest(df: DataFrame) -> DataFrame:
-    pick = F.max(F.struct("observed_at", "expected", "state", "scheduled", "delay_minutes"))
-    return df.groupBy(*KEY).agg(pick.alias("_r")).select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in STATE_FIELDS])
+def _newest(df: DataFrame, order: tuple[str, ...] = STATE_ORDER) -> DataFrame:
+    """The row of each key that is the greatest by the fields of ``order``."""
+    return df.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("_r")).select(*KEY, "_r.*")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
-    """Write the batch's newest observation per key as change set ``batch_id``."""
-    rows = _newest(batch.withColumnRenamed("extracted_at", "observed_at").select(*KEY, *STATE_FIELDS))
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write ``rows`` as the partition of this batch, replacing what an earlier try has left."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{table_root}/changes"))
+     .partitionBy("batch_id").parquet(path))
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Write the batch's newest observation per key as change set ``batch_id``."""
+    _write_batch(_newest(batch.withColumnRenamed("extracted_at", "observed_at")), batch_id, f"{table_root}/changes")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_state(batch.sparkSession, table_root)
 
 
 def _list_versions(spark: SparkSession, path: str) -> list[int]:
@@ -71,25 +71,33 @@ def _list_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def _rows(spark: SparkSession, changes: DataFrame, table_root: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest base and the changes after it, of batches earlier than ``before``."""
+    versions = _list_versions(spark, f"{table_root}/base")
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+        versions = [v for v in versions if v < before]
+    if not versions:
+        return changes.drop("batch_id")
+    base = spark.read.parquet(f"{table_root}/base/version={versions[-1]}")
+    return changes.where(F.col("batch_id") > versions[-1]).drop("batch_id").unionByName(base)
+
+
 def read_state(spark: SparkSession, table_root: str) -> DataFrame:
     """Current departures state: newest row per key over the base and later change sets."""
-    versions = _list_versions(spark, f"{table_root}/base")
     changes = spark.read.parquet(f"{table_root}/changes")
-    parts = changes
-    if versions:
-        v = versions[-1]
-        base = spark.read.parquet(f"{table_root}/base/version={v}")
-        parts = changes.where(F.col("batch_id") > v).drop("batch_id").unionByName(base)
-    return _newest(parts.select(*KEY, *STATE_FIELDS))
+    return _newest(_rows(spark, changes, table_root)).select(*KEY, *STATE_FIELDS)
 
 
-def compact_state(spark: SparkSession, table_root: str) -> int:
+def compact_state(spark: SparkSession, table_root: str, order: tuple[str, ...] = STATE_ORDER) -> int:
     """Fold the change sets into a new base version; returns the version (a batch id).
 
-    Old versions and change sets stay on storage for a retention job to purge.
+    Old versions and change sets stay on storage for a retention job to purge; readers
+    skip them.
     """
-    latest_batch = spark.read.parquet(f"{table_root}/changes").agg(F.max("batch_id")).first()[0]
-    read_state(spark, table_root).write.mode("overwrite").parquet(f"{table_root}/base/version={latest_batch}")
+    changes = spark.read.parquet(f"{table_root}/changes")
+    latest_batch = changes.agg(F.max("batch_id")).first()[0]
+    _newest(_rows(spark, changes, table_root), order).write.mode("overwrite").parquet(f"{table_root}/base/version={latest_batch}")
     return int(latest_batch)
 
 
@@ -109,95 +117,55 @@ def run_departures_state(spark: SparkSession, source: str, envelope_schema, tabl
 
 # -- hourly delay windows ------------------------------------------------------
 
-DELTA_SCHEMA = ("window_us long, transport_mode string, sign long, delayed long, "
-                "delay_us long, with_delay long")
-STATE_SCHEMA = ("rank_key string, window_us long, transport_mode string, delayed long, "
-                "delay_us long, with_delay long")
+# Fields of a counted observation; the greatest by them, in this order, is the newest.
+COUNTED = ("extracted_at", "expected", "stop_name", "line_id", "line_designation", "transport_mode", "destination",
+           "state", "scheduled")
+DELTAS = "window_us bigint, transport_mode string, sign bigint, delayed bigint, delay_us bigint, with_delay bigint"
+
+
 def _epoch_ntz():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _micros_ntz(col):
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col)
+def _contribution(row: str, sign: int, delayed_after_minutes: float) -> F.Column:
+    """What the observation ``row`` adds to its window, or takes back with a ``sign`` of -1."""
+    scheduled = F.col(f"{row}.scheduled")
+    delay_us = F.timestamp_diff("MICROSECOND", scheduled, F.col(f"{row}.expected"))
+    delayed = F.coalesce(delay_us > int(delayed_after_minutes * 60_000_000), F.lit(False))
+    return F.struct(
+        F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.date_trunc("hour", scheduled)).alias("window_us"),
+        normalise_mode(F.col(f"{row}.transport_mode")).alias("transport_mode"),
+        F.lit(sign).cast("bigint").alias("sign"),
+        (delayed.cast("bigint") * sign).alias("delayed"),
+        (delay_us * sign).alias("delay_us"),
+        (delay_us.isNotNull().cast("bigint") * sign).alias("with_delay"))
 
 
-def _rank_key() -> F.Column:
-    """Sortable text of (observed_at, expected NULL lowest, tie-break fields), built JVM-side.
-
-    Numbers are offset and zero-padded so text order is numeric order; NULL sorts
-    lowest; fields are joined with NUL, which sorts below every other character, so
-    the text compares like the struct of the fields.
-    """
-    def num(c):
-        return F.when(c.isNull(), F.lit("0")).otherwise(
-            F.concat(F.lit("1"), F.lpad((c.cast("bigint") + F.lit(1 << 62)).cast("string"), 20, "0")))
-
-    def txt(c):
-        return F.when(c.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), c))
-    return F.concat_ws(
-        "\x00",
-        num(F.unix_micros("extracted_at")), num(_micros_ntz(F.col("expected"))), txt(F.col("stop_name")),
-        num(F.col("line_id")), txt(F.col("line_designation")), txt(F.col("transport_mode")),
-        txt(F.col("destination")), txt(F.col("state")), num(_micros_ntz(F.col("scheduled"))))
-
-
-STATE_COLUMNS = ("rank_key", "window_us", "transport_mode", "delayed", "delay_us", "with_delay")
-DELTA_COLUMNS = ("window_us", "transport_mode", "sign", "delayed", "delay_us", "with_delay")
-
-
-def _hourly_deltas(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (journey, stop): retract the counted observation and count a newer one."""
-    best_rank, best = None, None
-    for pdf in pdfs:
-        ranks = pdf["rank_key"].values
-        i = ranks.argmax()
-        if best_rank is None or ranks[i] > best_rank:
-            best_rank = ranks[i]
-            best = [pdf[c].values[i] for c in STATE_COLUMNS[1:]]
-    old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] >= best_rank):
-        return
-    window, mode, delayed, delay_us, with_delay = best
-    has_delay = bool(with_delay)
-    new = (best_rank, None if pd.isna(window) else int(window), mode, int(delayed),
-           int(delay_us) if has_delay else None, int(has_delay))
-    rows = []
-    if old is not None and old[1] is not None:
-        rows.append((old[1], old[2], -1, -old[3], None if old[4] is None else -old[4], -old[5]))
-    if new[1] is not None:
-        rows.append((new[1], new[2], 1, new[3], new[4], new[5]))
-    state.update(new)
-    if rows:
-        yield pd.DataFrame(rows, columns=list(DELTA_COLUMNS))
-
-
-def hourly_delta_stream(obs: DataFrame, delayed_after_minutes: float = DELAYED_AFTER_MINUTES) -> DataFrame:
-    """Signed window contributions from a stream of departure observations."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("scheduled"), F.col("expected"))
-    prepared = obs.select(
-        *KEY,
-        _rank_key().alias("rank_key"),
-        _micros_ntz(F.date_trunc("hour", F.col("scheduled"))).alias("window_us"),
-        normalise_mode(F.col("transport_mode")).alias("transport_mode"),
-        F.coalesce(delay_us > int(delayed_after_minutes * 60_000_000), F.lit(False)).cast("bigint").alias("delayed"),
-        delay_us.alias("delay_us"),
-        delay_us.isNotNull().cast("bigint").alias("with_delay"))
-    return prepared.groupBy(*KEY).applyInPandasWithState(
-        _hourly_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def write_deltas(batch: DataFrame, batch_id: int, table_root: str) -> None:
+def count_batch(batch: DataFrame, batch_id: int, table_root: str,
+                delayed_after_minutes: float = DELAYED_AFTER_MINUTES) -> None:
     """Write this batch's net change per (window, mode) as change set ``batch_id``.
 
-    Overwriting only that partition makes a replayed batch idempotent; the table holds
-    one row per window and mode updated in a batch, not one per departure.
+    Only earlier batches are looked up and only this batch's partitions are replaced, so a
+    replayed batch writes the same rows. The deltas hold one row per window and mode
+    updated in a batch, not one per departure.
     """
-    net = batch.groupBy("window_us", "transport_mode").agg(
-        F.sum("sign").alias("sign"), F.sum("delayed").alias("delayed"),
-        F.sum("delay_us").alias("delay_us"), F.sum("with_delay").alias("with_delay"))
-    (net.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{table_root}/deltas"))
+    spark = batch.sparkSession
+    newest = _newest(batch, COUNTED)
+    _write_batch(newest, batch_id, f"{table_root}/changes")
+    # A table without rows yet has no file to take the columns from.
+    changes = spark.read.schema(newest.schema.add("batch_id", "long")).parquet(f"{table_root}/changes")
+    now = changes.where(F.col("batch_id") == batch_id).select(*KEY, F.struct(*COUNTED).alias("now"))
+    # Of the earlier rows only those of the batch's keys are shuffled.
+    earlier = _rows(spark, changes, table_root, before=batch_id).join(now.select(*KEY), list(KEY), "left_semi")
+    before = earlier.groupBy(*KEY).agg(F.max(F.struct(*COUNTED)).alias("before"))
+    moved = now.join(before, list(KEY), "left").where(F.col("before").isNull() | (F.col("now") > F.col("before")))
+    taken_back = F.when(F.col("before").isNotNull(), _contribution("before", -1, delayed_after_minutes))
+    deltas = moved.select(F.inline(F.array_compact(F.array(_contribution("now", 1, delayed_after_minutes), taken_back))))
+    net = deltas.where(F.col("window_us").isNotNull()).groupBy("window_us", "transport_mode").agg(
+        *[F.sum(c).alias(c) for c in ("sign", "delayed", "delay_us", "with_delay")])
+    _write_batch(net, batch_id, f"{table_root}/deltas")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_state(spark, table_root, COUNTED)
 
 
 def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
@@ -205,7 +173,7 @@ def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
 
     Delays are summed as integer microseconds, so retractions cancel exactly.
     """
-    d = spark.read.parquet(f"{table_root}/deltas")
+    d = spark.read.schema(DELTAS).parquet(f"{table_root}/deltas")
     agg = d.groupBy("window_us", "transport_mode").agg(
         F.sum("sign").alias("departures"), F.sum("delayed").alias("delayed"),
         F.sum("delay_us").alias("_delay_us"), F.sum("with_delay").alias("_with_delay"))
@@ -222,9 +190,9 @@ def read_hourly(spark: SparkSession, table_root: str) -> DataFrame:
 def run_hourly_delays(spark: SparkSession, source: str, envelope_schema, table_root: str,
                       checkpoint: str, once: bool = True, poll_seconds: int = 60) -> StreamingQuery:
     """Stream envelope files from ``source`` into the hourly delay deltas table."""
-    deltas = hourly_delta_stream(observations(spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE).parquet(source)))
-    writer = (deltas.writeStream.outputMode("append")
-              .foreachBatch(lambda df, bid: write_deltas(df, bid, table_root))
+    stream = observations(spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE).parquet(source))
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: count_batch(df, bid, table_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=f"{poll_seconds} seconds")
     query = writer.start()
