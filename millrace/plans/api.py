@@ -33,6 +33,16 @@ def rate_limited_fetch(spark, root, rate_per_minute: int = DEFAULT_RATE_PER_MINU
     return stored(http.fetch_endpoints(_requests(spark, root), rate_per_minute=rate_per_minute), "responses")
 
 
+def extract(spark, root, target: str | None = None, transport: http.Transport = http.urllib_transport):
+    """Call every selected endpoint and replace the stored envelope of each that answers.
+
+    An endpoint that fails keeps its last good output. Returns the responses, failures included.
+    """
+    fetched = stored(http.fetch_endpoints(_requests(spark, root), transport=transport), "responses")
+    write_envelopes(api.envelopes_from_fetch(fetched), target or table_path(spark, "api_envelopes"))
+    return fetched
+
+
 def responses(spark, root):
     return read_raw(spark, root, "api_responses")
 

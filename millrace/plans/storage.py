@@ -39,8 +39,7 @@ def in_both(spark, root):
 def publish_datasets(spark, root, overwrite: bool = False, suffix: str | None = None):
     """Which local files a publish run copies or skips (default: keep what the remote has).
 
-    ``millrace.sources.sinks.publish_datasets`` carries out such a plan for datasets
-    that exist under a storage root.
+    ``millrace.sources.sinks.copy_files`` carries out the plan.
     """
     return storage.publish_plan(listing(spark, root), overwrite, suffix)
 

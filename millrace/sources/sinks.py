@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import content_type, file_extension
 from millrace.sources.files import path_exists
 
 
@@ -66,3 +69,44 @@ def publish_datasets(spark: SparkSession, names: Sequence[str], src_root: str, d
         except Exception as exc:  # one failed dataset does not stop the others
             out.append((name, "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}"))
     return spark.createDataFrame(out, "name string, outcome string, rows bigint, error string")
+
+
+COPY_SCHEMA = "container string, name string, outcome string, bytes bigint, error string"
+
+
+def copy_files(plan: DataFrame, source_root: str, target_root: str, piece: int = 1 << 23) -> DataFrame:
+    """Carry out a publish plan: copy each file marked 'copy' to the target root, delete nothing.
+
+    ``plan`` has container, name and action; the roots are URIs of storage that all
+    executors reach. Files are dealt out to tasks and streamed in pieces, so their size
+    doesn't matter. A retried task copies its files again. One outcome per file: copied,
+    skipped or failed. Store the result before using it twice, or the files are copied twice.
+    """
+
+    def copy(container: str, name: str, kind: str) -> int:
+        source, source_folder = fs.FileSystem.from_uri(source_root)
+        target, target_folder = fs.FileSystem.from_uri(target_root)
+        path, copied = f"{target_folder}/{container}/{name}", 0
+        with source.open_input_stream(f"{source_folder}/{container}/{name}") as read:
+            target.create_dir(path.rpartition("/")[0])
+            with target.open_output_stream(path, metadata={"Content-Type": kind}) as write:
+                while data := read.read(piece):
+                    copied += write.write(data)
+        return copied
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples(index=False):
+                outcome, copied, error = "skipped", None, None
+                if r.action == "copy":
+                    try:
+                        outcome, copied = "copied", copy(r.container, r.name, r.kind)
+                    except Exception as exc:  # one failed file does not stop the others
+                        outcome, error = "failed", f"{type(exc).__name__}: {str(exc)[:300]}"
+                rows.append((r.container, r.name, outcome, copied, error))
+            yield pd.DataFrame(rows, columns=["container", "name", "outcome", "bytes", "error"]).astype({"bytes": "Int64"})
+
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = plan.select("container", "name", "action", content_type(file_extension(F.col("name"))).alias("kind"))
+    return files.repartition(tasks).mapInPandas(run, COPY_SCHEMA)

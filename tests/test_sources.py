@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from millrace.operators import api
+from millrace.plans import api as plans
 from millrace.sources import files, http, sinks
 from millrace.sources.tables import RAW_TABLES, table_file
 
@@ -119,6 +120,39 @@ def test_publish_copies_and_skips_without_deleting(spark, scratch):
     assert spark.read.parquet(f"{dst}/b").count() == 4
 
 
+def test_copies_the_files_that_a_plan_marks(spark, scratch):
+    for path, text in (("src/c/new.csv", "a,b"), ("src/c/deep/a file.json", "{}"), ("src/c/kept.csv", "newer"),
+                       ("dst/c/kept.csv", "old"), ("dst/c/only_remote.csv", "r")):
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w") as file:
+            file.write(text)
+    plan = spark.createDataFrame([("c", "new.csv", "copy"), ("c", "deep/a file.json", "copy"), ("c", "kept.csv", "skip"),
+                                  ("c", "gone.csv", "copy")], "container string, name string, action string")
+    rows = sinks.copy_files(plan, f"{scratch}/src", f"{scratch}/dst", piece=2).collect()
+    assert {r.name: (r.outcome, r.bytes) for r in rows} == {
+        "new.csv": ("copied", 3), "deep/a file.json": ("copied", 2), "kept.csv": ("skipped", None), "gone.csv": ("failed", None)}
+    assert [r.error for r in rows if r.name == "gone.csv"][0].startswith("FileNotFoundError")
+    held = {name: open(f"{scratch}/dst/c/{name}").read() for name in ("new.csv", "deep/a file.json", "kept.csv", "only_remote.csv")}
+    assert held == {"new.csv": "a,b", "deep/a file.json": "{}", "kept.csv": "old", "only_remote.csv": "r"}
+
+
+def test_extract_keeps_the_last_good_output_of_a_failing_endpoint(spark, scratch):
+    registry = [("s", "ok", "https://h", "/ok"), ("s", "flaky", "https://h", "/flaky")]
+    (spark.createDataFrame(registry, "source string, endpoint string, base_url string, path string")
+     .select("*", F.lit("GET").alias("method"), F.lit("none").alias("auth_type"), F.lit(None).cast("string").alias("auth_env_var"),
+             F.lit(True).alias("enabled"), F.create_map(F.lit("p"), F.lit("1")).alias("params"))
+     .write.parquet(f"{scratch}/api_registry.parquet"))
+
+    def answers(run, flaky):  # made up for the test
+        return lambda method, url, headers, timeout_s: (500 if flaky and "flaky" in url else 200, json.dumps([run]))
+
+    for run, flaky in ((1, False), (2, True)):
+        out = plans.extract(spark, scratch, f"{scratch}/out", answers(run, flaky))
+        assert {r.endpoint: r.ok for r in out.collect()} == {"ok": True, "flaky": not flaky}
+    kept = {r.endpoint: json.loads(r.value)["data"] for r in spark.read.text(f"{scratch}/out").collect()}
+    assert kept == {"ok": [2], "flaky": [1]}
+
+
 def fake_transport(method, url, headers, timeout_s):
     """Answers made up for the test, by path."""
     if "/fail" in url:
