@@ -5,14 +5,16 @@ times it occurs. Darts are thrown at each unit of weight, at places and times th
 on the run alone. A signature keeps the earliest dart at each of its coordinates; two
 documents share it with the probability of their weighted Jaccard similarity. Of the
 documents that share a band of coordinates, sketches tell which pairs hold them together;
-these pairs are compared exactly, and documents linked by them form a group.
+these pairs are compared exactly, others in place of those that fail, and documents linked
+by them form a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,6 +30,8 @@ SIZE = BANDS * ROWS
 BITS = 1024  # of a sketch
 MARGIN = 0.05  # several times the error of a similarity estimated from sketches
 BLOCK = 1000  # members of a band that are compared with as many others at a time
+BLOCK_KEY = ["band", "first", "second"]
+PAIRS = "band long, first long, second long, a long, b long"
 # Darts that hit one unit of weight in one unit of time are Poisson distributed with mean 1.
 POISSON = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 
@@ -203,33 +207,105 @@ def strongest(sketched: np.ndarray, least: float) -> list[tuple[int, int]]:
     return found
 
 
-def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of nodes ``a`` and ``b`` that share a band and look as similar as asked, as many as connect their groups.
-
-    The members of a band are looked at in blocks, each with each, so no task holds a large
-    group whole, and each block gives fewer pairs than it has members.
-    """
-
-    def pick(group: pa.Table) -> pa.Table:
-        ids = group.column("node").to_numpy()
-        sketched = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        found = np.array(strongest(sketched, similarity - MARGIN), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
-
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = (members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("a"), F.max("node").alias("b"),
-                                          F.bit_xor(F.xxhash64("node")).alias("nodes"))
-              .where("n > 1").groupBy("n", "a", "b", "nodes").agg(F.min("band").alias("band")))  # many bands have the same members
-    shared = stored(shared, "bands")
+def untried(sketched: np.ndarray, component: np.ndarray, tried: np.ndarray, least: float, most: int) -> np.ndarray:
+    """Links of ``least`` or more between components, without those ``tried``: the ``most`` strongest of each component."""
+    n, pairs, like = len(sketched), [np.zeros(0, np.int64)], [np.zeros(0)]
+    for one in range(n - 1):
+        found = likeness(sketched[one], sketched[one + 1:])
+        (others,) = np.nonzero((found >= least) & (component[one + 1:] != component[one]))
+        pairs.append(one * n + one + 1 + others)
+        like.append(found[others])
+    pairs, like = np.concatenate(pairs), np.concatenate(like)
+    new = ~np.isin(pairs, np.sort(tried, axis=1) @ np.array([n, 1]))
+    pairs = pairs[new][np.argsort(-like[new], kind="stable")]
+    ends = np.column_stack([pairs // n, pairs % n])
+    owners = pd.Series(component[ends].ravel())
+    rank = owners.groupby(owners).cumcount().to_numpy().reshape(-1, 2)
+    return ends[rank.min(axis=1) < most]
+
+
+def shared_bands(nodes: DataFrame) -> DataFrame:
+    """Bands with several members and their number ``n``; one of those that have the same members."""
+    return (nodes.select("node", F.explode("bands").alias("band"))
+            .groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("a"), F.max("node").alias("b"),
+                                 F.bit_xor(F.xxhash64("node")).alias("nodes"))
+            .where("n > 1").groupBy("n", "a", "b", "nodes").agg(F.min("band").alias("band")))
+
+
+def dealt(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Members of each band in blocks, each with each, so no task holds a large group whole."""
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (members.join(shared.where("n > 2").select("band", blocks.alias("blocks")), "band")
-             .join(nodes.select("node", "sketch"), "node")
-             .withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    picked = (dealt.groupBy("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-              .applyInArrow(pick, "a long, b long"))
-    return (picked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .union(shared.where("n = 2").select("a", "b")).distinct())
+    return (nodes.select("node", F.explode("bands").alias("band"))
+            .join(shared.where("n > 2").select("band", blocks.alias("blocks")), "band")
+            .join(nodes.select("node", "sketch"), "node")
+            .withColumn("block", F.pmod(F.xxhash64("node", "band"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                    "node", "sketch"))
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, once the components that ``links`` connect are one."""
+    ends = links.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    into = components(ends).toDF("component", "into")
+    return stored(groups.join(into, "component", "left")
+                  .select("node", F.coalesce("into", "component").alias("component")), "groups")
+
+
+def grouped(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of all nodes, those that share a band and are as similar as asked being linked.
+
+    First each block gives the pairs that would connect its members if all estimates were
+    right. Where the exact comparison rejects one and its ends stay apart, weaker pairs may
+    still link them: these are compared too, four times as many in each round, until no
+    pair between components is left that looks similar enough.
+    """
+    least = similarity - MARGIN
+
+    def sketched(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids = members.column("node").to_numpy()
+        return ids, np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+
+    def pairs_of(key: tuple[pa.Scalar, ...], ids: np.ndarray, found: np.ndarray) -> pa.Table:
+        ends = np.sort(ids[found], axis=1)
+        return pa.table({name: pa.repeat(value, len(ends)) for name, value in zip(BLOCK_KEY, key, strict=True)}
+                        | {"a": ends[:, 0], "b": ends[:, 1]})
+
+    def pick(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        ids, rows = sketched(members)
+        return pairs_of(key, ids, np.array(strongest(rows, least), np.int64).reshape(-1, 2))
+
+    def pick_again(most: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Table], pa.Table]:
+        def pick(key: tuple[pa.Scalar, ...], members: pa.Table, tried: pa.Table) -> pa.Table:
+            ids, rows = sketched(members)
+            order = np.argsort(ids)
+            known = np.column_stack([np.searchsorted(ids[order], tried.column(end).to_numpy()) for end in "ab"])
+            component = members.column("component").to_numpy()[order]
+            return pairs_of(key, ids[order], untried(rows[order], component, known, least, most))
+
+        return pick
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(compare(docs, pairs).where(F.col("similarity") >= similarity).select("a", "b"), "links")
+
+    shared = stored(shared_bands(nodes), "bands")
+    tried = stored(dealt(nodes, shared).groupBy(*BLOCK_KEY).applyInArrow(pick, PAIRS), "tried")
+    compared = stored(tried.select("a", "b").union(shared.where("n = 2").select("a", "b")).distinct(), "pairs")
+    groups = merged(nodes.select("node", F.col("node").alias("component")), similar(compared))
+    apart = (tried.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").where("x != y")
+             .select(*BLOCK_KEY).distinct())
+    left = stored(dealt(nodes, shared).join(apart, BLOCK_KEY, "left_semi"), "blocks")
+    unsettled, most = left.select(*BLOCK_KEY).distinct(), 1
+    while True:
+        members = left.join(unsettled, BLOCK_KEY, "left_semi").join(groups, "node")
+        found = stored(members.groupBy(*BLOCK_KEY).cogroup(tried.join(unsettled, BLOCK_KEY, "left_semi").groupBy(*BLOCK_KEY))
+                       .applyInArrow(pick_again(most), PAIRS), "tried")
+        if found.isEmpty():
+            return groups
+        new = stored(found.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
+        groups = merged(groups, similar(new))
+        tried, compared = tried.union(found), compared.union(new)
+        unsettled, most = found.select(*BLOCK_KEY).distinct(), most * 4
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -241,10 +317,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     signed = stored(bands(docs), "signatures")
     nodes = stored(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
                                               F.first("sketch").alias("sketch")), "nodes")
-    pairs = stored(candidates(nodes, similarity), "pairs")
-    linked = stored(compare(docs, pairs).where(F.col("similarity") >= similarity).select("a", "b"), "links")
-    least = (nodes.select("node", "doc_id").join(components(linked), "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
+    least = nodes.select("node", "doc_id").join(grouped(docs, nodes, similarity), "node")
     classes = least.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     named = least.join(classes, "component").select("node", "class_id", F.col("component").alias("group"))
     return signed.select("doc_id", "node").join(named, "node").select("doc_id", "class_id", "node", "group")

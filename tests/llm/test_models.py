@@ -93,6 +93,19 @@ def test_large_group_of_scattered_copies(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected
 
 
+def test_links_behind_rejected_ones(spark):
+    """Copies whose similarities lie so close to the limit that estimates rank many wrong pairs first."""
+    rng, rows = random.Random(3), []
+    words = prose(rng, 600)
+    for copy in range(100):
+        changed = list(words)
+        for _ in range(rng.randint(6, 9)):
+            changed[rng.randrange(600)] = f"changed{copy}"
+        rows.append((copy, " ".join(changed)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == least_linked(rows)
+
+
 def test_sketches_tell_how_similar_texts_are():
     rng = random.Random(4)
     for size in (3, 170, 1700, 20_000):
