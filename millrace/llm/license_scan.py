@@ -41,6 +41,23 @@ TEMPLATES = (
     Template("mpl-2", "mozilla public license version 2", key=3),
     Template("mit", "permission _ hereby granted free _ charge _ any person obtaining _ copy", key=7),
     Template("bsd", "redistribution _ use _ source _ binary forms _ _ without modification", key=8),
+    Template("bsd", "bsd _ clause"),
+    Template("gpl-3", "gnu general public license _ published _ _ free software foundation either version 3"),
+    Template("gpl-2", "gnu general public license _ published _ _ free software foundation either version 2"),
+    Template("gpl-2", "gnu general public license _ published _ _ free software foundation version 2"),
+    Template("gpl-3", "gnu general public license _ published _ _ free software foundation version 3"),
+    Template("lgpl", "gnu lesser general public license"),
+    Template("lgpl", "gnu library general public license"),
+    Template("agpl", "gnu affero general public license"),
+    Template("cc0", "cc0 _ _ universal"),
+    Template("cc0", "creativecommons org publicdomain zero"),
+    Template("cc-by", "cc by 4"),
+    Template("cc-by", "cc by 3"),
+    Template("cc-by", "creative commons attribution 4"),
+    Template("cc-by", "creative commons attribution 3"),
+    Template("cc-by", "creative commons attribution license"),
+    Template("cc-by-nc", "creative commons attribution noncommercial"),
+    Template("cc-by-sa", "creative commons attribution sharealike"),
 )
 
 

@@ -68,6 +68,17 @@ def test_license_places_match_a_plain_search(spark, odd):
     assert 0.5 < by_id[9].score < 1 and by_id[10].score == 1
 
 
+def test_standard_license_notices(spark):
+    notices = {
+        "the GNU General Public License as published by the Free Software Foundation, either version 3 of": "gpl-3",
+        "the GNU General Public License as published by the Free Software Foundation; version 2.": "gpl-2",
+        "the GNU Lesser General Public License": "lgpl", "GNU Affero General Public License v3": "agpl",
+        "CC0 1.0 Universal": "cc0", "CC BY 4.0": "cc-by", "Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc", "a general public notice": ""}
+    docs = spark.createDataFrame([*enumerate(notices)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(notices.values()))
+
+
 def test_fingerprints_follow_the_edits(spark, odd):
     words = [f"w{n * n % 911}" for n in range(900)]
     texts = [" ".join(words[n * 90:(n + 4) * 90]) for n in range(6)]
