@@ -1,13 +1,16 @@
 """Benchmark questions found in documents, also with other numbers, names or units.
 
-Numbers, capitalised words and units after a number become placeholders. Runs of five
-such words are looked up among those of the benchmark. Where a document holds most runs of
-a question, the words behind the placeholders must also agree: the same word of the
+Runs of five words are looked up among those of the benchmark, once as they are, in lower
+case, and once with placeholders for numbers, capitalised words and units after a number.
+A place in a document that holds most runs of a question as they are is a leak. Where
+placeholders are needed, the words behind them must also agree: the same word of the
 question always stands for the same word in the document, and the other way round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,37 +27,45 @@ def _is_slot(word: Column) -> Column:
     return word < "["
 
 
-def runs(found: Column) -> Column:
-    """Place and hash of every run of ``RUN`` words with placeholders."""
+def runs(found: Column, lengths: Sequence[int] = (RUN,)) -> Column:
+    """Place, hash and ``length`` of runs of words in lower case; of ``RUN`` words with placeholders, the length being 0."""
 
-    def hashes(found: Column) -> Column:
+    def pattern(found: Column) -> Column:
         def canonical(word: Column, place: Column) -> Column:
             unit = word.isin(*UNITS) & (F.get(found, place - 1) < ":")
             return F.xxhash64(F.when(word < ":", "0").when(_is_slot(word), "A").when(unit, "a 0").otherwise(word))
 
         return F.transform(found, canonical)
 
-    def all_runs(hashes: Column) -> Column:
+    def literal(found: Column) -> Column:
+        return F.transform(found, lambda word: F.xxhash64(F.lower(word)))
+
+    def all_runs(hashes: Column, size: int, length: int) -> Column:
         def run(place: Column) -> Column:
-            words = (F.get(hashes, place + n) for n in range(RUN))
-            return F.struct(place.alias("place"), F.xxhash64(*words).alias("run"))
+            words = (F.get(hashes, place + n) for n in range(size))
+            return F.struct(place.alias("place"), F.xxhash64(F.lit(length), *words).alias("run"), F.lit(length).alias("length"))
+
+        places = F.sequence(F.lit(0), F.size(hashes) - size)
+        return F.when(F.size(hashes) >= size, F.transform(places, run))
 
-        places = F.sequence(F.lit(0), F.size(hashes) - RUN)
-        return F.when(F.size(hashes) >= RUN, F.transform(places, run))
+    def literal_runs(hashes: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*(all_runs(hashes, n, n) for n in lengths))))
 
     # Arrays of one element name what lies in them, which is then computed once.
-    return F.flatten(F.array_compact(F.transform(F.transform(F.array(found), hashes), all_runs)))
+    return F.flatten(F.array_compact(F.concat(
+        F.transform(F.transform(F.array(found), pattern), lambda hashes: all_runs(hashes, RUN, 0)),
+        F.transform(F.transform(F.array(found), literal), literal_runs))))
 
 
-def _with_hits(docs: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+def _with_hits(docs: DataFrame, wanted: DataFrame, lengths: Sequence[int], at_most: int) -> DataFrame:
     """Documents that hold any wanted run, with their words and the runs found."""
     docs = docs.withColumn("words", words(F.col("text")))
     if wanted.count() <= at_most:
         known = ",".join(str(r.run) for r in wanted.collect()) or "NULL"
-        return (docs.withColumn("runs", runs(F.col("words")))
+        return (docs.withColumn("runs", runs(F.col("words"), lengths))
                 .withColumn("hits", F.expr(f"filter(runs, r -> r.run IN ({known}))"))
                 .where(F.size("hits") > 0).select("doc_id", "text_hash", "words", "hits"))
-    hits = (docs.select("doc_id", "text_hash", F.explode(runs(F.col("words"))).alias("hit"))
+    hits = (docs.select("doc_id", "text_hash", F.explode(runs(F.col("words"), lengths)).alias("hit"))
             .join(wanted, F.col("hit.run") == F.col("run"), "left_semi")
             .groupBy("doc_id", "text_hash").agg(F.collect_set("hit").alias("hits")))
     return (docs.alias("d").join(hits.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
@@ -63,41 +74,48 @@ def _with_hits(docs: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, at_most: int = 100_000) -> DataFrame:
-    """Pairs of a document and a question of which it holds ``share`` of the runs or more.
+    """Pairs of a document and a question of which one place holds ``share`` of the runs or more.
 
     ``text_hash`` is the XXH64 of the text, which tells rows with equal ids apart. Questions
-    of fewer than five words are too common to look for. Up to ``at_most`` runs of the
-    benchmark are looked up in place; more are joined by a shuffle.
+    of fewer than five words are looked for whole. Up to ``at_most`` runs of the benchmark
+    are looked up in place; more are joined by a shuffle.
     """
-    words_of = F.transform(F.sequence(F.lit(0), F.lit(RUN - 1)), lambda n: F.get("asked", F.col("r.place") + n))
-    asked = (benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("asked")).distinct()
-             .select("item_id", "asked", F.explode(runs(F.col("asked"))).alias("r"))
-             .select("item_id", "r.run", "r.place", words_of.alias("asked"))
+    questions = benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("asked")).where(F.size("asked") > 0).distinct()
+    length = F.least(F.size("asked"), F.lit(RUN))
+    lengths = sorted({RUN} | {r.n for r in questions.select(length.alias("n")).distinct().collect()})
+    words_of = F.transform(F.sequence(F.lit(0), length - 1), lambda n: F.get("asked", F.col("r.place") + n))
+    asked = (questions.select("item_id", "asked", F.explode(runs(F.col("asked"), lengths)).alias("r"))
+             .where(F.col("r.length").isin(0, length))
+             .select("item_id", F.greatest(F.size("asked") - RUN + 1, F.lit(1)).alias("n_runs"), "r.run", "r.place",
+                     (F.col("r.length") > 0).alias("literal"), words_of.alias("asked"))
+             .withColumn("n_plain", F.size(F.filter("asked", lambda w: ~_is_slot(w))))
              # Placeholders alone say nothing: tables and headlines are full of such runs.
-             .where(F.size(F.filter("asked", lambda w: ~_is_slot(w))) >= 2))
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("run").alias("n_runs"))
+             .where(F.col("literal") | (F.col("n_plain") > 0)))
     rows = texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    held = _with_hits(rows, asked.select("run").distinct(), at_most)
+    held = _with_hits(rows, asked.select("run").distinct(), lengths, at_most)
     # For each placeholder of a run, the word of the question and the word in its place.
-    slots = F.filter(F.transform("asked", lambda w, n: F.struct(
-        w.alias("asked"), F.get("words", F.col("hit.place") + n).alias("held"))), lambda s: _is_slot(s["asked"]))
-    key = ["doc_id", "text_hash", "item_id"]
+    slots = F.transform(F.filter(F.transform("asked", lambda w, n: F.struct(
+        w.alias("asked"), F.get("words", F.col("hit.place") + n).alias("held"))), lambda s: _is_slot(s["asked"])),
+        lambda s: F.struct(F.lower(s["asked"]).alias("asked"), F.lower(s["held"]).alias("held")))
+    key = ["doc_id", "text_hash", "item_id", "n_runs"]
     aligned = (held.withColumn("hit", F.explode("hits")).join(asked, F.col("hit.run") == F.col("run"))
-               .select(*key, "run", (F.col("hit.place") - F.col("place")).alias("shift"), slots.alias("slots"))
-               .groupBy(*key, "shift").agg(F.collect_set("run").alias("runs"), F.collect_set("slots").alias("slots")))
-    # The best place of the question in the document; words left out or put in shift a part of it.
-    best = F.array_max(F.transform("places", lambda p: F.struct(F.size(p["runs"]).alias("n"), p["shift"].alias("shift"))))
-    near = F.filter("places", lambda p: F.abs(p["shift"] - F.col("best.shift")) <= RUN)
+               .select(*key, "place", "literal", "n_plain", (F.col("hit.place") - F.col("place")).alias("shift"), slots.alias("slots"))
+               .groupBy(*key, "shift").agg(F.collect_set("place").alias("found"), F.collect_set("slots").alias("slots"),
+                                           F.collect_set(F.when(F.col("literal"), F.col("place"))).alias("literal"),
+                                           F.max("n_plain").alias("n_plain")))
+    # Words left out or put in shift a part of the question, so each place takes in its neighbours.
+    places = (aligned.withColumn("near", F.explode(F.sequence(F.col("shift") - RUN, F.col("shift") + RUN)))
+              .groupBy(*key, "near").agg(F.max("n_plain").alias("n_plain"), *(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("found", "literal", "slots")))
+              .withColumn("pairs", F.array_distinct(F.flatten("slots"))))
 
     def distinct(side: str) -> Column:
         return F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
 
-    return (aligned.groupBy(*key).agg(F.collect_list(F.struct("shift", "runs", "slots")).alias("places"))
-            .withColumn("best", best).withColumn("near", near)
-            .select(*key, F.size(F.array_distinct(F.flatten("near.runs"))).alias("n_found"),
-                    F.array_distinct(F.flatten(F.flatten("near.slots"))).alias("pairs"))
-            .join(sizes, "item_id")
-            .where((F.col("n_found") >= share * F.col("n_runs"))
-                   & (F.size("pairs") == distinct("asked")) & (F.size("pairs") == distinct("held")))
-            .select(*key, (F.col("n_found") / F.col("n_runs")).alias("share"),
-                    F.exists("pairs", lambda p: p["asked"] != p["held"]).alias("changed")))
+    # One plain word among placeholders is too little, unless a run with more stands beside it.
+    agree = (F.col("n_plain") >= 2) & (F.size("pairs") == distinct("asked")) & (F.size("pairs") == distinct("held"))
+    enough = share * F.col("n_runs")
+    same = ~F.exists("pairs", lambda p: p["asked"] != p["held"])
+    return (places.where((F.size("literal") >= enough) | ((F.size("found") >= enough) & agree))
+            .groupBy("doc_id", "text_hash", "item_id")
+            .agg(F.max(F.struct((F.size("found") / F.col("n_runs")).alias("share"), same.alias("same"))).alias("best"))
+            .select("doc_id", "text_hash", "item_id", "best.share", (~F.col("best.same")).alias("changed")))

@@ -95,11 +95,11 @@ def test_large_group_of_scattered_copies(spark, monkeypatch):
 
 def test_links_behind_rejected_ones(spark):
     """Copies whose similarities lie so close to the limit that estimates rank many wrong pairs first."""
-    rng, rows = random.Random(3), []
+    rng, rows = random.Random(6), []
     words = prose(rng, 600)
-    for copy in range(100):
+    for copy in range(120):
         changed = list(words)
-        for _ in range(rng.randint(6, 9)):
+        for _ in range(rng.randint(7, 9)):
             changed[rng.randrange(600)] = f"changed{copy}"
         rows.append((copy, " ".join(changed)))
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -132,7 +132,7 @@ def test_leaks_with_other_numbers_and_names(spark, odd):
     asked = ("A train leaves Oslo at 9 and travels 120 km to Bergen at an even speed; if Bergen is reached at 12, "
              "how fast does the train from Oslo go and when would it arrive with half that speed")
     same, other = around(asked), around(asked.replace("Oslo", "Lyon").replace("Bergen", "Nice").replace("120 km", "300 miles"))
-    mixed = around(asked.replace("Oslo", "Lyon", 1))
+    mixed = other.replace("Lyon", "Rome", 1)
     part = around(" ".join(asked.split()[:14]))
     short = around(asked.replace("an even", "even"))
     docs = spark.createDataFrame([*enumerate([same, other, mixed, part, short, around("")])], "doc_id long, text string")
@@ -145,6 +145,23 @@ def test_leaks_with_other_numbers_and_names(spark, odd):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_at_any_place_and_of_any_length(spark):
+    # Made up for the test: questions, and documents that hold them.
+    asked = ("A train leaves Oslo at 9 and travels 120 km to Bergen at an even speed; if Bergen is reached at 12, "
+             "how fast does the train from Oslo go and when would it arrive with half that speed")
+    other = asked.replace("Bergen", "Nice").replace("120 km", "300 miles").replace("Oslo", "Lyon")
+    broken = other.replace("Lyon", "Rome", 1)
+    filler = " ".join(prose(random.Random(5), 40))
+    texts = [f"{other} {filler} {broken}", broken, asked.replace("Oslo", "Lyon", 1), asked.lower(),
+             f"{filler} What is 12 + 7 - 3 {filler}", "What is 12 + 8 - 3", f"{filler} Name the largest moon", "the largest moon"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, asked), (2, "What is 12 + 7 - 3"), (3, "Name the largest moon?"), (4, "WHO WON THE CUP IN 1998")],
+                                      "item_id long, text string")
+    for at_most in (10_000, 0):
+        found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark, at_most=at_most).collect()}
+        assert found == {(0, 1), (2, 1), (3, 1), (4, 2), (6, 3)}
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made up for the test: prose, and the same kind of words broken by symbols or shouted."""
