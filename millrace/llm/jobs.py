@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from millrace.llm.context_mixing import score_texts
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.fingerprints import fingerprints
+from millrace.llm.lexical_search import search
 from millrace.llm.license_scan import scan_licenses
+from millrace.llm.line_dedup import kept_digests
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.quality_model import quality, train
 from millrace.llm.sentencepiece_codec import encode
@@ -83,3 +85,13 @@ def rate_document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = train(docs, labels.where(~tested))
     return (docs.select("doc_id", tested.alias("held_out"), quality(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, for tracing where it may come from."""
+    return search(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+
+
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines that earlier ones hold, such as menus and notices."""
+    return kept_digests(read_raw(spark, root, "documents"))

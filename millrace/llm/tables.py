@@ -22,6 +22,14 @@ def texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+FIRST = -(1 << 63)  # stands for a missing doc_id where rows are sorted or joined by it
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``text`` as ``texts`` gives it, its document as ``id``, never null, and its hash as ``node``."""
+    return texts(docs).select(F.coalesce("doc_id", F.lit(FIRST)).alias("id"), F.xxhash64("text").alias("node"), "text")
+
+
 # A-Z are word characters here, so words keep their case.
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
