@@ -11,7 +11,7 @@ from millrace.functions.bands import (
     wind_category,
 )
 from millrace.functions.dates import day_of_week, is_weekend, month_start, parse_iso_date, utc_date
-from millrace.functions.jsontext import is_json, record_count
+from millrace.functions.jsontext import accept_repeated_keys, is_json, record_count
 from millrace.functions.names import content_type, file_extension, file_stem, raw_table_name, reader_for
 from millrace.functions.numeric import (
     load_time,
@@ -24,7 +24,7 @@ from millrace.functions.numeric import (
 )
 
 __all__ = [
-    "comfort_zone", "content_type", "customer_segment", "day_of_week", "delay_category",
+    "accept_repeated_keys", "comfort_zone", "content_type", "customer_segment", "day_of_week", "delay_category",
     "file_extension", "file_stem", "is_json", "is_weekend", "load_time", "money_avg", "money_sum",
     "money_total", "month_start", "parse_iso_date", "precipitation_category", "rain_band", "raw_table_name",
     "reader_for", "record_count", "round_half_away", "safe_ratio", "temperature_category",

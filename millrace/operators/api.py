@@ -58,6 +58,12 @@ def envelopes_from_fetch(fetched: DataFrame) -> DataFrame:
         record_count(F.col("body")).alias("record_count"), F.col("body").alias("data"))
 
 
+def fetch_outcomes(fetched: DataFrame) -> DataFrame:
+    """One row per called endpoint: whether it answered well, and its records or error."""
+    return fetched.select("source", "endpoint", "url", "ok",
+                          F.when(F.col("ok"), record_count(F.col("body"))).alias("record_count"), "error")
+
+
 def latest_envelopes(responses: DataFrame) -> DataFrame:
     """Per (source, endpoint), the newest successful response (ties: larger response_id).
 

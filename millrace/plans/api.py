@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions import accept_repeated_keys
 from millrace.operators import api
 from millrace.session import stored, table_path
 from millrace.sources import http
@@ -33,17 +34,19 @@ def rate_limited_fetch(spark, root, rate_per_minute: int = DEFAULT_RATE_PER_MINU
     return stored(http.fetch_endpoints(_requests(spark, root), rate_per_minute=rate_per_minute), "responses")
 
 
-def extract(spark, root, target: str | None = None, transport: http.Transport = http.urllib_transport):
-    """Call every selected endpoint and replace the stored envelope of each that answers.
+def extract_api_sources(spark, root, target: str | None = None, transport: http.Transport = http.urllib_transport):
+    """Call every enabled endpoint and replace the stored envelope of each that answers well.
 
-    An endpoint that fails keeps its last good output. Returns the responses, failures included.
+    A bad answer fails its endpoint alone, which keeps its last good envelope. Every run
+    calls again. Returns one outcome per endpoint.
     """
     fetched = stored(http.fetch_endpoints(_requests(spark, root), transport=transport), "responses")
     write_envelopes(api.envelopes_from_fetch(fetched), target or table_path(spark, "api_envelopes"))
-    return fetched
+    return api.fetch_outcomes(fetched)
 
 
 def responses(spark, root):
+    accept_repeated_keys(spark)
     return read_raw(spark, root, "api_responses")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import commerce, storage
 from millrace.plans.commerce import staged_customers, staged_orders
 from millrace.plans.weather import daily_mart
-from millrace.session import table_path
-from millrace.sources.sinks import EXPORT_SCHEMA, export_dataset
+from millrace.session import stored, table_path
+from millrace.sources.files import list_tree
+from millrace.sources.sinks import EXPORT_SCHEMA, copy_files, export_dataset
 from millrace.sources.tables import read_raw
 
 
@@ -39,11 +41,37 @@ def in_both(spark, root):
 def publish_datasets(spark, root, overwrite: bool = False, suffix: str | None = None):
     """Which local files a publish run copies or skips (default: keep what the remote has).
 
-    ``millrace.sources.sinks.copy_files`` carries out the plan.
+    ``publish_files`` carries out the plan.
     """
     return storage.publish_plan(listing(spark, root), overwrite, suffix)
 
 
+def publish_files(listing: DataFrame, source_root: str, target_root: str, overwrite: bool = True,
+                  suffix: str | None = None) -> DataFrame:
+    """Copy the local files of a listing to the target root, by their publish plan; one outcome per file."""
+    return stored(copy_files(storage.publish_plan(listing, overwrite, suffix), source_root, target_root), "copied-files")
+
+
+DIRECTIONS = ("upload", "download")
+
+
+def sync_files(spark: SparkSession, local_root: str, remote_root: str, direction: str = "upload",
+               overwrite: bool = True) -> DataFrame:
+    """Copy all files of one side to the other: 'upload' from local to remote, 'download' back.
+
+    Without ``overwrite`` files that the target has stay as they are. Nothing is deleted, and
+    files that only the target has are left alone. One outcome per file of the source side,
+    with the size and checksum read back from the target.
+    """
+    if direction not in DIRECTIONS:
+        raise ValueError(f"no direction {direction!r}")
+    source, target = (local_root, remote_root) if direction == "upload" else (remote_root, local_root)
+    listed = (list_tree(spark, source).withColumn("side", F.lit("local"))
+              .unionByName(list_tree(spark, target).withColumn("side", F.lit("remote"))))
+    return publish_files(listed, source, target, overwrite).select(
+        F.lit(direction).alias("direction"), "container", "name", "outcome", "size_bytes", "sha256", "content_type", "error")
+
+
 def classify_listed_files(spark, root):
     return storage.classify_files(listing(spark, root))
 

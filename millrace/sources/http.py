@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import collections
-import json
 import os
 import sys
 import time
@@ -28,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import accept_repeated_keys, is_json
+
 # Functions of this module run on executors; ship them by value so executors need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,12 +113,7 @@ def _fetch_batches(transport: Transport, timeout_s: float, rate_per_minute: int
                                **auth_headers(r.auth_type, r.auth_env_var)}
                     try:
                         status, body = transport(method, url, headers, timeout_s)
-                        if not 200 <= status < 300:
-                            error = f"HTTP {status}"
-                        else:
-                            json.loads(body)
-                    except json.JSONDecodeError as exc:
-                        error = f"invalid JSON: {exc}"
+                        error = f"HTTP {status}" if status >= 400 else None
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
                 out.append({
@@ -136,6 +132,8 @@ def fetch_endpoints(requests: DataFrame, transport: Transport = urllib_transport
                     partitions: int | None = None) -> DataFrame:
     """Call each request row once; one response row per request.
 
+    ``ok`` says that the status is below 400 and the whole body is valid JSON.
+
     ``requests`` carries source, endpoint, method, url, auth_type, auth_env_var and
     params. With ``rate_per_minute`` requests are hash-partitioned by source, so every
     source is throttled by exactly one task's limiter and never exceeds its budget;
@@ -148,8 +146,10 @@ def fetch_endpoints(requests: DataFrame, transport: Transport = urllib_transport
                            else F.lit(None).cast("string").alias("auth_env_var"),
                            "params")
     spread = cols.repartition(n, "source") if rate_per_minute else cols.repartition(n)
-    return spread.mapInPandas(
-        _fetch_batches(transport, timeout_s, rate_per_minute), RESPONSE_SCHEMA)
+    accept_repeated_keys(requests.sparkSession)
+    answers = spread.mapInPandas(_fetch_batches(transport, timeout_s, rate_per_minute), RESPONSE_SCHEMA)
+    error = F.coalesce("error", F.when(~is_json(F.col("body")), F.lit("invalid JSON")))
+    return answers.withColumn("error", error).withColumn("ok", F.col("error").isNull())
 
 
 def requests_with_auth(registry: DataFrame, selected: DataFrame) -> DataFrame:

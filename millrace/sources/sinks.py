@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -17,12 +18,13 @@ def write_envelopes(latest: DataFrame, root: str) -> None:
     """One JSON-Lines output per (source, endpoint), replacing only the outputs present.
 
     ``latest`` has source, endpoint, response_id, extracted_at, url, record_count and
-    data (JSON text). Dynamic partition overwrite rewrites only the endpoints that have
-    a new envelope; an endpoint whose newest fetch failed keeps its last good output.
+    data (valid JSON text, kept as it is). Dynamic partition overwrite rewrites only the
+    endpoints that have a new envelope; an endpoint whose newest fetch failed keeps its last
+    good output.
     """
-    envelope = F.to_json(F.struct(
-        F.col("extracted_at"), F.col("source"), F.col("endpoint"), F.col("url"),
-        F.col("record_count"), F.parse_json(F.col("data")).alias("data")))
+    about = F.to_json(F.struct("extracted_at", "source", "endpoint", "url", "record_count"))
+    # A line break in JSON text is always outside of its strings.
+    envelope = F.concat(F.rtrim(about, F.lit("}")), F.lit(',"data":'), F.translate("data", "\r\n", "  "), F.lit("}"))
     (latest.select("source", "endpoint", envelope.alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "endpoint").text(root))
@@ -71,7 +73,8 @@ def publish_datasets(spark: SparkSession, names: Sequence[str], src_root: str, d
     return spark.createDataFrame(out, "name string, outcome string, rows bigint, error string")
 
 
-COPY_SCHEMA = "container string, name string, outcome string, bytes bigint, error string"
+COPY_SCHEMA = ("container string, name string, outcome string, bytes bigint, size_bytes bigint, sha256 string, "
+               "content_type string, error string")
 
 
 def copy_files(plan: DataFrame, source_root: str, target_root: str, piece: int = 1 << 23) -> DataFrame:
@@ -80,32 +83,48 @@ def copy_files(plan: DataFrame, source_root: str, target_root: str, piece: int =
     ``plan`` has container, name and action; the roots are URIs of storage that all
     executors reach. Files are dealt out to tasks and streamed in pieces, so their size
     doesn't matter. A retried task copies its files again. One outcome per file: copied,
-    skipped or failed. Store the result before using it twice, or the files are copied twice.
+    skipped or failed, with the bytes copied, and the size and checksum that the target's
+    file has afterwards. Store the result before using it twice, or the files are copied twice.
     """
 
-    def copy(container: str, name: str, kind: str) -> int:
-        source, source_folder = fs.FileSystem.from_uri(source_root)
-        target, target_folder = fs.FileSystem.from_uri(target_root)
-        path, copied = f"{target_folder}/{container}/{name}", 0
-        with source.open_input_stream(f"{source_folder}/{container}/{name}") as read:
+    def copy(source: fs.FileSystem, source_path: str, target: fs.FileSystem, path: str, kind: str) -> tuple[int, str]:
+        copied, digest = 0, hashlib.sha256()
+        with source.open_input_stream(source_path) as read:
             target.create_dir(path.rpartition("/")[0])
             with target.open_output_stream(path, metadata={"Content-Type": kind}) as write:
                 while data := read.read(piece):
                     copied += write.write(data)
-        return copied
+                    digest.update(data)
+        return copied, digest.hexdigest()
+
+    def read_back(target: fs.FileSystem, path: str) -> tuple[int, str]:
+        size, digest = 0, hashlib.sha256()
+        with target.open_input_stream(path) as read:
+            while data := read.read(piece):
+                size += len(data)
+                digest.update(data)
+        return size, digest.hexdigest()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        source, source_folder = fs.FileSystem.from_uri(source_root)
+        target, target_folder = fs.FileSystem.from_uri(target_root)
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                outcome, copied, error = "skipped", None, None
-                if r.action == "copy":
-                    try:
-                        outcome, copied = "copied", copy(r.container, r.name, r.kind)
-                    except Exception as exc:  # one failed file does not stop the others
-                        outcome, error = "failed", f"{type(exc).__name__}: {str(exc)[:300]}"
-                rows.append((r.container, r.name, outcome, copied, error))
-            yield pd.DataFrame(rows, columns=["container", "name", "outcome", "bytes", "error"]).astype({"bytes": "Int64"})
+                path = f"{target_folder}/{r.container}/{r.name}"
+                outcome, copied, held, error = "skipped", None, (None, None), None
+                try:
+                    if r.action == "copy":
+                        sent = copy(source, f"{source_folder}/{r.container}/{r.name}", target, path, r.kind)
+                        outcome, copied = "copied", sent[0]
+                    held = read_back(target, path)
+                    if r.action == "copy" and held != sent:
+                        raise OSError("the target holds other bytes than were sent")
+                except Exception as exc:  # one failed file does not stop the others
+                    outcome, error = "failed", f"{type(exc).__name__}: {str(exc)[:300]}"
+                rows.append((r.container, r.name, outcome, copied, *held, r.kind, error))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in COPY_SCHEMA.split(", ")]).astype(
+                {"bytes": "Int64", "size_bytes": "Int64"})
 
     tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = plan.select("container", "name", "action", content_type(file_extension(F.col("name"))).alias("kind"))

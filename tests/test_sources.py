@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 
 from pyspark.sql import functions as F
 
+from millrace.functions import accept_repeated_keys, is_json
 from millrace.operators import api
 from millrace.plans import api as plans
+from millrace.plans.storage import sync_files
 from millrace.sources import files, http, sinks
 from millrace.sources.tables import RAW_TABLES, table_file
 
@@ -129,28 +132,83 @@ def test_copies_the_files_that_a_plan_marks(spark, scratch):
     plan = spark.createDataFrame([("c", "new.csv", "copy"), ("c", "deep/a file.json", "copy"), ("c", "kept.csv", "skip"),
                                   ("c", "gone.csv", "copy")], "container string, name string, action string")
     rows = sinks.copy_files(plan, f"{scratch}/src", f"{scratch}/dst", piece=2).collect()
-    assert {r.name: (r.outcome, r.bytes) for r in rows} == {
-        "new.csv": ("copied", 3), "deep/a file.json": ("copied", 2), "kept.csv": ("skipped", None), "gone.csv": ("failed", None)}
+    assert {r.name: (r.outcome, r.bytes, r.size_bytes) for r in rows} == {
+        "new.csv": ("copied", 3, 3), "deep/a file.json": ("copied", 2, 2), "kept.csv": ("skipped", None, 3),
+        "gone.csv": ("failed", None, None)}
     assert [r.error for r in rows if r.name == "gone.csv"][0].startswith("FileNotFoundError")
     held = {name: open(f"{scratch}/dst/c/{name}").read() for name in ("new.csv", "deep/a file.json", "kept.csv", "only_remote.csv")}
     assert held == {"new.csv": "a,b", "deep/a file.json": "{}", "kept.csv": "old", "only_remote.csv": "r"}
 
 
-def test_extract_keeps_the_last_good_output_of_a_failing_endpoint(spark, scratch):
-    registry = [("s", "ok", "https://h", "/ok"), ("s", "flaky", "https://h", "/flaky")]
-    (spark.createDataFrame(registry, "source string, endpoint string, base_url string, path string")
-     .select("*", F.lit("GET").alias("method"), F.lit("none").alias("auth_type"), F.lit(None).cast("string").alias("auth_env_var"),
-             F.lit(True).alias("enabled"), F.create_map(F.lit("p"), F.lit("1")).alias("params"))
-     .write.parquet(f"{scratch}/api_registry.parquet"))
+def test_sync_copies_either_way_and_deletes_nothing(spark, scratch):
+    texts = {"local/raw/a.csv": "a", "local/raw/empty.JSON": "", "local/logs/2024-06/x y.log": "é", "local/raw/both.bin": "new",
+             "remote/raw/both.bin": "old", "remote/raw/only.csv": "r"}
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", encoding="utf-8") as file:
+            file.write(text)
 
-    def answers(run, flaky):  # made up for the test
-        return lambda method, url, headers, timeout_s: (500 if flaky and "flaky" in url else 200, json.dumps([run]))
+    def sync(direction, overwrite):
+        rows = sync_files(spark, f"{scratch}/local", f"{scratch}/remote", direction, overwrite).collect()
+        assert {r.direction for r in rows} == {direction}
+        return {f"{r.container}/{r.name}": (r.outcome, r.size_bytes, r.sha256[:4], r.content_type) for r in rows}
+
+    def checksum(text):
+        return hashlib.sha256(text.encode()).hexdigest()[:4]
+
+    assert sync("download", False) == {"raw/both.bin": ("skipped", 3, checksum("new"), "application/octet-stream"),
+                                       "raw/only.csv": ("copied", 1, checksum("r"), "text/csv")}
+    assert sync("upload", True) == {
+        "raw/a.csv": ("copied", 1, checksum("a"), "text/csv"), "raw/only.csv": ("copied", 1, checksum("r"), "text/csv"),
+        "raw/empty.JSON": ("copied", 0, checksum(""), "application/json"),
+        "raw/both.bin": ("copied", 3, checksum("new"), "application/octet-stream"),
+        "logs/2024-06/x y.log": ("copied", 2, checksum("é"), "text/plain")}
+    assert sorted(r.name for r in files.list_tree(spark, f"{scratch}/remote").collect()) == [
+        "2024-06/x y.log", "a.csv", "both.bin", "empty.JSON", "only.csv"]
+
+
+def test_extraction_replaces_only_the_envelopes_of_good_answers(spark, scratch):
+    registry = [("s", "list", "https://h", "/list", "GET", True), ("s", "flaky", "https://h", "/flaky", "POST", True),
+                ("t", "list", "https://i", "/list", "GET", True), ("t", "drop", "https://i", "/drop", "DELETE", True),
+                ("t", "off", "https://i", "/off", "GET", False)]
+    (spark.createDataFrame(registry, "source string, endpoint string, base_url string, path string, method string, enabled boolean")
+     .select("*", F.lit("none").alias("auth_type"), F.lit(None).cast("string").alias("auth_env_var"),
+             F.create_map(F.lit("p"), F.lit("1")).alias("params"))
+     .write.parquet(f"{scratch}/api_registry.parquet"))
 
-    for run, flaky in ((1, False), (2, True)):
-        out = plans.extract(spark, scratch, f"{scratch}/out", answers(run, flaky))
-        assert {r.endpoint: r.ok for r in out.collect()} == {"ok": True, "flaky": not flaky}
-    kept = {r.endpoint: json.loads(r.value)["data"] for r in spark.read.text(f"{scratch}/out").collect()}
-    assert kept == {"ok": [2], "flaky": [1]}
+    # Answers made up for the test. Only the first run has a good one for "flaky".
+    def answers(flaky, listed):
+        def answer(method, url, headers, timeout_s):
+            assert url.endswith("?p=1") and timeout_s == 30
+            if isinstance(flaky, Exception) and "flaky" in url:
+                raise flaky
+            return flaky if "flaky" in url else (200, listed)
+        return answer
+
+    runs = [((302, '{"n":\n 1.50, "n": 2}'), "[1, 2]"), ((200, '{"a": NaN}'), "[3]"), ((200, "[1] x"), "[4]"),
+            ((400, "[]"), "[5]"), ((204, ""), "[6]"), (TimeoutError("slow"), "[7, 8, 9]")]
+    for n, (flaky, listed) in enumerate(runs):
+        out = {(r.source, r.endpoint): r for r in
+               plans.extract_api_sources(spark, scratch, f"{scratch}/out", answers(flaky, listed)).collect()}
+        assert set(out) == {("s", "list"), ("s", "flaky"), ("t", "list"), ("t", "drop")}
+        good = out["s", "list"]
+        assert (good.url, good.ok, good.record_count, good.error) == ("https://h/list", True, len(json.loads(listed)), None)
+        bad = out["s", "flaky"]
+        assert (bad.ok, bad.record_count, bad.error is None) == ((True, 1, True) if n == 0 else (False, None, False))
+        assert not out["t", "drop"].ok and "DELETE" in out["t", "drop"].error
+    lines = [r.value for r in spark.read.text(f"{scratch}/out").select("value").collect()]
+    kept = {(r["source"], r["endpoint"]): r for r in map(json.loads, lines)}
+    assert len(lines) == len(kept) == 3 and any('"data":{"n":  1.50, "n": 2}}' in line for line in lines)
+    assert kept["s", "list"]["data"] == kept["t", "list"]["data"] == [7, 8, 9]
+    assert set(kept["s", "flaky"]) == {"extracted_at", "source", "endpoint", "url", "record_count", "data"}
+
+
+def test_a_whole_text_is_json_or_not(spark):
+    accept_repeated_keys(spark)
+    good = ['{"a":1}', '{"a":1,"a":2}', " [1] ", '"x"', "null", "1", '{"a":[1,{}]}\n']
+    bad = ['{"a":1} {"b":2}', "[1] x", "1, 2", '1, "b": 2', "1] [2", '1} {"b":2', "", " ", '{"a": NaN}', "{'a':1}", '{"a":1', "[1,]", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json(F.col("t"))).collect()
+    assert {t for t, ok in rows if ok} == set(good)
 
 
 def fake_transport(method, url, headers, timeout_s):
