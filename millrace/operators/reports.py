@@ -282,3 +282,52 @@ def lifetime_value_trend(stg_orders: DataFrame) -> DataFrame:
         "customer_id", "month",
         (F.col("_micros").cast("double") / 1e6).alias("month_revenue"),
         (F.sum("_micros").over(w).cast("double") / 1e6).alias("cumulative_revenue"))
+
+
+def cohort_retention(stg_orders: DataFrame) -> DataFrame:
+    """Per cohort (customers by the month of their first order) and month since: who orders again, and for how much.
+
+    Lines are reduced to one row per customer and month first, so the windows hold a
+    customer's months, then a cohort's months, however many lines there are.
+    """
+    monthly = (stg_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
+               .agg(_zero(money_sum(F.when(status_is("completed"), F.col("line_total"))), "double").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("bigint")  # whole, as both are first days
+    active = (monthly.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), money_sum(F.col("revenue")).alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def explore_product_sales(stg_orders: DataFrame, co: DataFrame, stg_products: DataFrame, start=None, end=None,
+                          segment: str | None = None, products: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` products with the greatest completed revenue, with margin, under the filters in use.
+
+    ``start`` and ``end`` bound the order date (inclusive), ``segment`` is the customer's and
+    ``products`` a table of names. The last two are semi joins below the aggregate: a line
+    counts once, however often its customer or product is listed. Only the ``k`` products
+    are looked up in the catalogue; the cost is that of the least product_id of the name.
+    """
+    lines = stg_orders.where(status_is("completed"))
+    if start is not None:
+        lines = lines.where(F.col("order_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        lines = lines.where(F.col("order_date") <= F.lit(end).cast("date"))
+    if segment is not None:
+        lines = lines.join(co.where(F.col("customer_segment") == segment), "customer_id", "left_semi")
+    if products is not None:
+        lines = lines.join(products, "product_name", "left_semi")
+    sold = lines.groupBy("product_name").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("quantity").alias("units"), _zero(money_sum(F.col("line_total")), "double").alias("revenue"),
+        _zero(F.sum(F.when(F.col("line_total").isNotNull(), F.col("quantity"))), "bigint").alias("_costed"))
+    top = top_k(sold, (F.desc("revenue"), F.asc("product_name")), k)
+    costs = (stg_products.groupBy("product_name").agg(F.min(F.struct("product_id", "cost_price")).alias("_p"))
+             .select("product_name", "_p.cost_price"))
+    return top.join(costs, "product_name", "left").select(
+        "rank", "product_name", "orders", "customers", "units", "revenue",
+        (F.col("revenue") - F.col("_costed") * F.col("cost_price")).alias("margin")).orderBy("rank")

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import delay_category, safe_ratio, time_of_day
+from millrace.functions import delay_category, safe_ratio, time_of_day, to_micros
+from millrace.functions.numeric import MONEY_SCALE
 from millrace.operators.ranking import top_k_per_group
 
 DELAYED_AFTER_MINUTES = 2.0
@@ -147,6 +148,87 @@ def delay_by_stop(mart: DataFrame) -> DataFrame:
             .withColumn("share_delayed", safe_ratio(F.col("delayed"), F.col("departures"))))
 
 
+def stop_delay_trend(mart: DataFrame) -> DataFrame:
+    """Punctuality per stop and service day, next to the stop's previous day with departures, however long ago."""
+    daily = (mart.where(F.col("scheduled").isNotNull())
+             .groupBy("stop_point_id", F.to_date("scheduled").alias("service_date")).agg(
+                 F.max("stop_name").alias("stop_name"),
+                 F.count(F.lit(1)).alias("departures"),
+                 F.count("delay_minutes").alias("with_estimate"),
+                 (F.count_if(F.col("is_delayed")) / F.count(F.lit(1))).alias("share_delayed"),
+                 F.avg("delay_minutes").alias("avg_delay_minutes")))
+    days = Window.partitionBy("stop_point_id").orderBy("service_date")  # a row per day
+    return daily.select("*", *(F.lag(c).over(days).alias(f"previous_{c}") for c in ("share_delayed", "avg_delay_minutes")))
+
+
+def line_disruptions(mart: DataFrame, min_journeys: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``min_journeys`` delayed or cancelled journeys of a line on one day.
+
+    Journeys follow each other by their earliest scheduled departure, ties by id. Every
+    journey that was on time ends a run, so counting those before a journey numbers its run.
+    """
+    cancelled = F.col("state") == "CANCELLED"
+    journeys = (mart.where(F.col("line_id").isNotNull() & F.col("scheduled").isNotNull())
+                .groupBy("line_id", "journey_id").agg(
+                    F.min("scheduled").alias("start"),
+                    (F.count_if(F.col("is_delayed") | cancelled) > 0).alias("disrupted"),
+                    (F.count_if(cancelled) > 0).alias("cancelled"),
+                    F.max("delay_minutes").alias("max_delay_minutes"))
+                .withColumn("service_date", F.to_date("start")))
+    day = Window.partitionBy("line_id", "service_date")
+    run = F.count_if(~F.col("disrupted")).over(
+        day.orderBy("start", "journey_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (journeys.withColumn("run", run).where("disrupted").groupBy("line_id", "service_date", "run").agg(
+                F.min("start").alias("first_start"), F.max("start").alias("last_start"),
+                F.count(F.lit(1)).alias("journeys"), F.count_if("cancelled").alias("cancelled"),
+                F.max("max_delay_minutes").alias("max_delay_minutes"))
+            .where(F.col("journeys") >= min_journeys))
+    return runs.select("line_id", "service_date", F.row_number().over(day.orderBy("run")).cast("bigint").alias("disruption"),
+                       "first_start", "last_start", "journeys", "cancelled", "max_delay_minutes")
+
+
+FORECAST_MEASURES = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
+
+
+def departures_with_forecast(mart: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Every departure with the forecast for its hour, as last issued before it, averaged over locations.
+
+    Matching each departure with every location's forecasts would multiply the two. Instead
+    each new forecast of a location is a change of the sums over all locations, and a
+    running total of an hour's changes gives the means at any moment. The sums are of whole
+    micro-units, so adding and taking away leaves no rounding errors.
+    """
+    place = ("latitude", "longitude", "forecast_time")
+    issued = (hourly.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("forecast_time").isNotNull())
+              .groupBy(*place, "extracted_at").agg(F.max(F.struct(*FORECAST_MEASURES)).alias("now")))
+    versions = Window.partitionBy(*place).orderBy("extracted_at")
+    changed = issued.withColumn("before", F.lag("now").over(versions))
+
+    def change(measure: str) -> list[Column]:
+        now, before = F.col(f"now.{measure}"), F.col(f"before.{measure}")
+        value = F.coalesce(to_micros(now), F.lit(0)) - F.coalesce(to_micros(before), F.lit(0))
+        return [F.sum(value).alias(f"{measure}_sum"),
+                F.sum(now.isNotNull().cast("int") - before.isNotNull().cast("int")).alias(f"{measure}_n")]
+
+    totals = ["locations", *(f"{m}_{part}" for m in FORECAST_MEASURES for part in ("sum", "n"))]
+    changes = changed.groupBy(F.col("forecast_time").alias("hour"), F.col("extracted_at").alias("at")).agg(
+        F.count_if(F.col("before").isNull()).alias("locations"), *(c for m in FORECAST_MEASURES for c in change(m)))
+    moments = (mart.where(F.col("scheduled").isNotNull()).select("scheduled").distinct()
+               .select(F.date_trunc("hour", "scheduled").cast("timestamp_ntz").alias("hour"),
+                       F.col("scheduled").cast("timestamp").alias("at"), "scheduled"))
+    # The default frame takes in all rows of the same moment, so a forecast counts from its very instant.
+    until = Window.partitionBy("hour").orderBy("at")
+    running = (changes.withColumn("issued", F.col("at")).unionByName(moments, allowMissingColumns=True)
+               .select("scheduled", F.max("issued").over(until).alias("forecast_issued_at"),
+                       *(F.coalesce(F.sum(t).over(until), F.lit(0)).alias(t) for t in totals))
+               .where(F.col("scheduled").isNotNull()))
+    means = [F.try_divide(F.col(f"{m}_sum") / MONEY_SCALE, F.col(f"{m}_n")).alias(m) for m in FORECAST_MEASURES]
+    weather = running.select("scheduled", "locations", "forecast_issued_at", *means)
+    return mart.join(weather, "scheduled", "left").select(
+        "journey_id", "stop_point_id", "scheduled", "delay_minutes",
+        F.coalesce("locations", F.lit(0)).cast("bigint").alias("locations"), "forecast_issued_at", *FORECAST_MEASURES)
+
+
 def line_frequency(mart: DataFrame) -> DataFrame:
     """Departures per line, stop and service day, with the mean scheduled headway."""
     rows = mart.where(F.col("line_id").isNotNull() & F.col("stop_point_id").isNotNull()

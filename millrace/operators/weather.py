@@ -10,7 +10,7 @@ extraction to the next, so "latest" views keep the newest extraction per day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import (
@@ -233,6 +233,29 @@ def forecast_revisions(wd: DataFrame) -> DataFrame:
         (F.col("last_precip_mm") - F.col("first_precip_mm")).alias("precip_change_mm"))
 
 
+DAILY_MEASURES = ("temperature_max_c", "temperature_min_c", "precipitation_mm", "wind_speed_max_kmh")
+
+
+def forecast_accuracy_by_lead(wd: DataFrame) -> DataFrame:
+    """Mean absolute miss of the daily forecasts per number of days ahead.
+
+    A forecast is judged by the one issued on the day itself for the same location. Of
+    several extractions on one day the last counts, ties as in ``latest_forecast_daily``;
+    then a location's day has a row per lead, which a window compares without a join.
+    """
+    lead = F.datediff("forecast_date", utc_date(F.col("extracted_at"))).cast("bigint")
+    issued = (wd.where(F.col("forecast_date").isNotNull())
+              .groupBy(*LOCATION, "forecast_date", lead.alias("lead_days"))
+              .agg(F.max(F.struct("extracted_at", *DAILY_MEASURES)).alias("said")))
+    same_day = F.max(F.when(F.col("lead_days") == 0, F.col("said"))).over(Window.partitionBy(*LOCATION, "forecast_date"))
+    judged = issued.withColumn("came", same_day).where((F.col("lead_days") >= 1) & F.col("came").isNotNull())
+    names = ("temperature_max_error_c", "temperature_min_error_c", "precipitation_error_mm", "wind_error_kmh")
+    return judged.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        *(F.avg(F.abs(F.col(f"said.{m}") - F.col(f"came.{m}"))).alias(name)
+          for m, name in zip(DAILY_MEASURES, names, strict=True))).orderBy("lead_days")
+
+
 def forecast_table(latest: DataFrame) -> DataFrame:
     """The weather page's table: one row per location and day with comfort zone and rain band."""
     return latest.select(

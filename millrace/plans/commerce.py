@@ -8,6 +8,7 @@ the previous one) and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import commerce, reports
 from millrace.plans.marts import shared_mart
@@ -113,6 +114,11 @@ def segment_kpis(spark, root, segment: str = "All"):
     return reports.segment_kpis(customer_mart(spark, root), segment)
 
 
+def vip_kpis(spark, root):
+    """The figures of all customers next to those of the VIPs."""
+    return segment_kpis(spark, root, "All").unionByName(segment_kpis(spark, root, "VIP"))
+
+
 def distinct_segments(spark, root):
     return reports.distinct_segments(customer_mart(spark, root))
 
@@ -150,6 +156,10 @@ def filter_segment(spark, root, segment: str = "All"):
     return reports.filter_segment(customer_mart(spark, root), segment)
 
 
+def regular_customers(spark, root):
+    return filter_segment(spark, root, "Regular")
+
+
 def customers_by_revenue(spark, root):
     return reports.customers_by_revenue(customer_mart(spark, root))
 
@@ -176,6 +186,23 @@ def revenue_by_product_month(spark, root):
     return reports.revenue_by_product_month(staged_orders(spark, root), staged_products(spark, root))
 
 
+def customer_cohort_retention(spark, root):
+    return reports.cohort_retention(staged_orders(spark, root))
+
+
+def explore_product_sales(spark, root, start=None, end=None, segment: str | None = None,
+                          products: DataFrame | None = None, k: int = 10):
+    """Top products under the sales page's filters; ``products`` is a table of ``product_name``."""
+    return reports.explore_product_sales(
+        staged_orders(spark, root), customer_mart(spark, root), staged_products(spark, root), start, end, segment, products, k)
+
+
+def category_sales_to_vips(spark, root, category: str = "Lamps", start: str = "2024-01-01", end: str = "2024-06-30"):
+    """Which products of a category VIP customers bought most in a period."""
+    names = staged_products(spark, root).where(F.col("category") == category).select("product_name")
+    return explore_product_sales(spark, root, start, end, "VIP", names)
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 # Independent statements of what the jobs return, over the raw tables registered as
 # views under their own names. The tests run them and compare with the jobs.
@@ -281,13 +308,15 @@ GEO_DISTRIBUTION_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT city, country, count(*) AS customers, {MONEY_SUM_SQL.format(x='total_revenue')} AS revenue
 FROM customer_orders GROUP BY city, country ORDER BY revenue DESC"""
 
-SEGMENT_KPIS_SQL = f"""WITH {CUSTOMER_MART_CTES}, t AS (
-    SELECT count(*) AS customers, coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS revenue,
-           coalesce(sum(total_orders), 0) AS orders FROM customer_orders)
-SELECT 'All' AS segment, customers, revenue,
-       CASE WHEN customers = 0 THEN 0.0 ELSE round(orders::DOUBLE / customers * 10) / 10 END
-           AS orders_per_customer
-FROM t"""
+def _segment_kpis_sql(segment: str, where: str = "true") -> str:
+    return f"""SELECT '{segment}' AS segment, count(*) AS customers,
+       coalesce({MONEY_SUM_SQL.format(x='total_revenue')}, 0.0) AS revenue,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round(sum(total_orders)::DOUBLE / count(*) * 10) / 10 END AS orders_per_customer
+FROM customer_orders WHERE {where}"""
+
+
+SEGMENT_KPIS_SQL = f"WITH {CUSTOMER_MART_CTES}\n{_segment_kpis_sql('All')}"
+VIP_KPIS_SQL = f"{SEGMENT_KPIS_SQL}\nUNION ALL\n" + _segment_kpis_sql("VIP", "customer_segment = 'VIP'")
 
 DISTINCT_SEGMENTS_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT customer_segment, row_number() OVER (ORDER BY max(total_revenue) DESC, customer_segment) AS rank
@@ -335,6 +364,8 @@ SELECT customer_id, total_orders, total_revenue, customer_segment FROM customer_
 FILTER_SEGMENT_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT {MART_COLUMNS_SQL} FROM customer_orders"""
 
+REGULAR_CUSTOMERS_SQL = f"{FILTER_SEGMENT_SQL} WHERE customer_segment = 'Regular'"
+
 CUSTOMERS_BY_REVENUE_SQL = f"""WITH {CUSTOMER_MART_CTES}
 SELECT row_number() OVER (ORDER BY total_revenue DESC, customer_id, customer_name, email NULLS LAST,
                           city NULLS LAST, country NULLS LAST, customer_since NULLS LAST) AS rank,
@@ -391,3 +422,29 @@ SELECT customer_id, month, micros::DOUBLE / 1000000 AS month_revenue,
        (sum(micros) OVER (PARTITION BY customer_id ORDER BY month
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE / 1000000 AS cumulative_revenue
 FROM m"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {STAGED_ORDERS_CTE},
+o AS (SELECT *, date_trunc('month', order_date)::DATE AS month FROM stg_orders
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM o GROUP BY customer_id),
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id)::DOUBLE / any_value(cohort_size) AS retention,
+       coalesce({MONEY_SUM_SQL.format(x="CASE WHEN status = 'completed' THEN line_total END")}, 0) AS revenue
+FROM o JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month"""
+
+CATEGORY_SALES_TO_VIPS_SQL = f"""WITH {CUSTOMER_MART_CTES},
+s AS (
+    SELECT product_name, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+           sum(quantity)::BIGINT AS units, coalesce({MONEY_SUM_SQL.format(x="line_total")}, 0) AS revenue,
+           coalesce(sum(quantity) FILTER (WHERE line_total IS NOT NULL), 0) AS costed
+    FROM stg_orders
+    WHERE status = 'completed' AND order_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+          AND customer_id IN (SELECT customer_id FROM customer_orders WHERE customer_segment = 'VIP')
+          AND product_name IN (SELECT product_name FROM raw_products WHERE category = 'Lamps')
+    GROUP BY product_name),
+p AS (SELECT DISTINCT ON (product_name) product_name, cost_price FROM raw_products ORDER BY product_name, product_id)
+SELECT row_number() OVER (ORDER BY revenue DESC, product_name) AS rank, product_name, orders, customers, units, revenue,
+       revenue - costed * cost_price AS margin
+FROM s LEFT JOIN p USING (product_name) ORDER BY rank LIMIT 10"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import transit, weather
 from millrace.plans.marts import shared_mart
-from millrace.plans.weather import LATEST_DAILY_CTES, latest_daily
+from millrace.plans.weather import LATEST_DAILY_CTES, STAGE_WEATHER_HOURLY_SQL, latest_daily, stage_weather_hourly
 from millrace.session import write_table
 from millrace.sources.tables import read_raw
 
@@ -45,6 +45,18 @@ def delay_by_stop(spark, root):
     return transit.delay_by_stop(departures_mart(spark, root))
 
 
+def stop_delay_trend(spark, root):
+    return transit.stop_delay_trend(departures_mart(spark, root))
+
+
+def line_disruptions(spark, root, min_journeys: int = 3):
+    return transit.line_disruptions(departures_mart(spark, root), min_journeys)
+
+
+def departures_with_forecast(spark, root):
+    return transit.departures_with_forecast(departures_mart(spark, root), stage_weather_hourly(spark, root))
+
+
 def line_frequency(spark, root):
     return transit.line_frequency(departures_mart(spark, root))
 
@@ -166,3 +178,50 @@ w AS (SELECT forecast_date, avg(temperature_avg_c) AS t, avg(precipitation_mm) A
 SELECT d.service_date, d.departures, d.delayed, d.avg_delay_minutes, w.t AS temperature_avg_c,
        w.p AS precipitation_mm, w.p > 0 AS has_rain
 FROM d LEFT JOIN w ON d.service_date = w.forecast_date"""
+
+STOP_DELAY_TREND_SQL = f"""WITH {DEPARTURES_MART_CTES},
+d AS (
+    SELECT stop_point_id, scheduled::DATE AS service_date, max(stop_name) AS stop_name, count(*) AS departures,
+           count(delay_minutes) AS with_estimate, avg(is_delayed::INT) AS share_delayed,
+           avg(delay_minutes) AS avg_delay_minutes
+    FROM mart WHERE scheduled IS NOT NULL GROUP BY 1, 2)
+SELECT d.*, p.share_delayed AS previous_share_delayed, p.avg_delay_minutes AS previous_avg_delay_minutes
+FROM d LEFT JOIN d p ON p.stop_point_id = d.stop_point_id AND p.service_date = (
+    SELECT max(q.service_date) FROM d q WHERE q.stop_point_id = d.stop_point_id AND q.service_date < d.service_date)"""
+
+# A run of disrupted journeys has the same difference between the places among all journeys and among disrupted ones.
+LINE_DISRUPTIONS_SQL = f"""WITH {DEPARTURES_MART_CTES},
+j AS (
+    SELECT line_id, journey_id, min(scheduled) AS start, min(scheduled)::DATE AS service_date,
+           coalesce(bool_or(is_delayed OR state = 'CANCELLED'), false) AS disrupted,
+           coalesce(bool_or(state = 'CANCELLED'), false) AS cancelled, max(delay_minutes) AS delay
+    FROM mart WHERE line_id IS NOT NULL AND scheduled IS NOT NULL GROUP BY 1, 2),
+k AS (
+    SELECT *, row_number() OVER (PARTITION BY line_id, service_date ORDER BY start, journey_id)
+              - row_number() OVER (PARTITION BY line_id, service_date, disrupted ORDER BY start, journey_id) AS run
+    FROM j),
+r AS (
+    SELECT line_id, service_date, run, min(start) AS first_start, max(start) AS last_start, count(*) AS journeys,
+           count(*) FILTER (WHERE cancelled) AS cancelled, max(delay) AS max_delay_minutes
+    FROM k WHERE disrupted GROUP BY 1, 2, 3 HAVING count(*) >= 3)
+SELECT line_id, service_date, row_number() OVER (PARTITION BY line_id, service_date ORDER BY run) AS disruption,
+       first_start, last_start, journeys, cancelled, max_delay_minutes
+FROM r"""
+
+DEPARTURES_WITH_FORECAST_SQL = f"""WITH {DEPARTURES_MART_CTES},
+h AS (SELECT * FROM ({STAGE_WEATHER_HOURLY_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+m AS (SELECT DISTINCT scheduled FROM mart WHERE scheduled IS NOT NULL),
+l AS (
+    SELECT m.scheduled, h.* FROM m JOIN h
+    ON h.forecast_time = date_trunc('hour', m.scheduled) AND h.extracted_at <= m.scheduled AT TIME ZONE 'UTC'
+    QUALIFY row_number() OVER (
+        PARTITION BY m.scheduled, latitude, longitude
+        ORDER BY extracted_at DESC, temperature_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST,
+                 wind_speed_kmh DESC NULLS LAST) = 1),
+w AS (
+    SELECT scheduled, count(*) AS locations, max(extracted_at) AS forecast_issued_at, avg(temperature_c) AS temperature_c,
+           avg(precipitation_mm) AS precipitation_mm, avg(wind_speed_kmh) AS wind_speed_kmh
+    FROM l GROUP BY scheduled)
+SELECT journey_id, stop_point_id, mart.scheduled, delay_minutes, coalesce(locations, 0) AS locations, forecast_issued_at,
+       temperature_c, precipitation_mm, wind_speed_kmh
+FROM mart LEFT JOIN w ON mart.scheduled = w.scheduled"""

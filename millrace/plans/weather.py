@@ -55,6 +55,10 @@ def forecast_revisions(spark, root):
     return weather.forecast_revisions(daily_mart(spark, root))
 
 
+def forecast_accuracy_by_lead(spark, root):
+    return weather.forecast_accuracy_by_lead(daily_mart(spark, root))
+
+
 def forecast_table(spark, root):
     return weather.forecast_table(latest_daily(spark, root))
 
@@ -265,3 +269,21 @@ SELECT count(*) AS days,
        covar_samp(t, revenue) / NULLIF(stddev_samp(t) * stddev_samp(revenue), 0) AS corr_temperature,
        covar_samp(p, revenue) / NULLIF(stddev_samp(p) * stddev_samp(revenue), 0) AS corr_precipitation
 FROM j"""
+
+FORECAST_ACCURACY_BY_LEAD_SQL = f"""WITH {WEATHER_DAILY_CTES},
+r AS (
+    SELECT *, (forecast_date - (extracted_at AT TIME ZONE 'UTC')::DATE)::BIGINT AS lead_days
+    FROM weather_daily WHERE forecast_date IS NOT NULL),
+u AS (
+    SELECT * FROM r QUALIFY row_number() OVER (
+        PARTITION BY latitude, longitude, forecast_date, lead_days
+        ORDER BY extracted_at DESC, temperature_max_c DESC NULLS LAST, temperature_min_c DESC NULLS LAST,
+                 precipitation_mm DESC NULLS LAST, wind_speed_max_kmh DESC NULLS LAST) = 1)
+SELECT f.lead_days, count(*) AS forecasts,
+       avg(abs(f.temperature_max_c - a.temperature_max_c)) AS temperature_max_error_c,
+       avg(abs(f.temperature_min_c - a.temperature_min_c)) AS temperature_min_error_c,
+       avg(abs(f.precipitation_mm - a.precipitation_mm)) AS precipitation_error_mm,
+       avg(abs(f.wind_speed_max_kmh - a.wind_speed_max_kmh)) AS wind_error_kmh
+FROM u f JOIN u a ON a.lead_days = 0 AND f.forecast_date = a.forecast_date
+     AND f.latitude IS NOT DISTINCT FROM a.latitude AND f.longitude IS NOT DISTINCT FROM a.longitude
+WHERE f.lead_days >= 1 GROUP BY f.lead_days"""

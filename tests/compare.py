@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = (
     "raw_orders", "raw_customers", "raw_products", "raw_weather_forecast", "raw_transit_lines",
     "raw_transit_departures", "storage_listing", "api_registry", "api_responses", "load_audit",
+    "stored_files",
 )
 
 

@@ -44,6 +44,14 @@ CASES = {
     "delay_by_stop": (transit.delay_by_stop, transit.DELAY_BY_STOP_SQL),
     "hourly_weather_rollup": (weather.hourly_weather_rollup, weather.HOURLY_WEATHER_ROLLUP_SQL),
     "hourly_weather_daily_check": (weather.hourly_weather_daily_check, weather.HOURLY_WEATHER_DAILY_CHECK_SQL),
+    "vip_kpis": (commerce.vip_kpis, commerce.VIP_KPIS_SQL),
+    "regular_customers": (commerce.regular_customers, commerce.REGULAR_CUSTOMERS_SQL),
+    "customer_cohort_retention": (commerce.customer_cohort_retention, commerce.CUSTOMER_COHORT_RETENTION_SQL),
+    "category_sales_to_vips": (commerce.category_sales_to_vips, commerce.CATEGORY_SALES_TO_VIPS_SQL),
+    "forecast_accuracy_by_lead": (weather.forecast_accuracy_by_lead, weather.FORECAST_ACCURACY_BY_LEAD_SQL),
+    "stop_delay_trend": (transit.stop_delay_trend, transit.STOP_DELAY_TREND_SQL),
+    "line_disruptions": (transit.line_disruptions, transit.LINE_DISRUPTIONS_SQL),
+    "departures_with_forecast": (transit.departures_with_forecast, transit.DEPARTURES_WITH_FORECAST_SQL),
     "filter_segment": (commerce.filter_segment, commerce.FILTER_SEGMENT_SQL),
     "customers_by_revenue": (commerce.customers_by_revenue, commerce.CUSTOMERS_BY_REVENUE_SQL),
     "file_inventory": (storage.file_inventory, storage.FILE_INVENTORY_SQL),
