@@ -8,7 +8,7 @@ a customer with a large share of the order lines costs nothing extra there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import customer_segment, load_time, money_sum, parse_iso_date, round_half_away, safe_ratio
@@ -64,13 +64,13 @@ def status_is(status: str):
     return F.col("status") == F.lit(status)
 
 
-def orders_summary(stg_orders: DataFrame, now=None) -> DataFrame:
-    """One order-metrics row per customer_id (NULL is a group).
+def order_metrics() -> list[Column]:
+    """A customer's figures from their staged order lines.
 
     ``total_orders`` counts distinct order ids; the status counts count lines, so a
     repeated line counts again. Revenue comes from completed lines only.
     """
-    return stg_orders.groupBy("customer_id").agg(
+    return [
         F.count_distinct("order_id").alias("total_orders"),
         F.count_if(status_is("completed")).alias("completed_orders"),
         F.count_if(status_is("pending")).alias("pending_orders"),
@@ -78,8 +78,12 @@ def orders_summary(stg_orders: DataFrame, now=None) -> DataFrame:
         money_sum(F.when(status_is("completed"), F.col("line_total")).otherwise(F.lit(0.0))).alias("total_revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        load_time(now).alias("updated_at"),
-    )
+    ]
+
+
+def orders_summary(stg_orders: DataFrame, now=None) -> DataFrame:
+    """One row of ``order_metrics`` per customer_id (NULL is a group)."""
+    return stg_orders.groupBy("customer_id").agg(*order_metrics(), load_time(now).alias("updated_at"))
 
 
 MART_MEASURES = ("total_orders", "completed_orders", "pending_orders", "cancelled_orders", "total_revenue")
@@ -104,6 +108,32 @@ def customer_orders(stg_customers: DataFrame, summary: DataFrame, now=None) -> D
     )
 
 
+def of_customers(df: DataFrame, customers: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the given customers, or the others with ``left_anti``; a NULL id is one of them."""
+    return df.join(customers, df["customer_id"].eqNullSafe(customers["customer_id"]), how)
+
+
+def merge_orders(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Figures of every customer with a ``new`` staged line, before it and from all lines together.
+
+    Only the old lines of these customers are aggregated again: orders are counted by their
+    ids, which a summary no longer has.
+    """
+    touched = new.select("customer_id").distinct()
+    lines = (of_customers(old, touched).withColumn("is_new", F.lit(False))
+             .unionByName(new.withColumn("is_new", F.lit(True))))
+    before = ~F.col("is_new")
+    figures = lines.groupBy("customer_id").agg(
+        F.count_if("is_new").alias("new_lines"), F.count_if(before).alias("_old_lines"),
+        F.count_distinct(F.when(before, F.col("order_id"))).alias("orders_before"),
+        F.coalesce(money_sum(F.when(before & status_is("completed"), F.col("line_total"))), F.lit(0.0)).alias("revenue_before"),
+        *order_metrics())
+    return figures.select(
+        "customer_id", "new_lines", "orders_before", "revenue_before",
+        customer_segment(F.when(F.col("_old_lines") > 0, F.col("orders_before"))).alias("segment_before"),
+        *MART_MEASURES, "first_order_date", "last_order_date", customer_segment(F.col("total_orders")).alias("customer_segment"))
+
+
 def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Per customer id that has order lines but no customer row: lines, orders, completed revenue.
 

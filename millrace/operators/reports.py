@@ -331,3 +331,42 @@ def explore_product_sales(stg_orders: DataFrame, co: DataFrame, stg_products: Da
     return top.join(costs, "product_name", "left").select(
         "rank", "product_name", "orders", "customers", "units", "revenue",
         (F.col("revenue") - F.col("_costed") * F.col("cost_price")).alias("margin")).orderBy("rank")
+
+
+def sales_cube(stg_orders: DataFrame, co: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Completed sales by every combination of month, customer segment and product category.
+
+    ``by_month``, ``by_segment`` and ``by_category`` say which of the three a row is for, as
+    NULL is a value of each. Segments and categories are looked up in tables of one row per
+    customer and per product name, so a line counts once.
+    """
+    segments = co.groupBy("customer_id").agg(F.max("customer_segment").alias("customer_segment"))
+    categories = (stg_products.groupBy("product_name").agg(F.min(F.struct("product_id", "category")).alias("_p"))
+                  .select("product_name", "_p.category"))
+    lines = (stg_orders.where(status_is("completed")).withColumn("month", month_start(F.col("order_date")))
+             .join(segments, "customer_id", "left").join(categories, "product_name", "left"))
+    by = ("month", "customer_segment", "category")
+    return lines.cube(*by).agg(
+        *((F.grouping(c) == 0).alias(name) for c, name in zip(by, ("by_month", "by_segment", "by_category"), strict=True)),
+        F.count(F.lit(1)).alias("order_lines"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("quantity").alias("units"),
+        _zero(money_sum(F.col("line_total")), "double").alias("revenue"))
+
+
+def products_bought_together(stg_orders: DataFrame) -> DataFrame:
+    """Pairs of products in the same completed order, and how much more often than chance (``lift``).
+
+    Lines are reduced to one per order and product before they are paired.
+    """
+    held = (stg_orders.where(status_is("completed") & F.col("order_id").isNotNull())
+            .select("order_id", "product_name").distinct())
+    a, b = (held.withColumnRenamed("product_name", name) for name in ("product_a", "product_b"))
+    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    counts = held.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"))
+    orders = held.agg(F.count_distinct("order_id").alias("_orders"))  # one row
+    for name in ("a", "b"):
+        pairs = pairs.join(counts.toDF(f"product_{name}", f"orders_{name}"), f"product_{name}")
+    lift = F.col("orders_together") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(orders)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -203,6 +203,16 @@ def category_sales_to_vips(spark, root, category: str = "Lamps", start: str = "2
     return explore_product_sales(spark, root, start, end, "VIP", names)
 
 
+def build_sales_cube(spark, root):
+    """Write the sales cube that the dashboard's charts filter each other by, replacing the previous one."""
+    cube = reports.sales_cube(staged_orders(spark, root), customer_mart(spark, root), staged_products(spark, root))
+    return write_table(cube, "sales_cube")
+
+
+def products_bought_together(spark, root):
+    return reports.products_bought_together(staged_orders(spark, root))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 # Independent statements of what the jobs return, over the raw tables registered as
 # views under their own names. The tests run them and compare with the jobs.
@@ -448,3 +458,27 @@ p AS (SELECT DISTINCT ON (product_name) product_name, cost_price FROM raw_produc
 SELECT row_number() OVER (ORDER BY revenue DESC, product_name) AS rank, product_name, orders, customers, units, revenue,
        revenue - costed * cost_price AS margin
 FROM s LEFT JOIN p USING (product_name) ORDER BY rank LIMIT 10"""
+
+# Grouped by each of the eight subsets in turn.
+BUILD_SALES_CUBE_SQL = f"""WITH {CUSTOMER_MART_CTES},
+l AS (
+    SELECT o.*, date_trunc('month', order_date)::DATE AS month,
+           (SELECT any_value(customer_segment) FROM customer_orders c WHERE c.customer_id = o.customer_id) AS customer_segment,
+           (SELECT arg_min_null(category, product_id) FROM raw_products p WHERE p.product_name = o.product_name) AS category
+    FROM stg_orders o WHERE status = 'completed')
+""" + "\nUNION ALL\n".join(f"""SELECT {m} AS by_month, {s} AS by_segment, {c} AS by_category,
+       {"month" if m else "NULL::DATE"} AS month, {"customer_segment" if s else "NULL"} AS customer_segment,
+       {"category" if c else "NULL"} AS category, count(*) AS order_lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, sum(quantity)::BIGINT AS units,
+       coalesce({MONEY_SUM_SQL.format(x="line_total")}, 0) AS revenue
+FROM l GROUP BY ALL""" for m in (False, True) for s in (False, True) for c in (False, True))
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {STAGED_ORDERS_CTE},
+o AS (SELECT DISTINCT order_id, product_name FROM stg_orders WHERE status = 'completed' AND order_id IS NOT NULL),
+n AS (SELECT product_name, count(*) AS n FROM o GROUP BY product_name)
+SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS orders_together,
+       any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM o) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM o a JOIN o b ON a.order_id = b.order_id AND a.product_name < b.product_name
+     JOIN n x ON x.product_name = a.product_name JOIN n y ON y.product_name = b.product_name
+GROUP BY 1, 2"""

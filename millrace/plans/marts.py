@@ -12,6 +12,7 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.session import stored
 from millrace.sources.tables import table_file
@@ -21,7 +22,7 @@ _marts: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def input_version(spark: SparkSession, path: str) -> str:
-    """Length and time of a table's commit marker, or of its file or folder where it has none."""
+    """Length and time of a table's file or commit marker; without either, a hash of its files' names, lengths and times."""
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     marker = fs_path(path, "_SUCCESS")
@@ -29,7 +30,11 @@ def input_version(spark: SparkSession, path: str) -> str:
     if not fs.exists(target):
         return "missing"
     status = fs.getFileStatus(target)
-    return f"{status.getLen()}:{status.getModificationTime()}"
+    if status.isFile():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)  # lists, opens none
+    return str(files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def shared_mart(spark: SparkSession, root: str, name: str, tables: Sequence[str],

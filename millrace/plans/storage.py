@@ -38,14 +38,16 @@ def in_both(spark, root):
     return storage.in_both(listing(spark, root))
 
 
-def publish_datasets(spark, root, overwrite: bool = False, suffix: str | None = None):
-    """Which local files a publish run copies or skips (default: keep what the remote has).
-
-    ``publish_files`` carries out the plan.
-    """
+def publish_datasets(spark, root, overwrite: bool = True, suffix: str | None = None):
+    """Which local files a publish run copies or skips. ``publish_files`` carries out the plan."""
     return storage.publish_plan(listing(spark, root), overwrite, suffix)
 
 
+def publish_new_datasets(spark, root):
+    """The plan of a run that keeps what the remote side has."""
+    return publish_datasets(spark, root, overwrite=False)
+
+
 def publish_files(listing: DataFrame, source_root: str, target_root: str, overwrite: bool = True,
                   suffix: str | None = None) -> DataFrame:
     """Copy the local files of a listing to the target root, by their publish plan; one outcome per file."""

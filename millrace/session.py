@@ -9,6 +9,7 @@ All locations come from the session so that a cluster deployment decides them:
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,16 +73,30 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def in_catalog(name: str) -> bool:
+    """Whether the session catalog can hold a table of this name."""
+    return re.fullmatch(r"\w+", name, re.ASCII) is not None
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view of the catalog, or a warehouse table whose name the catalog can't hold."""
+    return spark.table(name) if in_catalog(name) else spark.read.parquet(table_path(spark, name))
+
+
 def write_table(df: DataFrame, name: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table ``name`` in the warehouse and return the table.
 
     The table is registered in the session catalog over an explicit location, so a
-    rebuild in a new session replaces the previous files instead of failing on them.
+    rebuild in a new session replaces the previous files instead of failing on them. A name
+    with other characters than ASCII letters, digits and underscores stays out of the catalog.
     """
     spark = df.sparkSession
-    writer = df.write.mode(mode).format("parquet").option("path", table_path(spark, name))
+    writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    if in_catalog(name):
+        writer.option("path", table_path(spark, name)).saveAsTable(name)
+    else:
+        writer.save(table_path(spark, name))
+    return read_table(spark, name)

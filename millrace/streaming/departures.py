@@ -97,7 +97,10 @@ def compact_state(spark: SparkSession, table_root: str, order: tuple[str, ...] =
     """
     changes = spark.read.parquet(f"{table_root}/changes")
     latest_batch = changes.agg(F.max("batch_id")).first()[0]
-    _newest(_rows(spark, changes, table_root), order).write.mode("overwrite").parquet(f"{table_root}/base/version={latest_batch}")
+    rows = _newest(_rows(spark, changes, table_root), order)
+    # In the order of the keys, so that readers of a range of keys skip the rest.
+    (rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+     .write.mode("overwrite").parquet(f"{table_root}/base/version={latest_batch}"))
     return int(latest_batch)
 
 
@@ -155,8 +158,10 @@ def count_batch(batch: DataFrame, batch_id: int, table_root: str,
     # A table without rows yet has no file to take the columns from.
     changes = spark.read.schema(newest.schema.add("batch_id", "long")).parquet(f"{table_root}/changes")
     now = changes.where(F.col("batch_id") == batch_id).select(*KEY, F.struct(*COUNTED).alias("now"))
-    # Of the earlier rows only those of the batch's keys are shuffled.
-    earlier = _rows(spark, changes, table_root, before=batch_id).join(now.select(*KEY), list(KEY), "left_semi")
+    # Of the earlier rows only the range of the batch's journeys is read, and only its keys are shuffled.
+    least, greatest = now.agg(F.min("journey_id"), F.max("journey_id")).first()
+    journeys = F.col("journey_id").between(F.lit(least).cast("long"), F.lit(greatest).cast("long"))
+    earlier = _rows(spark, changes, table_root, before=batch_id).where(journeys).join(now.select(*KEY), list(KEY), "left_semi")
     before = earlier.groupBy(*KEY).agg(F.max(F.struct(*COUNTED)).alias("before"))
     moved = now.join(before, list(KEY), "left").where(F.col("before").isNull() | (F.col("now") > F.col("before")))
     taken_back = F.when(F.col("before").isNotNull(), _contribution("before", -1, delayed_after_minutes))

@@ -44,6 +44,8 @@ CASES = {
     "delay_by_stop": (transit.delay_by_stop, transit.DELAY_BY_STOP_SQL),
     "hourly_weather_rollup": (weather.hourly_weather_rollup, weather.HOURLY_WEATHER_ROLLUP_SQL),
     "hourly_weather_daily_check": (weather.hourly_weather_daily_check, weather.HOURLY_WEATHER_DAILY_CHECK_SQL),
+    "build_sales_cube": (commerce.build_sales_cube, commerce.BUILD_SALES_CUBE_SQL),
+    "products_bought_together": (commerce.products_bought_together, commerce.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "vip_kpis": (commerce.vip_kpis, commerce.VIP_KPIS_SQL),
     "regular_customers": (commerce.regular_customers, commerce.REGULAR_CUSTOMERS_SQL),
     "customer_cohort_retention": (commerce.customer_cohort_retention, commerce.CUSTOMER_COHORT_RETENTION_SQL),
@@ -59,7 +61,7 @@ CASES = {
     "only_local": (storage.only_local, storage.ONLY_LOCAL_SQL),
     "only_remote": (storage.only_remote, storage.ONLY_REMOTE_SQL),
     "in_both": (storage.in_both, storage.IN_BOTH_SQL),
-    "publish_datasets": (storage.publish_datasets, storage.PUBLISH_DATASETS_SQL),
+    "publish_datasets": (storage.publish_new_datasets, storage.PUBLISH_DATASETS_SQL),
     "classify_listed_files": (storage.classify_listed_files, storage.CLASSIFY_LISTED_FILES_SQL),
     "stage_posts": (api.stage_posts, api.STAGE_POSTS_SQL),
     "stage_users": (api.stage_users, api.STAGE_USERS_SQL),

@@ -9,10 +9,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from millrace.functions import accept_repeated_keys, is_json
+from millrace.functions import accept_repeated_keys, is_json, raw_table_name
 from millrace.operators import api
 from millrace.plans import api as plans
 from millrace.plans.storage import sync_files
+from millrace.session import read_table
 from millrace.sources import files, http, sinks
 from millrace.sources.tables import RAW_TABLES, table_file
 
@@ -38,6 +39,29 @@ def test_csv_honours_delimiter_and_encoding(spark, scratch):
     assert [tuple(r) for r in files.scan_csv(spark, path, options=opts).collect()] == [(1, "Malmö")]
 
 
+def test_large_csv_files_are_split_unless_a_field_holds_line_breaks(spark, scratch):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for name, field in (("flat", 'say ""hi""'), ("broken", "two\nlines")):
+            with open(f"{scratch}/{name}.csv", "w") as f:
+                f.write("id,text\n" + "".join(f'{n},"{field}"\n' for n in range(2000)))
+            read = files.scan_csv(spark, f"{scratch}/{name}.csv", "id long, text string")
+            assert [tuple(r) for r in read.orderBy("id").collect()] == [(n, field.replace('""', '"')) for n in range(2000)]
+            assert (read.rdd.getNumPartitions() > 1) == (name == "flat")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_loader_names_tables_like_the_listing_report(spark, tmp_path):
+    names = ["bär.csv", "bör.csv", "A-b c.csv", "x.y.csv", "plain.csv"]
+    for name in names:
+        (tmp_path / name).write_text("a\n1\n")
+    out = {r.file: r for r in files.ingest_all(spark, str(tmp_path)).collect()}
+    named = spark.createDataFrame([(n,) for n in names], "n string").select("n", raw_table_name(F.col("n"))).collect()
+    assert {n: out[n].table_name for n in names} == dict(map(tuple, named)) and out["bär.csv"].table_name == "raw_bär"
+    assert all(r.ok and read_table(spark, r.table_name).count() == 1 for r in out.values())
+
+
 def test_ingest_isolates_bad_files_and_clashes(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import money_sum, parse_iso_date
 from millrace.plans import weather
+from millrace.session import read_table
 from millrace.sources.files import ingest_file, scan
 from millrace.streaming.files import ingest_new_files
 
@@ -32,7 +33,7 @@ def test_a_quoted_line_break_stays_in_its_field(spark, scratch):
         file.write('id,note\r\n1,"two\nlines, ""quoted"""\r\n2,plain\r\n')
     name, table, rows, ok, error = ingest_file(spark, path)
     assert (name, rows, ok, error) == ("sales.2024.csv", 2, True, None)
-    assert [r.note for r in spark.table(table).orderBy("id").collect()] == ['two\nlines, "quoted"', "plain"]
+    assert [r.note for r in read_table(spark, table).orderBy("id").collect()] == ['two\nlines, "quoted"', "plain"]
 
 
 def test_a_stream_loads_files_a_year_older_than_the_newest(spark, scratch):
