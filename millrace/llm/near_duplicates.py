@@ -31,7 +31,8 @@ BITS = 1024  # of a sketch
 MARGIN = 0.05  # several times the error of a similarity estimated from sketches
 BLOCK = 1000  # members of a band that are compared with as many others at a time
 BLOCK_KEY = ["band", "first", "second"]
-PAIRS = "band long, first long, second long, a long, b long"
+PAIRS = "band long, first long, second long, a long, b long, more boolean"
+STRONGEST = 256  # further pairs that each component of a block has compared in the first round
 # Darts that hit one unit of weight in one unit of time are Poisson distributed with mean 1.
 POISSON = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 
@@ -207,8 +208,11 @@ def strongest(sketched: np.ndarray, least: float) -> list[tuple[int, int]]:
     return found
 
 
-def untried(sketched: np.ndarray, component: np.ndarray, tried: np.ndarray, least: float, most: int) -> np.ndarray:
-    """Links of ``least`` or more between components, without those ``tried``: the ``most`` strongest of each component."""
+def untried(sketched: np.ndarray, component: np.ndarray, tried: np.ndarray, least: float, most: int) -> tuple[np.ndarray, bool]:
+    """Links of ``least`` or more between components, without those ``tried``: the ``most`` strongest of each component.
+
+    Also tells whether there are more.
+    """
     n, pairs, like = len(sketched), [np.zeros(0, np.int64)], [np.zeros(0)]
     for one in range(n - 1):
         found = likeness(sketched[one], sketched[one + 1:])
@@ -221,7 +225,8 @@ def untried(sketched: np.ndarray, component: np.ndarray, tried: np.ndarray, leas
     ends = np.column_stack([pairs // n, pairs % n])
     owners = pd.Series(component[ends].ravel())
     rank = owners.groupby(owners).cumcount().to_numpy().reshape(-1, 2)
-    return ends[rank.min(axis=1) < most]
+    strong = rank.min(axis=1) < most
+    return ends[strong], not strong.all()
 
 
 def shared_bands(nodes: DataFrame) -> DataFrame:
@@ -257,8 +262,8 @@ def grouped(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
     First each block gives the pairs that would connect its members if all estimates were
     right. Where the exact comparison rejects one and its ends stay apart, weaker pairs may
-    still link them: these are compared too, four times as many in each round, until no
-    pair between components is left that looks similar enough.
+    still link them: all pairs between components that look similar enough are compared too.
+    Where a component has very many, its strongest come first, as they may settle the others.
     """
     least = similarity - MARGIN
 
@@ -266,14 +271,14 @@ def grouped(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         ids = members.column("node").to_numpy()
         return ids, np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
 
-    def pairs_of(key: tuple[pa.Scalar, ...], ids: np.ndarray, found: np.ndarray) -> pa.Table:
+    def pairs_of(key: tuple[pa.Scalar, ...], ids: np.ndarray, found: np.ndarray, more: bool) -> pa.Table:
         ends = np.sort(ids[found], axis=1)
         return pa.table({name: pa.repeat(value, len(ends)) for name, value in zip(BLOCK_KEY, key, strict=True)}
-                        | {"a": ends[:, 0], "b": ends[:, 1]})
+                        | {"a": ends[:, 0], "b": ends[:, 1], "more": pa.repeat(more, len(ends))})
 
     def pick(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         ids, rows = sketched(members)
-        return pairs_of(key, ids, np.array(strongest(rows, least), np.int64).reshape(-1, 2))
+        return pairs_of(key, ids, np.array(strongest(rows, least), np.int64).reshape(-1, 2), False)
 
     def pick_again(most: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table, pa.Table], pa.Table]:
         def pick(key: tuple[pa.Scalar, ...], members: pa.Table, tried: pa.Table) -> pa.Table:
@@ -281,7 +286,7 @@ def grouped(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
             order = np.argsort(ids)
             known = np.column_stack([np.searchsorted(ids[order], tried.column(end).to_numpy()) for end in "ab"])
             component = members.column("component").to_numpy()[order]
-            return pairs_of(key, ids[order], untried(rows[order], component, known, least, most))
+            return pairs_of(key, ids[order], *untried(rows[order], component, known, least, most))
 
         return pick
 
@@ -295,17 +300,22 @@ def grouped(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     apart = (tried.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").where("x != y")
              .select(*BLOCK_KEY).distinct())
     left = stored(dealt(nodes, shared).join(apart, BLOCK_KEY, "left_semi"), "blocks")
-    unsettled, most = left.select(*BLOCK_KEY).distinct(), 1
-    while True:
-        members = left.join(unsettled, BLOCK_KEY, "left_semi").join(groups, "node")
-        found = stored(members.groupBy(*BLOCK_KEY).cogroup(tried.join(unsettled, BLOCK_KEY, "left_semi").groupBy(*BLOCK_KEY))
+    most = STRONGEST
+    while not left.isEmpty():
+        blocks = left.select(*BLOCK_KEY).distinct()
+        found = stored(left.join(groups, "node").groupBy(*BLOCK_KEY)
+                       .cogroup(tried.join(blocks, BLOCK_KEY, "left_semi").groupBy(*BLOCK_KEY))
                        .applyInArrow(pick_again(most), PAIRS), "tried")
-        if found.isEmpty():
-            return groups
         new = stored(found.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
-        groups = merged(groups, similar(new))
-        tried, compared = tried.union(found), compared.union(new)
-        unsettled, most = found.select(*BLOCK_KEY).distinct(), most * 4
+        if not new.isEmpty():
+            groups = merged(groups, similar(new))
+        unsettled = found.where("more").select(*BLOCK_KEY).distinct()
+        if unsettled.isEmpty():
+            break
+        left = stored(left.join(unsettled, BLOCK_KEY, "left_semi"), "blocks")
+        tried, compared = (stored(before.union(now), "compared") for before, now in ((tried, found), (compared, new)))
+        most *= 16
+    return groups
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
