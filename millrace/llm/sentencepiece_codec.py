@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a unigram lexicon.
 
 Ordinary documents are encoded in place: blanks bound the words, and the best path of a
-text is that of its words. A giant document is cut into chunks that any task can take:
+text is that of its words, which the library finds. A giant document is cut into chunks that any task can take:
 
 1. each chunk yields a transfer matrix: the best score from each state at its start to
    each state at its end, a state being how far the piece across the boundary reaches in;
@@ -46,7 +46,7 @@ def encode(docs: DataFrame, model: str, chunk: int = 1 << 16, decoded: bool = Fa
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = load(shared.value)
-        memo = WordMemo(lambda words: flat([lexicon.encode(w) for w in words]))
+        memo = WordMemo(lambda words: flat(lexicon.library.encode(words, num_threads=1)))
         for batch in slices(batches, 1 << 21):
             rows = [lexicon.words(lexicon.written(t)) for t in batch.column("text").to_pylist()]
             ids, per_word = memo([w for row in rows for w in row])
@@ -80,9 +80,25 @@ def transfer(lexicon: Lexicon, text: str, size: int) -> np.ndarray:
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The max-plus matrix product; ``NONE`` stands for minus infinity."""
-    total = np.where((a[:, :, None] == NONE) | (b[None] == NONE), NONE, a[:, :, None] + b[None])
-    return total.max(axis=1)
+    """Max-plus products of matrices, or of stacks of them; ``NONE`` stands for minus infinity."""
+    a, b = a[..., :, :, None], b[..., None, :, :]
+    return np.where((a == NONE) | (b == NONE), NONE, a + b).max(axis=-2)
+
+
+def before_each(matrices: np.ndarray) -> np.ndarray:
+    """For each matrix the product of all before it, from those of neighbouring pairs, level by level."""
+    out = np.full_like(matrices, NONE)
+    out[0, range(matrices.shape[1]), range(matrices.shape[1])] = 0  # what changes nothing
+    if len(matrices) > 1:
+        half = len(matrices) // 2
+        left, right = matrices[0:2 * half:2], matrices[1:2 * half:2]
+        parts = [slice(n, n + 64) for n in range(0, half, 64)]
+        pairs = np.concatenate([product(left[p], right[p]) for p in parts])
+        if len(matrices) % 2:
+            pairs = np.concatenate([pairs, matrices[-1:]])
+        out[0::2] = before_each(pairs)
+        out[1::2] = np.concatenate([product(out[0:2 * half:2][p], left[p]) for p in parts])
+    return out
 
 
 def _encode_giants(docs: DataFrame, shared: Broadcast[bytes], chunk: int) -> DataFrame:
@@ -107,13 +123,9 @@ def _encode_giants(docs: DataFrame, shared: Broadcast[bytes], chunk: int) -> Dat
     def scan(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("n")
         states = load(shared.value).longest
-        entering = np.full((1, states), NONE, np.int64)
-        entering[0, 0] = 0
-        out = []
-        for matrix in group["matrix"]:
-            out.append(entering[0])
-            entering = product(entering, np.asarray(matrix).reshape(states, states))
-        return pd.DataFrame({"row": group["row"], "n": group["n"], "entering": out})
+        matrices = np.stack(group["matrix"]).reshape(-1, states, states)
+        # A text is entered at its beginning alone.
+        return pd.DataFrame({"row": group["row"], "n": group["n"], "entering": list(before_each(matrices)[:, 0])})
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = load(shared.value)

@@ -19,9 +19,6 @@ from millrace.llm.token_counts import Counter, token_counts
 from millrace.llm.token_files import read_sequence, token_files, write_token_files
 from tests.llm.conftest import ODD
 
-UNIGRAM = b"\x12\x02\x18\x01"  # appended to a model file, sets its algorithm to unigram
-
-
 @pytest.fixture(scope="module")
 def model(tokenizers) -> str:
     return os.path.join(tokenizers, "piece_bpe_32k.model")
@@ -33,14 +30,22 @@ def lexicon(model) -> Lexicon:
         return Lexicon(file.read())
 
 
-def test_words_get_the_ids_of_the_library(model, lexicon):
-    with open(model, "rb") as file:
-        library = SentencePieceProcessor(model_proto=file.read() + UNIGRAM)
+def test_words_get_the_ids_of_the_library(lexicon):
     rng = random.Random(1)
-    for _ in range(2000):
-        text = "".join(rng.choice("abcdeinorstTHé .,ü") for _ in range(rng.randint(1, 12)))
+    for _ in range(5000):
+        text = "".join(rng.choice("abcdeinorstTHé .,ü門\n🎉") for _ in range(rng.randint(1, 14)))
         words = lexicon.words(lexicon.written(text))
-        assert list(itertools.chain.from_iterable(map(lexicon.encode, words))) == library.encode(text), text
+        assert list(map(lexicon.encode, words)) == lexicon.library.encode(words), text
+
+
+def test_common_words_are_single_pieces(model, lexicon):
+    own = SentencePieceProcessor(model_file=model)
+    texts = ["The government announced another international agreement",
+             "When the train arrived at the station, nobody was waiting for the passengers who had travelled all night.",
+             "In diesem Jahr wurden mehr als zwanzig neue Schulen gebaut", "def add(a, b):\n    return a + b"]
+    ids = [lexicon.encode(lexicon.written(t)) for t in texts]
+    assert len(ids[0]) == 6
+    assert sum(map(len, ids)) <= 1.05 * sum(map(len, own.encode(texts)))
 
 
 def test_best_path_beats_all_others(lexicon):
@@ -77,6 +82,15 @@ def test_matrix_products_are_associative():
     assert (codec.product(codec.product(a, b), c) == codec.product(a, codec.product(b, c))).all()
 
 
+def test_matrices_combine_as_a_tree():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 3, 7, 200):
+        matrices = np.where(rng.random((n, 4, 4)) < 0.2, codec.NONE, rng.integers(-99, 0, (n, 4, 4)))
+        for k, found in enumerate(codec.before_each(matrices)[1:], 1):
+            expected = matrices[0] if k == 1 else codec.product(expected, matrices[k - 1])
+            assert (found == expected).all()
+
+
 def test_decoding_returns_the_text(odd, model):
     encoded = codec.encode(odd, model, chunk=2000)
     rows = codec.decode(encoded, model).collect()
