@@ -346,11 +346,13 @@ def sales_cube(stg_orders: DataFrame, co: DataFrame, stg_products: DataFrame) ->
     lines = (stg_orders.where(status_is("completed")).withColumn("month", month_start(F.col("order_date")))
              .join(segments, "customer_id", "left").join(categories, "product_name", "left"))
     by = ("month", "customer_segment", "category")
-    return lines.cube(*by).agg(
-        *((F.grouping(c) == 0).alias(name) for c, name in zip(by, ("by_month", "by_segment", "by_category"), strict=True)),
+    subset = ("by_month", "by_segment", "by_category")
+    totals = lines.cube(*by).agg(
+        *((F.grouping(c) == 0).alias(name) for c, name in zip(by, subset, strict=True)),
         F.count(F.lit(1)).alias("order_lines"), F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"), F.sum("quantity").alias("units"),
         _zero(money_sum(F.col("line_total")), "double").alias("revenue"))
+    return totals.select(*subset, *by, "order_lines", "orders", "customers", "units", "revenue")
 
 
 def products_bought_together(stg_orders: DataFrame) -> DataFrame:
