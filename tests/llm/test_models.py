@@ -235,3 +235,11 @@ def test_pipeline_keeps_clean_documents_once(spark, rated, odd, scratch):
     kept = set(ids) - {5000, 5001, 5002, 5003}
     assert len(kept ^ good) < 12
     assert 5001 not in ids and ids[5003] == 2 and max(ids[i] for i in kept) == 1
+
+
+def test_stages_keep_all_columns_and_rows_without_an_id(spark):
+    rows = [(None, "a text of its own", 1, "x"), (-1, "a text of its own", 2, "y"), (-1, "another text", 3, "z"), (None, "third", 4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _node string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["_id"] for r in kept.collect()} in ({2, 3, 4}, {1, 3, 4})
