@@ -9,7 +9,7 @@ words are kept.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,9 +65,13 @@ def _words(template: Template) -> list[tuple[int, str]]:
     return [(n, w) for n, w in enumerate(template.phrase.split()) if w != "_"]
 
 
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({w for t in templates for _, w in _words(t)})
+
+
 def template_words(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """``doc_id``, ``n_words`` and ``hits``: the places of all words that a template has."""
-    vocabulary = sorted({w for t in templates for _, w in _words(t)})
+    vocabulary = _vocabulary(templates)
     rows = texts(docs).select("doc_id", words(F.col("text")).alias("words"))
     hit = F.transform("words", lambda word, place: F.when(
         F.lower(word).isin(vocabulary),
@@ -77,40 +81,64 @@ def template_words(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
         "doc_id", F.size("words").cast("long").alias("n_words"), F.array_compact(hit).alias("hits"))
 
 
+def _posting(word: str) -> Column:
+    return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["place"]).alias(word)
+
+
 def _places(template: Template, documents_with: dict[str, int]) -> Column:
-    """Where the template's key words stand, with the share of all its words that do."""
+    """Where the template's key words all stand, and the largest share of all its words at one of these places.
+
+    Each word shifts its own places to where the phrase would begin; what the words have in common is found by
+    hashing, so a text that repeats a notice takes time in proportion to its length.
+    """
     phrase = _words(template)
-    key = [(n, w) for n, w in phrase if not template.key or n < template.key]
-    anchors = sorted(key, key=lambda x: (documents_with.get(x[1], 0), x))[:2]
+    rarest = sorted(phrase, key=lambda x: (documents_with.get(x[1], 0), x))
+    key = [(n, w) for n, w in rarest if not template.key or n < template.key]
+    others = [x for x in phrase if x not in key]
 
     def beginnings(place: int, word: str) -> Column:
-        found = F.filter("hits", lambda h: h["word"] == word)
-        return F.transform(found, lambda h: h["place"] - place)
+        return F.transform(F.col("postings")[word], lambda p: p - place)
+
+    def shared_with(word: tuple[int, str]) -> Callable[[Column], Column]:
+        return lambda places: F.when(F.size(places) > 0, F.array_intersect(places, beginnings(*word))).otherwise(places)
+
+    def largest_share(places: Column) -> Column:
+        if not others:
+            return F.lit(1.0)
+        # A place stands here once for each further word; equal ones lie side by side.
+        there = F.array(F.sort_array(F.flatten(F.array(*(F.array_intersect(places, beginnings(*w)) for w in others)))))
+
+        def most(there: Column) -> Column:
+            def at_least(n: int) -> Column:
+                return F.exists(F.transform(there, lambda p, i: p == F.get(there, i + n - 1)), lambda same: F.coalesce(same, F.lit(False)))
+
+            return sum((at_least(n).cast("int") for n in range(1, len(others) + 1)), F.lit(len(key))) / len(phrase)
 
-    def present(begin: Column, wanted: list[tuple[int, str]]) -> Column:
-        there = F.array(*(F.struct(F.lit(w).alias("word"), (begin + n).alias("place")) for n, w in wanted))
-        return F.size(F.array_intersect(there, F.col("hits")))
+        return F.get(F.transform(there, most), F.lit(0))
 
-    candidates = F.array_intersect(*(beginnings(*a) for a in anchors))
-    return F.transform(
-        F.filter(candidates, lambda b: present(b, key) == len(key)),
-        lambda b: F.struct(F.lit(template.label).alias("label"), F.lit(template.base).alias("base"),
-                           b.alias("begin"), (present(b, phrase) / len(phrase)).alias("share")))
+    # Arrays of one element name what lies in them, which is then computed once.
+    found = F.array(F.array_intersect(beginnings(*key[0]), beginnings(*key[1])))
+    for word in key[2:]:
+        found = F.transform(found, shared_with(word))
+    return F.transform(F.filter(found, lambda places: F.size(places) > 0), lambda places: F.struct(
+        F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), places.alias("begins"),
+        largest_share(places).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Labels of the licences that each whole text names, and the places of base phrases.
 
     ``score`` is the largest share of a template's words found at one place, 0 without any.
-    Labels are empty and places null where nothing is found, as in an empty text.
+    Labels are empty and places null where nothing is found, as in an empty text. A phrase needs two key words.
     """
     rows = stored(template_words(docs, templates), "license-words")
     held = (rows.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h["word"]))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     documents_with = {r["word"]: r["n"] for r in held.collect()}  # a row for each template word at most
-    found = rows.select("doc_id", "n_words", F.flatten(F.array(
+    postings = F.struct(*map(_posting, _vocabulary(templates)))
+    found = rows.select("doc_id", "n_words", postings.alias("postings")).select("doc_id", "n_words", F.flatten(F.array(
         *(_places(t, documents_with) for t in templates))).alias("places"))
-    base = F.transform(F.filter("places", lambda p: p["base"]), lambda p: p["begin"].cast("long"))
+    base = F.flatten(F.transform(F.filter("places", lambda p: p["base"]), lambda p: p["begins"].cast("array<long>")))
 
     def labels(places: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")

@@ -68,6 +68,16 @@ def test_license_places_match_a_plain_search(spark, odd):
     assert 0.5 < by_id[9].score < 1 and by_id[10].score == 1
 
 
+def test_notices_repeated_in_one_text(spark):
+    """Joined source files hold a notice in each; the time must not grow with its square."""
+    full = "Permission is hereby granted, free of charge, to any person obtaining a copy. "
+    part = "Permission is hereby granted, free of charge, to any person. "
+    docs = spark.createDataFrame([(1, "Released under the MIT License. " * 100_000), (2, part * 3 + full), (3, part * 4)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert (rows[1].n_base, rows[1].first_word, rows[1].last_word) == (100_000, 1, 499_996)
+    assert (rows[2].labels, rows[2].score, rows[3].labels) == ("mit", 1, "mit") and 0.7 < rows[3].score < 1
+
+
 def test_standard_license_notices(spark):
     notices = {
         "the GNU General Public License as published by the Free Software Foundation, either version 3 of": "gpl-3",
