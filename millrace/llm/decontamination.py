@@ -2,6 +2,9 @@
 
 Runs of five words are looked up among those of the benchmark, once as they are, in lower
 case, and once with placeholders for numbers, capitalised words and units after a number.
+Neighbouring numbers form one placeholder, and so do neighbouring capitalised words: 1,200
+may become 950, and New York Oslo. A name with small words inside, such as Rio de Janeiro, is
+several.
 A place in a document that holds most runs of a question as they are is a leak. Where
 placeholders are needed, the words behind them must also agree: the same word of the
 question always stands for the same word in the document, and the other way round.
@@ -27,15 +30,41 @@ def _is_slot(word: Column) -> Column:
     return word < "["
 
 
+def _kind(word: Column) -> Column:
+    """0 for a number, A for a capitalised word; null for others."""
+    return F.when(word < ":", "0").when(_is_slot(word), "A")
+
+
+def phrase_starts(found: Column) -> Column:
+    """Where numbers, names and other words begin: all places but those that continue a number or name."""
+    starts = F.transform(found, lambda word, place: F.when(
+        F.coalesce(_kind(word) != _kind(F.get(found, place - 1)), F.lit(True)), place))
+    return F.array_compact(starts)
+
+
+def phrases(found: Column) -> Column:
+    """``place`` and ``text``, in lower case, of all numbers, names and other words."""
+    def phrase(starts: Column) -> Column:
+        return F.transform(starts, lambda start, n: F.struct(start.alias("place"), F.lower(F.array_join(F.slice(
+            found, start + 1, F.coalesce(F.get(starts, n + 1), F.size(found)) - start), " ")).alias("text"),
+            _is_slot(F.get(found, start)).alias("slot")))
+
+    return F.flatten(F.transform(F.array(phrase_starts(found)), phrase))
+
+
 def runs(found: Column, lengths: Sequence[int] = (RUN,)) -> Column:
-    """Place, hash and ``length`` of runs of words in lower case; of ``RUN`` words with placeholders, the length being 0."""
+    """Place, hash and ``length`` of runs of words in lower case, and of ``RUN`` phrases with placeholders.
+
+    The latter have the length 0, and their place is that among the phrases.
+    """
 
     def pattern(found: Column) -> Column:
-        def canonical(word: Column, place: Column) -> Column:
+        def canonical(place: Column) -> Column:
+            word = F.get(found, place)
             unit = word.isin(*UNITS) & (F.get(found, place - 1) < ":")
-            return F.xxhash64(F.when(word < ":", "0").when(_is_slot(word), "A").when(unit, "a 0").otherwise(word))
+            return F.xxhash64(F.coalesce(_kind(word), F.when(unit, "a 0").otherwise(word)))
 
-        return F.transform(found, canonical)
+        return F.transform(phrase_starts(found), canonical)
 
     def literal(found: Column) -> Column:
         return F.transform(found, lambda word: F.xxhash64(F.lower(word)))
@@ -83,24 +112,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, at_mos
     questions = benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("asked")).where(F.size("asked") > 0).distinct()
     length = F.least(F.size("asked"), F.lit(RUN))
     lengths = sorted({RUN} | {r.n for r in questions.select(length.alias("n")).distinct().collect()})
-    words_of = F.transform(F.sequence(F.lit(0), length - 1), lambda n: F.get("asked", F.col("r.place") + n))
-    asked = (questions.select("item_id", "asked", F.explode(runs(F.col("asked"), lengths)).alias("r"))
+    literal = F.col("r.length") > 0
+    run_phrases = F.when(~literal, F.slice("phrases", F.col("r.place") + 1, RUN))
+    n_phrase_runs = F.greatest(F.size("phrases") - RUN + 1, F.lit(1))
+    asked = (questions.select("item_id", "asked", phrases(F.col("asked")).alias("phrases"), F.explode(runs(F.col("asked"), lengths)).alias("r"))
              .where(F.col("r.length").isin(0, length))
-             .select("item_id", F.greatest(F.size("asked") - RUN + 1, F.lit(1)).alias("n_runs"), "r.run", "r.place",
-                     (F.col("r.length") > 0).alias("literal"), words_of.alias("asked"))
-             .withColumn("n_plain", F.size(F.filter("asked", lambda w: ~_is_slot(w))))
+             .select("item_id", F.greatest(F.size("asked") - RUN + 1, F.lit(1)).alias("n_runs"), n_phrase_runs.alias("n_phrase_runs"), "r.run",
+                     F.when(literal, F.col("r.place")).otherwise(F.get("phrases", F.col("r.place"))["place"]).alias("place"),
+                     F.slice("phrases", F.lit(1), n_phrase_runs)["place"].alias("starts"),
+                     literal.alias("literal"), run_phrases.alias("asked"))
+             .withColumn("n_plain", F.when(~F.col("literal"), F.size(F.filter("asked", lambda p: ~p["slot"]))))
+             # Places inside a number or name have no run with placeholders.
+             .withColumn("begins", F.array_contains("starts", F.col("place"))).drop("starts")
              # Placeholders alone say nothing: tables and headlines are full of such runs.
              .where(F.col("literal") | (F.col("n_plain") > 0)))
     rows = texts(docs).withColumn("text_hash", F.xxhash64("text"))
     held = _with_hits(rows, asked.select("run").distinct(), lengths, at_most)
-    # For each placeholder of a run, the word of the question and the word in its place.
-    slots = F.transform(F.filter(F.transform("asked", lambda w, n: F.struct(
-        w.alias("asked"), F.get("words", F.col("hit.place") + n).alias("held"))), lambda s: _is_slot(s["asked"])),
-        lambda s: F.struct(F.lower(s["asked"]).alias("asked"), F.lower(s["held"]).alias("held")))
-    key = ["doc_id", "text_hash", "item_id", "n_runs"]
+    held = held.withColumn("phrases", phrases(F.col("words")))
+    # For each placeholder of a run, the question's number or name and the one in its place.
+    slots = F.coalesce(F.transform(F.filter(F.transform("asked", lambda p, n: F.struct(
+        p.alias("asked"), F.get("phrases", F.col("hit.place") + n).alias("held"))), lambda s: s["asked"]["slot"]),
+        lambda s: F.struct(s["asked"]["text"].alias("asked"), s["held"]["text"].alias("held"))),
+        F.array().cast("array<struct<asked: string, held: string>>"))
+    begin = F.when(F.col("literal"), F.col("hit.place")).otherwise(F.get("phrases", F.col("hit.place"))["place"])
+    key = ["doc_id", "text_hash", "item_id", "n_runs", "n_phrase_runs"]
     aligned = (held.withColumn("hit", F.explode("hits")).join(asked, F.col("hit.run") == F.col("run"))
-               .select(*key, "place", "literal", "n_plain", (F.col("hit.place") - F.col("place")).alias("shift"), slots.alias("slots"))
-               .groupBy(*key, "shift").agg(F.collect_set("place").alias("found"), F.collect_set("slots").alias("slots"),
+               .select(*key, "place", "literal", "begins", "n_plain", (begin - F.col("place")).alias("shift"), slots.alias("slots"))
+               .groupBy(*key, "shift").agg(F.collect_set(F.when(F.col("begins"), F.col("place"))).alias("found"), F.collect_set("slots").alias("slots"),
                                            F.collect_set(F.when(F.col("literal"), F.col("place"))).alias("literal"),
                                            F.max("n_plain").alias("n_plain")))
     # Words left out or put in shift a part of the question, so each place takes in its neighbours.
@@ -113,9 +151,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, at_mos
 
     # One plain word among placeholders is too little, unless a run with more stands beside it.
     agree = (F.col("n_plain") >= 2) & (F.size("pairs") == distinct("asked")) & (F.size("pairs") == distinct("held"))
-    enough = share * F.col("n_runs")
     same = ~F.exists("pairs", lambda p: p["asked"] != p["held"])
-    return (places.where((F.size("literal") >= enough) | ((F.size("found") >= enough) & agree))
+    as_is, alike = F.size("literal") / F.col("n_runs"), F.size("found") / F.col("n_phrase_runs")
+    return (places.where((as_is >= share) | ((alike >= share) & agree))
             .groupBy("doc_id", "text_hash", "item_id")
-            .agg(F.max(F.struct((F.size("found") / F.col("n_runs")).alias("share"), same.alias("same"))).alias("best"))
+            .agg(F.max(F.struct(F.greatest(as_is, alike).alias("share"), same.alias("same"))).alias("best"))
             .select("doc_id", "text_hash", "item_id", "best.share", (~F.col("best.same")).alias("changed")))

@@ -162,6 +162,23 @@ def test_leaks_at_any_place_and_of_any_length(spark):
         assert found == {(0, 1), (2, 1), (3, 1), (4, 2), (6, 3)}
 
 
+def test_leaks_with_numbers_and_names_of_several_words(spark):
+    # Made up for the test: a question, the same with other values, with inconsistent ones, and another question.
+    asked = ("A shop in New York sells 1,200 apples at 3.50 dollars each and pays 2.25 dollars for every apple, so "
+             "how much does the shop in New York earn once all 1,200 apples have found a buyer")
+
+    def changed(city, number, price, cost):
+        return asked.replace("New York", city).replace("1,200", number).replace("3.50", price).replace("2.25", cost)
+
+    texts = [changed("New York", "4,300", "4.75", "1.15"), changed("New York", "950", "4", "3"), changed("Oslo", "950", "4.10", "3"),
+             changed("Oslo", "950", "4", "3").replace("950", "12,000", 1), asked.lower(),
+             "A shop in New York sells 1,200 pears and buys them from a farm that lies 3.50 miles out of town"]
+    docs = spark.createDataFrame([*enumerate(f"so it was said {t} and that was all" for t in texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    for at_most in (10_000, 0):
+        assert {r.doc_id for r in find_leaks(docs, benchmark, at_most=at_most).collect()} == {0, 1, 2, 4}
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made up for the test: prose, and the same kind of words broken by symbols or shouted."""
