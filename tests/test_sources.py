@@ -99,6 +99,16 @@ def test_profile_reads_schemas_and_counts(spark, data_dir):
     assert rows[("raw_weather_forecast.parquet", "data")].data_type.startswith("struct<")
 
 
+def test_tables_of_several_part_files_are_profiled_and_loaded(spark, scratch):
+    assert files.profile_sources(spark, files.readable_files(spark, scratch)).collect() == []
+    spark.range(30).repartition(3).write.parquet(f"{scratch}/parts.parquet")
+    os.makedirs(f"{scratch}/folder")
+    prof = files.profile_sources(spark, files.readable_files(spark, scratch))
+    assert [tuple(r) for r in prof.collect()] == [("parts.parquet", "id", 1, "bigint", 30)]
+    loaded = files.ingest_all(spark, scratch).collect()
+    assert [(r.file, r.table_name, r.row_count, r.ok) for r in loaded] == [("parts.parquet", "raw_parts", 30, True)]
+
+
 def test_write_envelopes_keeps_outputs_of_failed_endpoints(spark, scratch):
     out = os.path.join(scratch, "envelopes")
     schema = ("source string, endpoint string, response_id bigint, extracted_at timestamp, url string, "
