@@ -60,6 +60,21 @@ def test_product_sales_filters_never_multiply_lines(spark, shop):
     assert rows(reports.explore_product_sales(*shop, segment="unheard")) == []
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_monthly_report_counts_ids_apart(spark):
+    # Several distinct counts in one aggregate hold every line in memory once for each of them.
+    staged = commerce.stage_orders(spark.createDataFrame([
+        (1, 1, "2024-01-05", "a", 1, 2.0, "completed"), (1, 1, "2024-01-05", "b", 1, 3.0, "pending"),
+        (2, 1, "2024-01-09", "a", 1, 4.0, None), (None, 2, "2024-01-09", "a", 1, 5.0, "completed"),
+        (1, None, "2024-02-01", "a", 1, 6.0, "pending"), (3, 3, "bad", "a", 1, 7.0, "completed")], ORDERS))
+    report = reports.revenue_over_time(staged)
+    assert rows(report) == [(day("2024-01-01"), 4, 2, 1, 7.0, 2), (day("2024-02-01"), 1, 1, 0, 0.0, 0)]
+    assert "count(distinct" not in plan(report)
+
+
 def test_forecasts_are_judged_by_the_day_itself(spark):
     def said(place, date, issued, high, rain=0.0):
         return place, 1.0, day(date), dt.datetime.fromisoformat(issued), high, 1.0, rain, None
