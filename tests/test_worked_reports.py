@@ -75,6 +75,23 @@ def test_monthly_report_counts_ids_apart(spark):
     assert "count(distinct" not in plan(report)
 
 
+def test_sales_cube_counts_ids_apart(spark):
+    staged = commerce.stage_orders(spark.createDataFrame([
+        (1, 1, "2024-01-05", "a", 1, 2.0, "completed"), (1, 1, "2024-01-05", "b", 2, 3.0, "completed"),
+        (1, 2, "2024-02-05", "a", 3, 1.0, "completed"), (None, None, None, "x", None, 1.0, "completed"),
+        (9, 9, "2024-01-05", "a", 1, 2.0, "pending")], ORDERS))
+    mart = spark.createDataFrame([(1, "VIP"), (2, "VIP")], "customer_id long, customer_segment string")
+    products = spark.createDataFrame([("P1", "a", "Lamps"), ("P2", "b", "Bolts")], "product_id string, product_name string, category string")
+    cube = reports.sales_cube(staged, mart, products)
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert found[False, False, False, None, None, None] == (4, 1, 2, 6, 11.0)
+    assert found[False, True, False, None, "VIP", None] == (3, 1, 2, 6, 11.0)
+    assert found[False, True, False, None, None, None] == (1, 0, 0, None, 0.0)
+    assert found[False, False, True, None, None, "Lamps"] == (2, 1, 2, 4, 5.0)
+    assert found[True, False, False, day("2024-01-01"), None, None] == (2, 1, 1, 3, 8.0)
+    assert len(found) == 1 + 3 + 2 + 3 + 3 + 4 + 3 + 4 and "count(distinct" not in plan(cube)
+
+
 def test_forecasts_are_judged_by_the_day_itself(spark):
     def said(place, date, issued, high, rain=0.0):
         return place, 1.0, day(date), dt.datetime.fromisoformat(issued), high, 1.0, rain, None
