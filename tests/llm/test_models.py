@@ -106,6 +106,24 @@ def test_links_behind_rejected_ones(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == least_linked(rows)
 
 
+def test_rejected_pairs_are_not_kept(monkeypatch, spark):
+    """A block gives fewer links than components, and a large component isn't copied to all its blocks."""
+    rng = random.Random(8)
+    one, other = prose(rng, 200), prose(rng, 200)
+    texts = [" ".join([*words[:-1], f"end{n}"]) for n in range(30) for words in (one, other)]
+    runs, counts = weighted_runs(pa.array(texts))
+    found = near.joining(np.arange(60), sketches(runs, counts), runs, counts, 0.8)
+    assert len(found) == 58 and all(a % 2 == b % 2 for a, b in found)
+    monkeypatch.setattr(near, "BLOCK", 50)
+    members = spark.range(1000).select(F.lit(1).cast("long").alias("band"), F.col("id").alias("node"),
+                                       F.least("id", F.lit(4)).alias("component"), F.lit(9).alias("size"))
+    dealt = near.dealt_apart(members)
+    assert dealt.count() < 1100
+    sides = [dealt.select("first", "second", F.col("node").alias(n)) for n in "ab"]
+    met = sides[0].join(sides[1], ["first", "second"]).where("a < 4 and a < b").select("a", "b").distinct()
+    assert met.count() == 999 + 998 + 997 + 996
+
+
 def test_sketches_tell_how_similar_texts_are():
     rng = random.Random(4)
     for size in (3, 170, 1700, 20_000):
