@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 import millrace.llm.near_duplicates as near
 from millrace.llm.components import components
-from millrace.llm.context_mixing import ORDERS, SLOTS, learn, score_texts
+from millrace.llm.context_mixing import ORDERS, SLOTS, count_bits, learn, learn_all, score_texts
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.near_duplicates import SIZE, likeness, near_duplicates, signatures, sketches, weighted_runs
 from millrace.llm.quality_model import quality, train
@@ -250,6 +250,18 @@ def test_probabilities_of_all_beginnings_add_up():
     assert 0 < (10 ** ends).sum() < 1
 
 
+def test_weights_are_fitted_to_all_words(spark):
+    words = sorted(set(prose(random.Random(7), 300))) + ["long" * 40]
+    table = spark.createDataFrame([(w,) for w in words], "word string")
+    hashed = table.select("word", F.xxhash64("word").alias("hash")).orderBy("hash").collect()
+    n = math.ceil(len(words) / 50)
+    seen = count_bits(table)
+    parts = [learn(seen, [r.word for r in hashed if r.hash % n == part]) for part in range(n)]
+    mixer = learn_all(table, 50)
+    for name in ("weights", "correction"):
+        assert np.allclose(getattr(mixer, name), np.mean([getattr(p, name) for p in parts], axis=0))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
