@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+import millrace.llm.decontamination as decontamination
 import millrace.llm.near_duplicates as near
 from millrace.llm.components import components
 from millrace.llm.context_mixing import ORDERS, SLOTS, count_bits, learn, learn_all, score_texts
@@ -197,6 +198,26 @@ def test_leaks_with_numbers_and_names_of_several_words(spark):
         assert {r.doc_id for r in find_leaks(docs, benchmark, at_most=at_most).collect()} == {0, 1, 2, 4}
 
 
+def test_only_documents_with_most_runs_of_a_question_are_taken_apart(spark, monkeypatch):
+    # Made up for the test: a question, the same with other values, a part of it, and long texts without it.
+    asked = "A train leaves Oslo at 9 and travels 120 km to Bergen at an even speed before it turns back"
+    other = asked.replace("Oslo", "New York").replace("120 km", "1,300 miles")
+    part = " ".join(asked.split()[:6])
+    texts = [asked, asked.lower(), f"so {other} again", part, "NAMES " * 30_000, "7 " * 30_000, " ".join(prose(random.Random(6), 3000)), "", None]
+    docs = spark.createDataFrame([*enumerate(texts), (None, asked)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, asked), (2, "Who is it")], "item_id long, text string")
+    with_hits, taken = decontamination._with_hits, []
+
+    def watched(docs, *rest):
+        taken.append({r.doc_id for r in docs.collect()})
+        return with_hits(docs, *rest)
+
+    monkeypatch.setattr(decontamination, "_with_hits", watched)
+    for at_most in (10_000, 0):
+        assert {r.doc_id for r in find_leaks(docs, benchmark, at_most=at_most).collect()} == {0, 1, 2, None}
+    assert taken == [{0, 1, 2, None}] * 2
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made up for the test: prose, and the same kind of words broken by symbols or shouted."""
